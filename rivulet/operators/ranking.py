@@ -57,3 +57,26 @@ def classify(rules: Sequence[tuple[Column, str]], default: str | None = None) ->
     if expr is None:
         return F.lit(default)
     return expr.otherwise(F.lit(default)) if default is not None else expr
+
+
+def global_rank(df: DataFrame, order: Sequence[Column], name: str, partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the 1-based position of each row under ``order`` across the
+    whole DataFrame (``order`` must be a total order).
+
+    A window with no partition key would sort everything in one task. Instead
+    the rows are range-partitioned on ``order`` and sorted within partitions;
+    each row's position is its index in its partition plus the number of rows
+    in all earlier partitions, taken from a one-row-per-partition count that is
+    broadcast back (its size is the partition count).
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                .withColumn("__pid", F.spark_partition_id())
+                .withColumn("__mid", F.monotonically_increasing_id()))
+    counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__cnt"))
+    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__pid", F.coalesce(F.sum("__cnt").over(before), F.lit(0)).alias("__off"))
+    local = F.col("__mid") - F.shiftleft(F.col("__pid").cast("long"), 33)
+    return (ranged.join(F.broadcast(offsets), "__pid")
+                  .withColumn(name, F.col("__off") + local + 1)
+                  .drop("__pid", "__mid", "__off"))

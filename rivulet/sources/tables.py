@@ -26,9 +26,16 @@ def read_tables(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
 
 
 def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same table read as a file stream: each new file is a micro-batch."""
+    """The same table read as a file stream: each new file is a micro-batch.
+
+    A table stored as a folder is watched as that folder; a table stored as a
+    single file is watched through its parent folder, filtered to its name.
+    """
     schema = read_table(spark, base, name).schema
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(table_path(base, name))
+    path = table_path(base, name)
+    if os.path.isfile(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).load(os.path.dirname(path))
+    return reader.load(path)
