@@ -68,9 +68,9 @@ def cosine_similarity(a: str | Column, b: str | Column) -> Column:
     Evaluated with higher-order functions, so it runs in the JVM.
     """
     a, b = col_(a), col_(b)
-    pairs = F.arrays_zip(a, b)
     zero = F.lit(0.0).cast("double")
-    dot = F.aggregate(pairs, zero, lambda acc, p: acc + p.getField("0").cast("double") * p.getField("1").cast("double"))
+    products = F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double"))
+    dot = F.aggregate(products, zero, lambda acc, p: acc + p)
     na = F.aggregate(a, zero, lambda acc, x: acc + x.cast("double") * x.cast("double"))
     nb = F.aggregate(b, zero, lambda acc, x: acc + x.cast("double") * x.cast("double"))
     valid = (a.isNotNull() & b.isNotNull() & (F.size(a) > 0) & (F.size(a) == F.size(b))

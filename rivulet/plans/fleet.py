@@ -66,7 +66,9 @@ def truck_fleet_overview(trucks: DataFrame, drivers: DataFrame, shipments: DataF
                       "distance_km")
     d = drivers.select("driver_id", "driver_name", "license_number")
     j = perf.join(costs, "truck_id").join(r, "truck_id").join(d, "driver_id")
-    util = F.round(F.col("total_shipment_weight") * 100.0 / F.col("max_capacity_weight"), 2)
+    # Exact decimal percentage, rounded half away from zero.
+    util = F.round(F.col("total_shipment_weight").cast("decimal(38,0)") * 100
+                   / F.col("max_capacity_weight").cast("decimal(38,0)"), 2).cast("double")
     return j.select("truck_id", "truck_model", "total_shipment_weight", "max_capacity_weight",
                     util.alias("capacity_utilization_percentage"), "total_fuel_cost", "total_maintenance_cost",
                     (F.col("total_fuel_cost") + F.col("total_maintenance_cost")).alias("total_operational_cost"),

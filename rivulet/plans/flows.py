@@ -28,14 +28,20 @@ def customer_net_flow(inflows: DataFrame, outflows: DataFrame) -> DataFrame:
     """Per customer: quantity and amount in less out, summed over every
     (inflow, outflow) pair of the customer, as an inner join of the two streams
     would. Formed from per-customer sums and counts instead of the pairs."""
-    i = inflows.groupBy("customer_id").agg(F.sum("quant_in").alias("__qi"), F.sum("tot_amnt_in").alias("__ai"),
-                                           F.count(F.lit(1)).alias("__ni"))
-    o = outflows.groupBy("customer_id").agg(F.sum("quant_out").alias("__qo"), F.sum("tot_amnt_out").alias("__ao"),
-                                            F.count(F.lit(1)).alias("__no"))
+    i = inflows.groupBy("customer_id").agg(
+        F.sum("quant_in").alias("__qi"), F.count("quant_in").alias("__nqi"),
+        F.sum("tot_amnt_in").alias("__ai"), F.count("tot_amnt_in").alias("__nai"))
+    o = outflows.groupBy("customer_id").agg(
+        F.sum("quant_out").alias("__qo"), F.count("quant_out").alias("__nqo"),
+        F.sum("tot_amnt_out").alias("__ao"), F.count("tot_amnt_out").alias("__nao"))
     j = i.join(o, "customer_id")
-    return j.select("customer_id",
-                    (F.col("__qi") * F.col("__no") - F.col("__qo") * F.col("__ni")).alias("net_quantity"),
-                    (F.col("__ai") * F.col("__no") - F.col("__ao") * F.col("__ni")).alias("net_amount"))
+    # A pair with a NULL side adds nothing, so each sum is scaled by the
+    # number of non-NULL partners; with no such pair at all the sum is NULL.
+    net_q = F.when(F.col("__nqi") * F.col("__nqo") > 0,
+                   F.col("__qi") * F.col("__nqo") - F.col("__qo") * F.col("__nqi"))
+    net_a = F.when(F.col("__nai") * F.col("__nao") > 0,
+                   F.col("__ai") * F.col("__nao") - F.col("__ao") * F.col("__nai"))
+    return j.select("customer_id", net_q.alias("net_quantity"), net_a.alias("net_amount"))
 
 
 def derive_sales_fields(sales: DataFrame, tax_rate: float = SALES_TAX_RATE) -> DataFrame:
