@@ -1,0 +1,92 @@
+"""A keyed result table on plain Parquet, published atomically per micro-batch.
+
+Each version is written to its own folder, then a small commit file named by
+the batch id is created last. Readers take the newest committed version, so
+they never see a half-written result, and a replayed batch finds its commit
+file and writes nothing. Nothing is overwritten or deleted: a batch that
+failed half-way leaves an uncommitted folder that no reader looks at.
+
+File system calls go through Hadoop's ``FileSystem`` in the JVM, so the same
+code works on local disks, HDFS and object stores.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    # -- file system helpers -------------------------------------------------
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+
+    def _commit_dir(self) -> str:
+        return f"{self.path}/_commits"
+
+    def _commit_file(self, version: int) -> str:
+        return f"{self._commit_dir()}/{version:020d}"
+
+    def _write_text(self, path: str, text: str) -> None:
+        fs, p = self._fs(path)
+        tmp = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+        out = fs.create(tmp, False)
+        out.write(bytearray(text.encode("utf-8")))
+        out.close()
+        if not fs.rename(tmp, p):
+            raise RuntimeError(f"could not publish {path}")
+
+    def _read_text(self, path: str) -> str:
+        fs, p = self._fs(path)
+        stream = fs.open(p)
+        reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+            self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        try:
+            return reader.readLine()
+        finally:
+            reader.close()
+
+    # -- public API ----------------------------------------------------------
+    def versions(self) -> list[int]:
+        fs, p = self._fs(self._commit_dir())
+        if not fs.exists(p):
+            return []
+        names = [s.getPath().getName() for s in fs.listStatus(p)]
+        return sorted(int(n) for n in names if n.isdigit())
+
+    def is_committed(self, version: int) -> bool:
+        fs, p = self._fs(self._commit_file(version))
+        return bool(fs.exists(p))
+
+    def read(self, schema=None) -> DataFrame | None:
+        """The newest committed version, or None before the first commit."""
+        vs = self.versions()
+        if not vs:
+            return None
+        folder = self._read_text(self._commit_file(vs[-1]))
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(folder)
+
+    def stage(self, df: DataFrame, version: int) -> DataFrame:
+        """Write ``df`` to a fresh staging folder of ``version`` and read it back."""
+        folder = f"{self.path}/staging/v{version:020d}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(folder)
+        return self.spark.read.parquet(folder)
+
+    def publish(self, df: DataFrame, version: int) -> bool:
+        """Write ``df`` as ``version`` unless that version is already committed."""
+        if self.is_committed(version):
+            return False
+        folder = f"{self.path}/data/v{version:020d}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(folder)
+        self._write_text(self._commit_file(version), folder)
+        return True
