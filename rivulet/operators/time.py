@@ -64,19 +64,53 @@ def rolling(df: DataFrame, keys: Sequence[str], ts: str, lookback: dt.timedelta
     b_us = to_micros(bucket) if bucket is not None else max(8 * d_us, 60 * _MICROS)
     if b_us < d_us:
         raise ValueError("bucket must be at least as wide as the lookback")
-    t = epoch_micros(F.col(ts), ntz=is_ntz(df, ts))
-    src = df.where(F.col(ts).isNotNull()).withColumn("__t", t)
-    own = F.floor(F.col("__t") / F.lit(b_us))
-    spill = (F.col("__t") >= (own + 1) * F.lit(b_us) - F.lit(d_us))
-    src = (src.withColumn("__own", own)
-              .withColumn("__bucket", F.explode(F.when(spill, F.array(own, own + 1))
-                                                .otherwise(F.array(own)))))
+    src = _bucketed(df, ts, d_us, b_us)
     w = (Window.partitionBy(*keys, "__bucket").orderBy("__t")
          .rangeBetween(-d_us, Window.currentRow))
     out = src.select("*", *[agg.over(w).alias(name) for name, agg in aggs.items()])
     return out.where(F.col("__bucket") == F.col("__own")).drop("__t", "__own", "__bucket")
 
 
+def _bucketed(df: DataFrame, ts: str, d_us: int, b_us: int) -> DataFrame:
+    """Rows tagged with their own time bucket, plus copies of the rows within
+    ``d_us`` of the next bucket placed in that bucket as context."""
+    t = epoch_micros(F.col(ts), ntz=is_ntz(df, ts))
+    src = df.where(F.col(ts).isNotNull()).withColumn("__t", t)
+    own = F.floor(F.col("__t") / F.lit(b_us))
+    spill = (F.col("__t") >= (own + 1) * F.lit(b_us) - F.lit(d_us))
+    return (src.withColumn("__own", own)
+               .withColumn("__bucket", F.explode(F.when(spill, F.array(own, own + 1)).otherwise(F.array(own)))))
+
+
+def rolling_sums(df: DataFrame, keys: Sequence[str], ts: str, lookback: dt.timedelta | int | float,
+                 sums: Mapping[str, Column], bucket: dt.timedelta | int | float | None = None) -> DataFrame:
+    """Trailing sums over ``[ts - lookback, ts]`` (peers included), computed in
+    linear time.
+
+    Each value is a running sum up to the row's time minus the running sum of
+    rows older than ``ts - lookback``. Both are running frames that start at
+    the partition's first row, which Spark evaluates incrementally, whereas a
+    sliding range frame re-aggregates the whole frame for every row. ``sums``
+    maps an output name to a numeric column (use an indicator ``0/1`` column
+    for counts). Exact for integer and decimal inputs. Partitioning as in
+    ``rolling``: by key and time bucket, with one frame of overlap.
+    """
+    d_us = to_micros(lookback)
+    b_us = to_micros(bucket) if bucket is not None else max(8 * d_us, 60 * _MICROS)
+    if b_us < d_us:
+        raise ValueError("bucket must be at least as wide as the lookback")
+    src = _bucketed(df.select("*", *[c.alias(f"__v_{n}") for n, c in sums.items()]), ts, d_us, b_us)
+    order = Window.partitionBy(*keys, "__bucket").orderBy("__t")
+    upto = order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    older = order.rangeBetween(Window.unboundedPreceding, -(d_us + 1))
+    cols = []
+    for n in sums:
+        v = F.coalesce(F.col(f"__v_{n}"), F.lit(0))
+        cols.append((F.sum(v).over(upto) - F.coalesce(F.sum(v).over(older), F.lit(0))).alias(n))
+    out = src.select("*", *cols).where(F.col("__bucket") == F.col("__own"))
+    return out.drop("__t", "__own", "__bucket", *[f"__v_{n}" for n in sums])
+
+
 def temporal_filter(df: DataFrame, ts: str, now: dt.datetime | Column,
                     newer_than: dt.timedelta | None = None, older_than: dt.timedelta | None = None,
                     include_newer_bound: bool = False, include_older_bound: bool = True) -> DataFrame:
