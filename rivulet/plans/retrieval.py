@@ -132,6 +132,6 @@ def load_documents(spark: SparkSession, path: str, glob: str = "*.txt") -> DataF
 
     One distributed read; each file's whole text is one row.
     """
-    raw = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-           .option("pathGlobFilter", glob).text(path))
+    raw = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
+           .text(path, wholetext=True))
     return raw.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("content"))
