@@ -40,7 +40,7 @@ def funnel_counts(events: DataFrame, group: Sequence[str], with_users: bool = Fa
     aggs = [F.count_if(t == "impression").alias("impressions"),
             F.count_if(t == "click").alias("clicks"),
             F.count_if(t == "conversion").alias("conversions"),
-            F.coalesce(F.sum("__amt"), F.lit(0).cast("decimal(28,4)")).alias("revenue")]
+            F.coalesce(F.sum("__amt"), F.lit(0)).cast("decimal(28,4)").alias("revenue")]
     if with_users:
         aggs.append(F.count_distinct("user_id").alias("unique_users"))
     return per_event.groupBy(*group).agg(*aggs)
