@@ -81,3 +81,10 @@ def cosine_similarity(a: str | Column, b: str | Column) -> Column:
 def concat_or_null(*parts: str | Column) -> Column:
     """Concatenate text parts; NULL if any part is NULL (SQL ``||`` semantics)."""
     return F.concat(*[col_(p) for p in parts])
+
+
+def wall_clock(instant: str | Column, zone: str | Column) -> Column:
+    """The local wall-clock time (no zone) of an instant in a named time zone,
+    for comparing local times such as a sensor's clock with ``now``."""
+    z = F.lit(zone) if isinstance(zone, str) else zone
+    return F.convert_timezone(F.lit("UTC"), z, col_(instant).cast("timestamp_ntz"))

@@ -162,3 +162,8 @@ def infer_fields(feed: DataFrame) -> DataFrame:
                    .when(numeric_only, "BIGINT")
                    .otherwise("VARCHAR"))
     return g.select("table_name", "field_name", field_type.alias("field_type"), "seen")
+
+
+def split_cdc(feed: DataFrame, tables: tuple[str, ...] = tuple(KEY_FIELDS)) -> dict[str, DataFrame]:
+    """One change feed serving several typed tables: the current state of each."""
+    return {t: current_state(feed, t) for t in tables}

@@ -46,3 +46,44 @@ def read_jdbc_snapshot(spark, url: str, query: str, partition_column: str, lower
     """A one-off table from a remote query, read in ``partitions`` parallel ranges."""
     return spark.read.jdbc(url, f"({query}) AS snapshot", column=partition_column, lowerBound=lower,
                            upperBound=upper, numPartitions=partitions, properties=properties or {})
+
+
+def append(df: DataFrame, table: str, path: str | None = None, fmt: str = "parquet") -> None:
+    """Append rows to catalog table ``table``, creating it (at ``path`` if given) when absent."""
+    spark = df.sparkSession
+    if spark.catalog.tableExists(table):
+        df.write.mode("append").insertInto(table)
+        return
+    writer = df.write.format(fmt)
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(table)
+
+
+def jdbc_upsert(url: str, table: str, keys: list[str], staging: str,
+                properties: dict[str, str] | None = None):
+    """A ``foreachBatch`` function that keeps a remote keyed table equal to a
+    view's rows: each batch is written in parallel to a staging table, then one
+    ``MERGE`` applies it, so the remote table changes in one statement.
+    """
+    props = properties or {}
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch.write.jdbc(url, staging, mode="overwrite", properties=props)
+        cols = batch.columns
+        on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
+        sets = ", ".join(f"{c} = s.{c}" for c in cols if c not in keys)
+        merge = (f"MERGE INTO {table} t USING {staging} s ON {on} "
+                 f"WHEN MATCHED THEN UPDATE SET {sets} "
+                 f"WHEN NOT MATCHED THEN INSERT ({', '.join(cols)}) VALUES ({', '.join('s.' + c for c in cols)})")
+        jvm = batch.sparkSession.sparkContext._jvm
+        info = jvm.java.util.Properties()
+        for k, v in props.items():
+            info.setProperty(k, v)
+        conn = jvm.java.sql.DriverManager.getConnection(url, info)
+        try:
+            conn.createStatement().executeUpdate(merge)
+        finally:
+            conn.close()
+
+    return apply

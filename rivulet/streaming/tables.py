@@ -90,3 +90,27 @@ class VersionedTable:
         df.write.parquet(folder)
         self._write_text(self._commit_file(version), folder)
         return True
+
+
+class AppendLog(VersionedTable):
+    """Landed input rows, one committed folder per micro-batch.
+
+    ``append`` is idempotent per batch id, and ``read`` returns the rows of
+    every committed batch, so a key-refresh job can re-read a key's history.
+    """
+
+    def append(self, df: DataFrame, version: int) -> bool:
+        return self.publish(df, version)
+
+    def read_version(self, version: int) -> DataFrame:
+        return self.spark.read.parquet(self._read_text(self._commit_file(version)))
+
+    def read(self, schema=None) -> DataFrame | None:
+        vs = self.versions()
+        if not vs:
+            return None
+        folders = [self._read_text(self._commit_file(v)) for v in vs]
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(*folders)

@@ -76,3 +76,37 @@ def test_users_history_appends_each_change_once(spark):
     feed = spark.read.parquet(os.path.join(base, "change_feed.parquet"))
     assert _rows(got) == _rows(changefeed.row_history(feed, "users"))
     assert got.count() == got.select("seq").distinct().count()
+
+
+def test_refresh_keys_equals_batch_with_late_rows(spark):
+    from rivulet.streaming.tables import AppendLog, VersionedTable
+    from rivulet.session import work_path
+    from rivulet.sources.tables import stream_table
+    base, deliver = _split_table("machine_readings", parts=3)
+    log = AppendLog(spark, work_path(spark, "test_refresh", "log", unique=True))
+    table = VersionedTable(spark, work_path(spark, "test_refresh", "table", unique=True))
+    checkpoint = work_path(spark, "test_refresh", "checkpoint", unique=True)
+    for i in range(3):
+        deliver(i)
+        q = jobs.refresh_keys(stream_table(spark, base, "machine_readings"), ["machine_id"],
+                              machines.machine_minute_means, log, table, checkpoint)
+        q.awaitTermination()
+        batch = machines.machine_minute_means(spark.read.parquet(os.path.join(base, "machine_readings.parquet")))
+        assert _rows(table.read()) == _rows(batch)
+
+
+def test_visits_per_page_stream_equals_batch(spark):
+    from rivulet.plans import visits
+    from rivulet.sources.tables import stream_table
+    from rivulet.functions.scalar import json_int_field
+    base, deliver = _split_table("events", parts=2)
+    for i in range(2):
+        deliver(i)
+        raw = stream_table(spark, base, "events")
+        v = raw.select(F.col("ts").alias("visit_time"), "user_id",
+                       (json_int_field("props", "k") % 15).alias("page_id"), F.col("event_type").alias("action"))
+        table = jobs.visits_per_page_stream(spark, v, jobs.source_key(base))
+        ev = spark.read.parquet(os.path.join(base, "events.parquet"))
+        bv = ev.select(F.col("ts").alias("visit_time"), "user_id",
+                       (json_int_field("props", "k") % 15).alias("page_id"), F.col("event_type").alias("action"))
+        assert _rows(table.read()) == _rows(visits.visits_stream_mv(bv))
