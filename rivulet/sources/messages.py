@@ -94,6 +94,6 @@ def normalize_quotes(snapshots: DataFrame, levels_col: str = "levels") -> DataFr
     ``levels`` is an array of ``struct<bid_px, ask_px, ...>`` best first; an
     empty book side gives NULL.
     """
-    top = F.element_at(F.col(levels_col), 1)
+    top = F.try_element_at(F.col(levels_col), F.lit(1))
     return snapshots.select("ts_event", "symbol", "exchange", top["bid_px"].alias("bid_px_00"),
                             top["ask_px"].alias("ask_px_00"))
