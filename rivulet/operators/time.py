@@ -111,6 +111,55 @@ def rolling_sums(df: DataFrame, keys: Sequence[str], ts: str, lookback: dt.timed
     return out.drop("__t", "__own", "__bucket", *[f"__v_{n}" for n in sums])
 
 
+def rolling_extrema(df: DataFrame, keys: Sequence[str], ts: str, lookback: dt.timedelta | int | float,
+                    extrema: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Trailing minima and maxima over ``[ts - lookback, ts]`` (peers
+    included) without re-scanning each frame.
+
+    ``extrema`` maps an output name to ``(column, "min" | "max")``. Time is cut
+    into blocks as wide as the frame, so a frame is the row's own block up to
+    the row plus the previous block from ``ts - lookback`` on. Each input row
+    is emitted three times into partitions keyed by ``(keys, block)``: as
+    itself, as a probe at ``ts - lookback``, and as a context copy in the next
+    block. A running extreme in ascending time over the block's own rows
+    gives the first part; a running extreme in descending time over the
+    context copies, read at the probe, gives the second. The two halves of a
+    row meet again in an aggregate on ``(keys, block, row id)``, which the
+    existing partitioning already satisfies, so there is one shuffle and the
+    cost does not grow with the number of rows per frame.
+    """
+    d_us = max(to_micros(lookback), 1)
+    agg = {"max": F.max, "min": F.min}
+    pick = {"max": F.greatest, "min": F.least}
+    cols = df.columns
+    t = epoch_micros(F.col(ts), ntz=is_ntz(df, ts))
+    src = (df.where(F.col(ts).isNotNull())
+             .select(F.struct(*[F.col(c) for c in cols]).alias("__row"), *[F.col(k).alias(f"__k_{k}") for k in keys],
+                     *[F.col(c).alias(f"__v_{n}") for n, (c, _) in extrema.items()],
+                     t.alias("__t"), F.monotonically_increasing_id().alias("__rid"))
+             .withColumn("__blk", F.floor(F.col("__t") / F.lit(d_us))))
+    role = F.col("__role")
+    x = (src.withColumn("__role", F.explode(F.array(F.lit(0), F.lit(1), F.lit(2))))
+            .withColumn("__pblk", F.when(role == 2, F.col("__blk") + 1).otherwise(F.col("__blk")))
+            .withColumn("__pt", F.when(role == 1, F.col("__t") - F.lit(d_us)).otherwise(F.col("__t"))))
+    part = [f"__k_{k}" for k in keys] + ["__pblk"]
+    up = Window.partitionBy(*part).orderBy("__pt").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    down = Window.partitionBy(*part).orderBy(F.desc("__pt")).rangeBetween(Window.unboundedPreceding,
+                                                                          Window.currentRow)
+    exprs = []
+    for n, (_, how) in extrema.items():
+        v = F.col(f"__v_{n}")
+        exprs.append(agg[how](F.when(role == 0, v)).over(up).alias(f"__p_{n}"))
+        exprs.append(agg[how](F.when(role == 2, v)).over(down).alias(f"__s_{n}"))
+    w = x.select("__row", *part, "__rid", "__role", *exprs).where(role < 2)
+    out = w.groupBy(*part, "__rid").agg(
+        F.first(F.when(role == 0, F.col("__row")), ignorenulls=True).alias("__row"),
+        *[agg[how](F.when(role == 0, F.col(f"__p_{n}"))).alias(f"__p_{n}") for n, (_, how) in extrema.items()],
+        *[agg[how](F.when(role == 1, F.col(f"__s_{n}"))).alias(f"__s_{n}") for n, (_, how) in extrema.items()])
+    return out.select(*[F.col("__row")[c].alias(c) for c in cols],
+                      *[pick[how](F.col(f"__p_{n}"), F.col(f"__s_{n}")).alias(n) for n, (_, how) in extrema.items()])
+
+
 def temporal_filter(df: DataFrame, ts: str, now: dt.datetime | Column,
                     newer_than: dt.timedelta | None = None, older_than: dt.timedelta | None = None,
                     include_newer_bound: bool = False, include_older_bound: bool = True) -> DataFrame:
