@@ -111,6 +111,40 @@ def rolling_sums(df: DataFrame, keys: Sequence[str], ts: str, lookback: dt.timed
     return out.drop("__t", "__own", "__bucket", *[f"__v_{n}" for n in sums])
 
 
+def rolling_stddev(df: DataFrame, keys: Sequence[str], ts: str, lookback: dt.timedelta | int | float,
+                   col: str, out: str, bucket: dt.timedelta | int | float | None = None) -> DataFrame:
+    """Trailing sample standard deviation of ``col`` over ``[ts - lookback, ts]``
+    (NULL below two values), in linear time.
+
+    Count, sum and sum of squares come from running frames as in
+    ``rolling_sums``. Values are first centred on the first value of their
+    partition (key and time bucket), so the sums stay small and the
+    difference of squares keeps full double precision.
+    """
+    d_us = to_micros(lookback)
+    b_us = to_micros(bucket) if bucket is not None else max(8 * d_us, 60 * _MICROS)
+    if b_us < d_us:
+        raise ValueError("bucket must be at least as wide as the lookback")
+    src = _bucketed(df.withColumn("__x", F.col(col).cast("double")), ts, d_us, b_us)
+    part = Window.partitionBy(*keys, "__bucket")
+    whole = part.orderBy("__t").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    src = src.withColumn("__c", F.first("__x", ignorenulls=True).over(whole))
+    order = part.orderBy("__t")
+    upto = order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    older = order.rangeBetween(Window.unboundedPreceding, -(d_us + 1))
+    y = F.col("__x") - F.col("__c")
+
+    def frame(v):
+        return F.coalesce(F.sum(v).over(upto), F.lit(0)) - F.coalesce(F.sum(v).over(older), F.lit(0))
+
+    src = src.select("*", frame(F.col("__x").isNotNull().cast("long")).alias("__n"),
+                     frame(y).alias("__s1"), frame(y * y).alias("__s2"))
+    var = (F.col("__s2") - F.col("__s1") * F.col("__s1") / F.col("__n")) / (F.col("__n") - 1)
+    sd = F.when(F.col("__n") >= 2, F.sqrt(F.greatest(var, F.lit(0.0))))
+    res = src.where(F.col("__bucket") == F.col("__own")).withColumn(out, sd)
+    return res.drop("__t", "__own", "__bucket", "__x", "__c", "__n", "__s1", "__s2")
+
+
 def rolling_extrema(df: DataFrame, keys: Sequence[str], ts: str, lookback: dt.timedelta | int | float,
                     extrema: Mapping[str, tuple[str, str]]) -> DataFrame:
     """Trailing minima and maxima over ``[ts - lookback, ts]`` (peers

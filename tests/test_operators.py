@@ -17,7 +17,7 @@ from pyspark.sql.types import (LongType, StringType, StructField, StructType, Ti
 from rivulet.operators.changes import apply_cdc, diff
 from rivulet.operators.joins import asof_join, band_join
 from rivulet.operators.ranking import global_rank, latest_per_key, top_k
-from rivulet.operators.time import rolling, rolling_extrema, rolling_sums
+from rivulet.operators.time import rolling, rolling_extrema, rolling_stddev, rolling_sums
 
 T0 = dt.datetime(2026, 3, 2, 14, 30, tzinfo=dt.timezone.utc)
 SCHEMA = StructType([StructField("k", StringType()), StructField("t", TimestampType()),
@@ -60,6 +60,13 @@ def test_rolling_matches_brute_force(spark, rows, lookback, bucket):
     assert got == sorted(expected, key=repr)
     got_sums = sorted(((r.k, _secs(r.t), r.v, r.s if r.n else None, r.n) for r in sums.collect()), key=repr)
     assert got_sums == sorted(((k, s, v, sm, n) for k, s, v, sm, n, _ in expected), key=repr)
+    sd = rolling(df, ["k"], "t", lookback, {"sd": F.stddev_samp("v")}, bucket=bucket)
+    mine = rolling_stddev(df, ["k"], "t", lookback, "v", "sd", bucket=bucket)
+    a = sorted(((r.k, _secs(r.t), r.v, r.sd) for r in sd.collect()), key=lambda x: repr(x[:3]))
+    b = sorted(((r.k, _secs(r.t), r.v, r.sd) for r in mine.collect()), key=lambda x: repr(x[:3]))
+    assert [x[:3] for x in a] == [x[:3] for x in b]
+    for x, y in zip(a, b):
+        assert (x[3] is None) == (y[3] is None) and (x[3] is None or abs(x[3] - y[3]) < 1e-9)
     ext = rolling_extrema(df, ["k"], "t", lookback, {"hi": ("v", "max"), "lo": ("v", "min")})
     got_ext = sorted(((r.k, _secs(r.t), r.v, r.hi) for r in ext.collect()), key=repr)
     assert got_ext == sorted(((k, s, v, hi) for k, s, v, _, _, hi in expected), key=repr)
