@@ -167,7 +167,7 @@ def estimated_tou_cost_job(spark: SparkSession, base: str) -> DataFrame:
     return estimated_tou_cost(_plan(spark, base, "time of use"), _per_house(spark, base))
 
 
-# ---- reference SQL (DuckDB) ----------------------------------------------------
+# ---- expected results as DuckDB SQL-------------------------------------------------
 
 ENERGY_PER_HOUSE_SQL = """
 WITH c AS (

@@ -116,7 +116,7 @@ def timezone_summary_job(spark: SparkSession, base: str) -> DataFrame:
     return timezone_summary(_flat(spark, base))
 
 
-# ---- reference SQL (DuckDB) ----------------------------------------------------
+# ---- expected results as DuckDB SQL-------------------------------------------------
 
 def _ts(side: str, f: str) -> str:
     return f"TRY_CAST({side}.{f} AS TIMESTAMPTZ) AS {side}_{f}"

@@ -143,7 +143,7 @@ def variant_conversion_per_hour_job(spark: SparkSession, base: str) -> DataFrame
     return variant_conversion_per_hour(ab_test_results_job(spark, base))
 
 
-# ---- reference SQL (DuckDB) ----------------------------------------------------
+# ---- expected results as DuckDB SQL-------------------------------------------------
 
 _W5 = """time_bucket(INTERVAL 5 MINUTE, e."timestamp") AS window_start,
          time_bucket(INTERVAL 5 MINUTE, e."timestamp") + INTERVAL 5 MINUTE AS window_end"""

@@ -113,7 +113,7 @@ def trade_prevailing_quote_job(spark: SparkSession, base: str) -> DataFrame:
     return trade_prevailing_quote(read_table(spark, base, "order_events"), read_table(spark, base, "book_quotes"))
 
 
-# ---- reference SQL (DuckDB) ----------------------------------------------------
+# ---- expected results as DuckDB SQL-------------------------------------------------
 
 NORMALIZE_ORDER_EVENTS_SQL = """
 SELECT ts_event, symbol, exchange, CASE WHEN side = 'B' THEN 'bid' ELSE 'ask' END AS side, price, size,

@@ -119,7 +119,7 @@ def security_level_summary_job(spark: SparkSession, base: str) -> DataFrame:
     return security_level_summary(_logs(spark, base))
 
 
-# ---- reference SQL (DuckDB) ----------------------------------------------------
+# ---- expected results as DuckDB SQL-------------------------------------------------
 
 _MINUTES = """
   SELECT *, time_bucket(INTERVAL 1 MINUTE, request_timestamp) AS window_start,

@@ -16,7 +16,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("base", ["sf", "odd"])
-def test_matches_reference_sql(spark, name, job, sql, base):
+def test_matches_duckdb_sql(spark, name, job, sql, base):
     folder = sf_dir("0.01") if base == "sf" else odd_dir()
     n = assert_same_rows(job(spark, folder), sql, folder)
     assert n > 0
