@@ -83,16 +83,33 @@ def test_refresh_keys_equals_batch_with_late_rows(spark):
     from rivulet.session import work_path
     from rivulet.sources.tables import stream_table
     base, deliver = _split_table("machine_readings", parts=3)
+    from rivulet.operators.changes import alerts
     log = AppendLog(spark, work_path(spark, "test_refresh", "log", unique=True))
     table = VersionedTable(spark, work_path(spark, "test_refresh", "table", unique=True))
+    changes = AppendLog(spark, work_path(spark, "test_refresh", "changes", unique=True))
     checkpoint = work_path(spark, "test_refresh", "checkpoint", unique=True)
     for i in range(3):
         deliver(i)
         q = jobs.refresh_keys(stream_table(spark, base, "machine_readings"), ["machine_id"],
-                              machines.machine_minute_means, log, table, checkpoint)
+                              machines.machine_minute_means, log, table, checkpoint, changes=changes,
+                              row_keys=["machine_id", "window_start"])
         q.awaitTermination()
         batch = machines.machine_minute_means(spark.read.parquet(os.path.join(base, "machine_readings.parquet")))
         assert _rows(table.read()) == _rows(batch)
+    # Replaying the change log from nothing rebuilds the final table.
+    state = {}
+    for r in changes.read().orderBy("batch_id").collect():
+        key = (r.machine_id, r.window_start)
+        if r.op in ("insert", "update_after"):
+            state[key] = r
+        elif r.op == "delete":
+            state.pop(key)
+    final = table.read()
+    assert sorted(state) == sorted((r.machine_id, r.window_start) for r in final.collect())
+    replayed = sorted((tuple(r[c] for c in final.columns) for r in state.values()),
+                      key=lambda r: tuple(repr(v) for v in r))
+    assert replayed == _rows(final)
+    assert alerts(changes.read()).count() == changes.read().where("op IN ('insert', 'update_after')").count()
 
 
 def test_visits_per_page_stream_equals_batch(spark):
