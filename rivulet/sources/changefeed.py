@@ -139,16 +139,19 @@ def infer_fields(feed: DataFrame) -> DataFrame:
     counts payloads holding the field. Runs as one explode and one aggregate.
     """
     v = _payload()
-    objects = parsed(feed).where(F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)))
-    fields = objects.select("table_name", F.explode(F.try_variant_get(v, "$", "map<string,variant>"))
+    objects = (parsed(feed).where(F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)))
+               .withColumn("__raw", F.from_json(F.col("payload"), "map<string,string>")))
+    fields = objects.select("table_name", "__raw", F.explode(F.try_variant_get(v, "$", "map<string,variant>"))
                             .alias("field_name", "value"))
     s = F.schema_of_variant("value")
-    as_long = F.try_variant_get("value", "$", "bigint")
+    # The number's text as written: the variant form normalises 1.0 to 1.
+    text = F.element_at(F.col("__raw"), F.col("field_name"))
+    number = s.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | s.startswith("DECIMAL")
+    as_long = text.try_cast("bigint")
     kind = (F.when(F.is_variant_null("value"), F.lit(None))
              .when(s == "BOOLEAN", "BOOLEAN")
-             .when(s.isin("TINYINT", "SMALLINT", "INT", "BIGINT"),
-                   F.when(as_long.between(-(2 ** 31), 2 ** 31 - 1), "INT").otherwise("BIGINT"))
-             .when(s.startswith("DECIMAL") | s.isin("DOUBLE", "FLOAT"), "DECIMAL")
+             .when(number & text.rlike("[.eE]"), "DECIMAL")
+             .when(number, F.when(as_long.between(-(2 ** 31), 2 ** 31 - 1), "INT").otherwise("BIGINT"))
              .when(s == "STRING", F.when(F.try_variant_get("value", "$", "string").rlike(_ISO_TIME), "TIMESTAMP")
                    .otherwise("VARCHAR"))
              .otherwise("VARCHAR"))

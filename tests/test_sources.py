@@ -69,3 +69,18 @@ def test_append_creates_then_appends(spark):
     append(df, name)
     append(df, name)
     assert spark.table(name).count() == 2
+
+
+def test_infer_fields_reads_numbers_as_written(spark):
+    from rivulet.sources.changefeed import infer_fields
+    # Made-up payloads covering every kind and the widening rules.
+    payloads = ['{"a": 123456789012345678901234, "b": 1.0, "c": 5, "d": 2e3, "e": "7", "f": [1], '
+                '"g": null, "h": true, "i": 3000000000, "t": "2026-03-01T00:00:37.5Z", "w": 1}',
+                '{"c": 6, "w": 2.5, "i": 1, "t": "2026-03-01"}', "not json", '{"c": 7']
+    df = spark.createDataFrame([(n, "users", "insert", 1, None, p) for n, p in enumerate(payloads)],
+                               "seq long, table_name string, op string, row_key long, commit_ts timestamp, "
+                               "payload string")
+    got = {r.field_name: (r.field_type, r.seen) for r in infer_fields(df).collect()}
+    assert got == {"a": ("BIGINT", 1), "b": ("DECIMAL", 1), "c": ("INT", 2), "d": ("DECIMAL", 1),
+                   "e": ("VARCHAR", 1), "f": ("VARCHAR", 1), "g": ("VARCHAR", 1), "h": ("BOOLEAN", 1),
+                   "i": ("BIGINT", 2), "t": ("VARCHAR", 2), "w": ("DECIMAL", 2)}
