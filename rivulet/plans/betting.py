@@ -115,10 +115,9 @@ def risk_dashboard_rollups(overview: DataFrame, market_latest: DataFrame) -> Dat
 
 
 def serve_highest_risks(risk_users: DataFrame) -> DataFrame:
-    """Every row at the global maximum risk (a one-row scalar, broadcast)."""
-    top = risk_users.agg(F.max("risk").alias("__max"))
-    return (risk_users.join(F.broadcast(top), F.col("risk") == F.col("__max"))
-                      .select("id", "risk", "cost", "time"))
+    """Every row at the global maximum risk (the maximum is a scalar subquery)."""
+    top = risk_users.agg(F.max("risk")).scalar()
+    return risk_users.where(F.col("risk") == top).select("id", "risk", "cost", "time")
 
 
 def serve_risk_by_spending(risk_users: DataFrame) -> DataFrame:

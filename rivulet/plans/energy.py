@@ -92,12 +92,10 @@ def current_bill_tou(tou: DataFrame) -> DataFrame:
 def _complete_days(rows: DataFrame, per_house: DataFrame) -> DataFrame:
     """Rows whose window-end day precedes the latest day seen on any meter.
 
-    The latest day is one scalar (a one-row aggregate), joined to every row.
+    The latest day is a scalar subquery: one partially aggregated value, not a join.
     """
-    latest = per_house.agg(F.max(F.to_date("window_end")).alias("__latest_day"))
-    return (rows.crossJoin(F.broadcast(latest))
-                .where(F.to_date("window_end") < F.col("__latest_day"))
-                .drop("__latest_day"))
+    latest = per_house.agg(F.max(F.to_date("window_end"))).scalar()
+    return rows.where(F.to_date("window_end") < latest)
 
 
 def _projection(rows: DataFrame, *values: tuple[str, Column]) -> DataFrame:

@@ -90,11 +90,19 @@ def question_vectors(vectors: DataFrame, n: int = 10) -> DataFrame:
 
 
 def cosine_similarity_pairs(vectors: DataFrame, questions: DataFrame) -> DataFrame:
-    """Similarity of every vector with every question. The question set is
-    small and bounded (``question_vectors``), so it is broadcast."""
-    q = questions.select(F.col("vec_id").alias("question_id"), F.col("embedding").alias("__q"))
-    j = vectors.select("vec_id", "embedding").crossJoin(F.broadcast(q))
-    return j.select("question_id", "vec_id", cosine_similarity("__q", "embedding").alias("similarity"))
+    """Similarity of every vector with every question.
+
+    The question set is small and bounded (``question_vectors``); it travels
+    as one array-valued scalar subquery, and each vector row scores itself
+    against every question in place, so no join is planned.
+    """
+    qs = questions.agg(F.collect_list(F.struct(F.col("vec_id").alias("id"), F.col("embedding").alias("e")))
+                       ).scalar()
+    with_q = vectors.select("vec_id", "embedding", qs.alias("__qs"))
+    scored = with_q.select("vec_id", F.explode(F.transform("__qs", lambda q: F.struct(
+        q["id"].alias("question_id"), cosine_similarity(q["e"], F.col("embedding")).alias("similarity"))))
+        .alias("__p"))
+    return scored.select("__p.question_id", "vec_id", "__p.similarity")
 
 
 def vector_top_k(vectors: DataFrame, questions: DataFrame, k: int = 10) -> DataFrame:

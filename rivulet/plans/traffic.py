@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators.time import temporal_filter, tumble
@@ -47,31 +47,31 @@ def flow_sequences(features: DataFrame, steps: int = STEPS) -> DataFrame:
                .select("road_id", "window_start", "steps", F.col("vehicle_count").cast("double").alias("label")))
 
 
-def fit_scale(train: DataFrame, cols: list[str]) -> DataFrame:
-    """One row of ``(lo, hi)`` per column over the non-null training values."""
-    aggs = []
+def fit_scale(train: DataFrame, cols: list[str]) -> Column:
+    """The fitted ``(lo, hi)`` of each column over the non-null training values,
+    as one struct-valued scalar subquery (fields ``<col>__lo``, ``<col>__hi``)."""
+    fields = []
     for c in cols:
-        aggs += [F.min(c).cast("double").alias(f"{c}__lo"), F.max(c).cast("double").alias(f"{c}__hi")]
-    return train.agg(*aggs)
+        fields += [F.min(c).cast("double").alias(f"{c}__lo"), F.max(c).cast("double").alias(f"{c}__hi")]
+    return train.agg(F.struct(*fields)).scalar()
 
 
-def apply_scale(df: DataFrame, scale: DataFrame, cols: dict[str, str]) -> DataFrame:
+def apply_scale(df: DataFrame, scale: Column, cols: dict[str, str]) -> DataFrame:
     """``(x - lo) / (hi - lo)``; 0 when ``hi = lo``; NULL for a NULL value or an
-    empty fit. ``scale`` is the one-row output of ``fit_scale`` (broadcast)."""
-    j = df.crossJoin(F.broadcast(scale))
-    for c, out in cols.items():
-        lo, hi = F.col(f"{c}__lo"), F.col(f"{c}__hi")
+    empty fit. ``scale`` is the output of ``fit_scale``."""
+    out = df
+    for c, name in cols.items():
+        lo, hi = scale[f"{c}__lo"], scale[f"{c}__hi"]
         x = F.col(c).cast("double")
-        j = j.withColumn(out, F.when(x.isNull() | lo.isNull(), F.lit(None))
-                         .when(hi == lo, F.lit(0.0)).otherwise((x - lo) / (hi - lo)))
-    return j.drop(*scale.columns)
+        out = out.withColumn(name, F.when(x.isNull() | lo.isNull(), F.lit(None))
+                             .when(hi == lo, F.lit(0.0)).otherwise((x - lo) / (hi - lo)))
+    return out
 
 
-def unscale(df: DataFrame, scale: DataFrame, col: str, source: str) -> DataFrame:
+def unscale(df: DataFrame, scale: Column, col: str, source: str) -> DataFrame:
     """Invert ``apply_scale`` for ``col`` using the fit of ``source``."""
-    j = df.crossJoin(F.broadcast(scale))
-    lo, hi = F.col(f"{source}__lo"), F.col(f"{source}__hi")
-    return j.withColumn(col, F.col(col) * (hi - lo) + lo).drop(*scale.columns)
+    lo, hi = scale[f"{source}__lo"], scale[f"{source}__hi"]
+    return df.withColumn(col, F.col(col) * (hi - lo) + lo)
 
 
 def flow_scaler(features: DataFrame, train_before: dt.datetime) -> DataFrame:
