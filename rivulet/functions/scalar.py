@@ -88,3 +88,11 @@ def wall_clock(instant: str | Column, zone: str | Column) -> Column:
     for comparing local times such as a sensor's clock with ``now``."""
     z = F.lit(zone) if isinstance(zone, str) else zone
     return F.convert_timezone(F.lit("UTC"), z, col_(instant).cast("timestamp_ntz"))
+
+
+# JSON text options that keep timestamps to the microsecond and NULL fields.
+JSON_OPTIONS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "ignoreNullFields": "false",
+}

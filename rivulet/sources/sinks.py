@@ -1,4 +1,4 @@
-"""Writing results: range-clustered tables and keyed JSON messages for a topic."""
+"""Writing results: range-clustered tables, catalog appends, keyed JSON messages and JDBC delivery."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.functions.scalar import JSON_OPTIONS
+
 
 def write_clustered(df: DataFrame, path: str, cols: Sequence[str], partitions: int | None = None,
                     max_records_per_file: int | None = None) -> None:
@@ -26,7 +28,7 @@ def write_clustered(df: DataFrame, path: str, cols: Sequence[str], partitions: i
 def to_messages(df: DataFrame, key: str) -> DataFrame:
     """``(key, value)`` pairs for a Kafka topic or an outbox table: the key
     column as text and the whole row as a JSON object (NULLs kept)."""
-    value = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
+    value = F.to_json(F.struct(*[F.col(c) for c in df.columns]), JSON_OPTIONS)
     return df.select(F.col(key).cast("string").alias("key"), value.alias("value"))
 
 

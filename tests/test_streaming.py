@@ -127,3 +127,37 @@ def test_visits_per_page_stream_equals_batch(spark):
         bv = ev.select(F.col("ts").alias("visit_time"), "user_id",
                        (json_int_field("props", "k") % 15).alias("page_id"), F.col("event_type").alias("action"))
         assert _rows(table.read()) == _rows(visits.visits_stream_mv(bv))
+
+
+def test_multi_input_refresh_revises_on_late_dimension_rows(spark):
+    from rivulet.plans import visits
+    from rivulet.session import work_path
+    from rivulet.sources.tables import stream_table
+    from rivulet.streaming.tables import AppendLog, VersionedTable
+    from rivulet.functions.scalar import json_int_field
+    ev_base, deliver_events = _split_table("events", parts=2)
+    cu_base, deliver_customers = _split_table("customer", parts=2)
+
+    def visit_rows(ev):
+        return ev.select(F.col("ts").alias("visit_time"), "user_id",
+                         (json_int_field("props", "k") % 15).alias("page_id"), F.col("event_type").alias("action"))
+
+    def user_rows(c):
+        return c.select(F.col("c_custkey").alias("id"), F.col("c_name").alias("name"),
+                        (F.lit(18) + F.col("c_custkey") % 50).alias("age"))
+
+    log = AppendLog(spark, work_path(spark, "test_multi", "log", unique=True))
+    table = VersionedTable(spark, work_path(spark, "test_multi", "table", unique=True))
+    checkpoint = work_path(spark, "test_multi", "checkpoint", unique=True)
+    for i in range(2):
+        deliver_events(i)
+        deliver_customers(i)
+        v = visit_rows(stream_table(spark, ev_base, "events"))
+        u = user_rows(stream_table(spark, cu_base, "customer"))
+        q = jobs.refresh_keys_multi({"visits": v, "users": u}, {"visits": F.col("user_id"), "users": F.col("id")},
+                                    "user_id", lambda d: visits.website_visits_from_users(d["visits"], d["users"]),
+                                    log, table, checkpoint)
+        q.awaitTermination()
+        bv = visit_rows(spark.read.parquet(os.path.join(ev_base, "events.parquet")))
+        bu = user_rows(spark.read.parquet(os.path.join(cu_base, "customer.parquet")))
+        assert _rows(table.read()) == _rows(visits.website_visits_from_users(bv, bu))
