@@ -155,9 +155,48 @@ def test_multi_input_refresh_revises_on_late_dimension_rows(spark):
         v = visit_rows(stream_table(spark, ev_base, "events"))
         u = user_rows(stream_table(spark, cu_base, "customer"))
         q = jobs.refresh_keys_multi({"visits": v, "users": u}, {"visits": F.col("user_id"), "users": F.col("id")},
-                                    "user_id", lambda d: visits.website_visits_from_users(d["visits"], d["users"]),
+                                    F.col("user_id"), lambda d: visits.website_visits_from_users(d["visits"], d["users"]),
                                     log, table, checkpoint)
         q.awaitTermination()
         bv = visit_rows(spark.read.parquet(os.path.join(ev_base, "events.parquet")))
         bu = user_rows(spark.read.parquet(os.path.join(cu_base, "customer.parquet")))
         assert _rows(table.read()) == _rows(visits.website_visits_from_users(bv, bu))
+
+
+def test_spoofing_alerts_delivered_as_changes(spark):
+    from rivulet.operators.changes import alerts
+    from rivulet.plans import orderbook
+    from rivulet.session import work_path
+    from rivulet.sources.tables import stream_table
+    from rivulet.streaming.tables import AppendLog, VersionedTable
+    cutoff = orderbook.DEFAULT_FEED_CUTOFF
+    bases = {}
+    for name in ("order_events", "book_quotes"):
+        table = pq.read_table(os.path.join(sf_dir("0.01"), f"{name}.parquet"))
+        ts = table.column("ts_event").to_pylist()
+        early = [i for i, t in enumerate(ts) if t is not None and t < cutoff]
+        late = [i for i in range(len(ts)) if i not in set(early)]
+        base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        os.makedirs(os.path.join(base, f"{name}.parquet"))
+        bases[name] = (base, table.take(early), table.take(late))
+    log = AppendLog(spark, work_path(spark, "test_alerts", "log", unique=True))
+    state = VersionedTable(spark, work_path(spark, "test_alerts", "table", unique=True))
+    changes = AppendLog(spark, work_path(spark, "test_alerts", "changes", unique=True))
+    checkpoint = work_path(spark, "test_alerts", "checkpoint", unique=True)
+    key = F.struct("symbol", "exchange")
+    for part in (1, 2):
+        for name, (base, early, late) in bases.items():
+            pq.write_table(early if part == 1 else late, os.path.join(base, f"{name}.parquet", f"part-{part}.parquet"))
+        streams = {n: stream_table(spark, b, n) for n, (b, _, _) in bases.items()}
+        q = jobs.refresh_keys_multi(streams, {"order_events": key, "book_quotes": key}, key,
+                                    lambda d: orderbook.spoofing_alerts(d["order_events"], d["book_quotes"]),
+                                    log, state, checkpoint, changes=changes,
+                                    row_keys=["window_start", "symbol", "exchange"])
+        q.awaitTermination()
+    orders = spark.read.parquet(os.path.join(bases["order_events"][0], "order_events.parquet"))
+    quotes = spark.read.parquet(os.path.join(bases["book_quotes"][0], "book_quotes.parquet"))
+    assert _rows(state.read()) == _rows(orderbook.spoofing_alerts(orders, quotes))
+    versions = changes.versions()
+    delivered = alerts(changes.read_version(versions[-1]))
+    feed = orderbook.spoofing_alert_feed(orders, quotes, cutoff)
+    assert _rows(delivered) == _rows(feed.drop("op"))
