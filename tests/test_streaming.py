@@ -87,15 +87,20 @@ def test_refresh_keys_equals_batch_with_late_rows(spark):
     log = AppendLog(spark, work_path(spark, "test_refresh", "log", unique=True))
     table = VersionedTable(spark, work_path(spark, "test_refresh", "table", unique=True))
     changes = AppendLog(spark, work_path(spark, "test_refresh", "changes", unique=True))
+    per_machine = VersionedTable(spark, work_path(spark, "test_refresh", "per_machine", unique=True))
     checkpoint = work_path(spark, "test_refresh", "checkpoint", unique=True)
+    windows_per_machine = lambda df: df.groupBy("machine_id").agg(F.count(F.lit(1)).alias("windows"))
     for i in range(3):
         deliver(i)
         q = jobs.refresh_keys(stream_table(spark, base, "machine_readings"), ["machine_id"],
                               machines.machine_minute_means, log, table, checkpoint, changes=changes,
-                              row_keys=["machine_id", "window_start"])
+                              row_keys=["machine_id", "window_start"],
+                              derived={"per_machine": (per_machine, windows_per_machine)})
         q.awaitTermination()
         batch = machines.machine_minute_means(spark.read.parquet(os.path.join(base, "machine_readings.parquet")))
         assert _rows(table.read()) == _rows(batch)
+        assert _rows(per_machine.read()) == _rows(windows_per_machine(batch))
+        assert table.versions() == per_machine.versions()
     # Replaying the change log from nothing rebuilds the final table.
     state = {}
     for r in changes.read().orderBy("batch_id").collect():
