@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 # Integer kinds a JSON number can be decoded to by the variant reader.
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -41,20 +40,8 @@ def epoch_micros(c: str | Column, ntz: bool = False) -> Column:
     return F.unix_micros(c)
 
 
-def round_half_away(c: str | Column, places: int = 2) -> Column:
-    """Round a decimal or double half away from zero (Spark's ``round`` is HALF_UP)."""
-    return F.round(col_(c), places)
 
 
-def exact_decimal(c: str | Column, scale: int = 6, precision: int = 18) -> Column:
-    """Read a double as the decimal it was written as (shortest representation)."""
-    return col_(c).cast(DecimalType(precision, scale))
-
-
-def safe_divide(num: str | Column, den: str | Column) -> Column:
-    """num / den, NULL when den is 0 or NULL (no ANSI division error)."""
-    return F.try_divide(col_(num), col_(den))
-
 
 def days_in_month(ts: str | Column) -> Column:
     """Number of days in the month of a timestamp or date."""
@@ -78,10 +65,6 @@ def cosine_similarity(a: str | Column, b: str | Column) -> Column:
     return F.when(valid, dot / F.sqrt(na * nb))
 
 
-def concat_or_null(*parts: str | Column) -> Column:
-    """Concatenate text parts; NULL if any part is NULL (SQL ``||`` semantics)."""
-    return F.concat(*[col_(p) for p in parts])
-
 
 def wall_clock(instant: str | Column, zone: str | Column) -> Column:
     """The local wall-clock time (no zone) of an instant in a named time zone,

@@ -8,7 +8,6 @@ NULL keys, times and values.
 import datetime as dt
 import random
 
-import pytest
 from hypothesis import given, settings, HealthCheck
 from hypothesis import strategies as st
 from pyspark.sql import functions as F

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from rivulet.functions.scalar import json_int_field, wall_clock
 from rivulet.operators.changes import alerts
