@@ -205,3 +205,24 @@ def test_spoofing_alerts_delivered_as_changes(spark):
     delivered = alerts(changes.read_version(versions[-1]))
     feed = orderbook.spoofing_alert_feed(orders, quotes, cutoff)
     assert _rows(delivered) == _rows(feed.drop("op"))
+
+
+def test_stream_stream_join_lands_every_pair_once(spark):
+    from rivulet.session import work_path
+    from rivulet.sources.tables import stream_table
+    o_base, deliver_orders = _split_table("orders", parts=2)
+    l_base, deliver_lines = _split_table("lineitem", parts=2)
+    target = work_path(spark, "test_join", "out", unique=True)
+    checkpoint = work_path(spark, "test_join", "checkpoint", unique=True)
+    for i in range(2):
+        deliver_orders(i)
+        deliver_lines(1 - i)  # lines arrive before and after their orders
+        o = stream_table(spark, o_base, "orders").select(F.col("o_orderkey").alias("k"), "o_custkey")
+        li = stream_table(spark, l_base, "lineitem").select(F.col("l_orderkey").alias("k"), "l_linenumber",
+                                                            "l_quantity")
+        jobs.join_streams(o, li, ["k"], target, checkpoint).awaitTermination()
+    bo = spark.read.parquet(os.path.join(o_base, "orders.parquet")).select(F.col("o_orderkey").alias("k"),
+                                                                            "o_custkey")
+    bl = spark.read.parquet(os.path.join(l_base, "lineitem.parquet")).select(F.col("l_orderkey").alias("k"),
+                                                                              "l_linenumber", "l_quantity")
+    assert _rows(spark.read.parquet(target)) == _rows(bo.join(bl, ["k"]))
