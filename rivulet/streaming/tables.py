@@ -12,9 +12,12 @@ code works on local disks, HDFS and object stores.
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class VersionedTable:
@@ -91,6 +94,91 @@ class VersionedTable:
         self._write_text(self._commit_file(version), folder)
         return True
 
+    # -- keyed updates ----------------------------------------------------------
+    def rows_for(self, touched: DataFrame, keys: Sequence[str], schema=None) -> DataFrame | None:
+        """Current rows whose keys appear in ``touched`` (NULL keys match)."""
+        current = self.read(schema=schema)
+        return None if current is None else by_keys(current, touched, keys, "left_semi")
+
+    def replace(self, rows: DataFrame, touched: DataFrame, keys: Sequence[str], version: int) -> bool:
+        """Publish the current rows with every key in ``touched`` replaced by ``rows``."""
+        current = self.read(schema=rows.schema)
+        merged = rows if current is None else by_keys(current, touched, keys, "left_anti").unionByName(rows)
+        return self.publish(merged, version)
+
+
+def by_keys(df: DataFrame, touched: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Semi or anti join on ``keys`` where NULL keys match each other."""
+    t = touched.select(*[F.col(k).alias(f"__t_{k}") for k in keys])
+    return df.join(t, [df[k].eqNullSafe(t[f"__t_{k}"]) for k in keys], how)
+
+
+class BucketedTable(VersionedTable):
+    """A keyed table split into ``buckets`` hash buckets of its keys.
+
+    A version rewrites only the buckets its batch touches; its commit file is
+    a small manifest naming the current folder of every bucket, so unchanged
+    buckets are shared with earlier versions. The work per micro-batch then
+    grows with the keys it touches, not with the whole state.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 64):
+        super().__init__(spark, path)
+        self.keys = list(keys)
+        self.buckets = buckets
+
+    def _bucket(self):
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets))
+
+    def _manifest(self, version: int | None = None) -> dict[int, str]:
+        vs = self.versions()
+        if not vs:
+            return {}
+        text = self._read_text(self._commit_file(vs[-1] if version is None else version))
+        return {int(b): f for b, f in json.loads(text).items()}
+
+    def read(self, schema=None, buckets: Sequence[int] | None = None) -> DataFrame | None:
+        manifest = self._manifest()
+        folders = [f for b, f in sorted(manifest.items()) if buckets is None or b in buckets]
+        if not manifest:
+            return None
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        if not folders:
+            return reader.parquet(next(iter(manifest.values()))).limit(0)
+        return reader.parquet(*folders)
+
+    def _touched_buckets(self, touched: DataFrame) -> list[int]:
+        # At most ``buckets`` small integers reach the driver.
+        return [r[0] for r in touched.select(self._bucket()).distinct().collect()]
+
+    def rows_for(self, touched: DataFrame, keys: Sequence[str], schema=None) -> DataFrame | None:
+        current = self.read(schema=schema, buckets=self._touched_buckets(touched))
+        return None if current is None else by_keys(current, touched, keys, "left_semi")
+
+    def replace(self, rows: DataFrame, touched: DataFrame, keys: Sequence[str], version: int) -> bool:
+        if self.is_committed(version):
+            return False
+        hit = self._touched_buckets(touched)
+        manifest = self._manifest()
+        current = self.read(schema=rows.schema, buckets=hit)
+        merged = rows if current is None else by_keys(current, touched, keys, "left_anti").unionByName(rows)
+        folder = f"{self.path}/data/v{version:020d}-{uuid.uuid4().hex[:12]}"
+        merged.withColumn("__bucket", self._bucket()).write.partitionBy("__bucket").parquet(folder)
+        fs, p = self._fs(folder)
+        written = {int(st.getPath().getName().split("=", 1)[1]): f"{folder}/{st.getPath().getName()}"
+                   for st in fs.listStatus(p) if st.getPath().getName().startswith("__bucket=")}
+        for b in hit:
+            manifest.pop(b, None)
+        manifest.update(written)
+        if not manifest:
+            # Keep the schema readable even when every row is gone.
+            rows.limit(0).write.parquet(f"{folder}/empty")
+            manifest[-1] = f"{folder}/empty"
+        self._write_text(self._commit_file(version), json.dumps({str(b): f for b, f in manifest.items()}))
+        return True
+
 
 class AppendLog(VersionedTable):
     """Landed input rows, one committed folder per micro-batch.

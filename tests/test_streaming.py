@@ -226,3 +226,25 @@ def test_stream_stream_join_lands_every_pair_once(spark):
     bl = spark.read.parquet(os.path.join(l_base, "lineitem.parquet")).select(F.col("l_orderkey").alias("k"),
                                                                               "l_linenumber", "l_quantity")
     assert _rows(spark.read.parquet(target)) == _rows(bo.join(bl, ["k"]))
+
+
+def test_bucketed_table_rewrites_only_touched_buckets(spark):
+    from rivulet.session import work_path
+    from rivulet.streaming.tables import BucketedTable
+    table = BucketedTable(spark, work_path(spark, "test_bucketed", unique=True), ["k"], buckets=8)
+    first = spark.createDataFrame([(i, f"v{i}") for i in range(100)], "k long, v string")
+    table.replace(first, first.select("k"), ["k"], 0)
+    before = table._manifest()
+    update = spark.createDataFrame([(3, "new"), (1000, "added")], "k long, v string")
+    gone = spark.createDataFrame([(5,)], "k long")
+    table.replace(update, update.select("k").unionByName(gone), ["k"], 1)
+    after = table._manifest()
+    changed = {b for b in after if after[b] != before.get(b)} | {b for b in before if b not in after}
+    assert 0 < len(changed) <= 3
+    rows = {r.k: r.v for r in table.read().collect()}
+    expected = {i: f"v{i}" for i in range(100) if i != 5}
+    expected.update({3: "new", 1000: "added"})
+    assert rows == expected
+    assert not table.replace(update, update.select("k"), ["k"], 1)  # a replayed batch writes nothing
+    table.replace(update.limit(0), table.read().select("k"), ["k"], 2)
+    assert table.read().count() == 0
