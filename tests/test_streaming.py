@@ -127,11 +127,11 @@ def test_visits_per_page_stream_equals_batch(spark):
         raw = stream_table(spark, base, "events")
         v = raw.select(F.col("ts").alias("visit_time"), "user_id",
                        (json_int_field("props", "k") % 15).alias("page_id"), F.col("event_type").alias("action"))
-        table = jobs.visits_per_page_stream(spark, v, jobs.source_key(base))
+        current = jobs.visits_per_page_stream(spark, v, jobs.source_key(base))
         ev = spark.read.parquet(os.path.join(base, "events.parquet"))
         bv = ev.select(F.col("ts").alias("visit_time"), "user_id",
                        (json_int_field("props", "k") % 15).alias("page_id"), F.col("event_type").alias("action"))
-        assert _rows(table.read()) == _rows(visits.visits_stream_mv(bv))
+        assert _rows(current) == _rows(visits.visits_stream_mv(bv))
 
 
 def test_multi_input_refresh_revises_on_late_dimension_rows(spark):
