@@ -43,6 +43,12 @@ def epoch_micros(c: str | Column, ntz: bool = False) -> Column:
 
 
 
+def wall_clock_literal(value) -> Column:
+    """A wall-clock (NTZ) literal from a naive ``datetime``, built from its text
+    so neither the Python process's nor the session's time zone shifts it."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def days_in_month(ts: str | Column) -> Column:
     """Number of days in the month of a timestamp or date."""
     return F.dayofmonth(F.last_day(col_(ts)))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from rivulet.functions.scalar import epoch_micros
+from rivulet.functions.scalar import epoch_micros, wall_clock_literal
 
 _MICROS = 1_000_000
 
@@ -205,7 +205,7 @@ def temporal_filter(df: DataFrame, ts: str, now: dt.datetime | Column,
     """
     now_c = now if isinstance(now, Column) else F.lit(now)
     if is_ntz(df, ts) and not isinstance(now, Column):
-        now_c = F.lit(now).cast("timestamp_ntz")
+        now_c = wall_clock_literal(now)
     cond = F.lit(True)
     c = F.col(ts)
     if newer_than is not None:

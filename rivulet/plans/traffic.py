@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rivulet.functions.scalar import wall_clock_literal
 from rivulet.operators.time import temporal_filter, tumble
 
 MINUTE = dt.timedelta(minutes=1)
@@ -76,7 +77,7 @@ def unscale(df: DataFrame, scale: Column, col: str, source: str) -> DataFrame:
 
 def flow_scaler(features: DataFrame, train_before: dt.datetime) -> DataFrame:
     """Zero-to-one scale of count and speed fitted on minutes before ``train_before``."""
-    cutoff = F.lit(train_before).cast("timestamp_ntz")
+    cutoff = wall_clock_literal(train_before)
     scale = fit_scale(features.where(F.col("window_start") < cutoff), ["vehicle_count", "avg_speed_kph"])
     out = apply_scale(features, scale, {"vehicle_count": "scaled_count", "avg_speed_kph": "scaled_speed"})
     return out.select("road_id", "window_start", "scaled_count", "scaled_speed")
@@ -90,7 +91,7 @@ def _lag_vector(seqs: DataFrame) -> DataFrame:
 
 
 def chronological_split(seqs: DataFrame, split_at: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    cutoff = F.lit(split_at).cast("timestamp_ntz")
+    cutoff = wall_clock_literal(split_at)
     return seqs.where(F.col("window_start") < cutoff), seqs.where(F.col("window_start") >= cutoff)
 
 
@@ -124,7 +125,7 @@ def latest_sequences(features: DataFrame, now: dt.datetime, steps: int = STEPS)
     """Per road, its last ``steps`` feature rows before ``now`` as one sequence.
 
     Roads with fewer rows get a NULL sequence (no prediction)."""
-    cutoff = F.lit(now).cast("timestamp_ntz")
+    cutoff = wall_clock_literal(now)
     recent = features.where(F.col("window_start") < cutoff)
     w = Window.partitionBy("road_id").orderBy(F.desc("window_start"))
     ranked = recent.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= steps)
@@ -148,7 +149,7 @@ def score_forecast(model, features: DataFrame, now: dt.datetime) -> DataFrame:
     has = seqs.where(F.col("steps").isNotNull())
     scored = predict(model, has.withColumn("label", F.lit(None).cast("double")))
     out = seqs.join(scored.select("road_id", "prediction"), "road_id", "left")
-    minute = F.lit(now).cast("timestamp_ntz")
+    minute = wall_clock_literal(now)
     return out.select(F.xxhash64("road_id", minute).alias("id"), "road_id", minute.alias("prediction_minute"),
                       "latest_flow", "latest_speed", F.col("prediction").alias("predicted_flow"))
 

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.functions.scalar import wall_clock_literal
 from rivulet.operators.ranking import latest_per_key
 from rivulet.operators.time import tumble
 
@@ -57,7 +58,7 @@ def gender_mv(edits: DataFrame) -> DataFrame:
 
 def registration_mv(edits: DataFrame) -> DataFrame:
     """Per minute: edits by editors registered before and after the split instant."""
-    split = F.lit(REGISTRATION_SPLIT).cast("timestamp_ntz")
+    split = wall_clock_literal(REGISTRATION_SPLIT)
     out = _per_minute(edits,
                       F.count_if(F.col("registration") < split).alias("contributions_by_someone_registered_before_2020"),
                       F.count_if(F.col("registration") > split).alias("contributions_by_someone_registered_after_2020"))
