@@ -97,3 +97,13 @@ def normalize_quotes(snapshots: DataFrame, levels_col: str = "levels") -> DataFr
     top = F.try_element_at(F.col(levels_col), F.lit(1))
     return snapshots.select("ts_event", "symbol", "exchange", top["bid_px"].alias("bid_px_00"),
                             top["ask_px"].alias("ask_px_00"))
+
+
+def parse_times(df: DataFrame, cols: Sequence[str], fmt: str | None = None) -> DataFrame:
+    """Replace text time columns with timestamps (ISO text by default, or a
+    Spark datetime pattern); text that does not parse becomes NULL."""
+    out = df
+    for c in cols:
+        parsed = F.try_to_timestamp(F.col(c), F.lit(fmt)) if fmt else F.col(c).try_cast("timestamp")
+        out = out.withColumn(c, parsed)
+    return out

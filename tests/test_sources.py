@@ -83,3 +83,12 @@ def test_infer_fields_reads_numbers_as_written(spark):
     assert got == {"a": ("BIGINT", 1), "b": ("DECIMAL", 1), "c": ("INT", 2), "d": ("DECIMAL", 1),
                    "e": ("VARCHAR", 1), "f": ("VARCHAR", 1), "g": ("VARCHAR", 1), "h": ("BOOLEAN", 1),
                    "i": ("BIGINT", 2), "t": ("VARCHAR", 2), "w": ("DECIMAL", 2)}
+
+
+def test_parse_times_iso_and_pattern(spark):
+    df = spark.createDataFrame([("2026-03-02T12:00:00Z", "02/03/2026 12:00"), ("not a time", None)],
+                               "iso string, local string")
+    out = messages.parse_times(messages.parse_times(df, ["iso"]), ["local"], "dd/MM/yyyy HH:mm").collect()
+    assert out[0].iso == dt.datetime(2026, 3, 2, 12, 0)  # sessions run in UTC
+    assert out[0].local == dt.datetime(2026, 3, 2, 12, 0)
+    assert out[1].iso is None and out[1].local is None
