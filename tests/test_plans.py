@@ -43,3 +43,10 @@ def test_scans_read_only_needed_columns(spark):
     plan = _plan(weblogs.security_level_summary_job(spark, sf_dir("0.001")))
     schema = re.search(r"ReadSchema: (struct<[^>]*>)", plan).group(1)
     assert "user_agent" not in schema and "url" not in schema
+
+
+def test_bounded_scan_pushes_its_time_range_to_parquet(spark):
+    from rivulet.plans import commerce
+    plan = _plan(commerce.scan_change_feed_job(spark, sf_dir("0.001")))
+    pushed = plan[plan.index("PushedFilters: ["):]  # Spark shortens long filter lists with "..."
+    assert "GreaterThanOrEqual(commit_ts" in pushed and "LessThan(commit_ts" in pushed
