@@ -74,9 +74,10 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
 def formatted_chats(turns: DataFrame) -> DataFrame:
     """Format conversations, read them back from the output, and digest turns and learned texts."""
     formatted = chat.format_conversations(turns)
+    columns = formatted.columns
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (r for batch in batches for r in zip(*(batch.column(c).to_pylist() for c in formatted.columns)))
+        rows = (r for batch in batches for r in zip(*(batch.column(c).to_pylist() for c in columns)))
         done = []
         for conversation, pieces in groupby(rows, key=lambda r: r[0]):
             n = chars = size = 0
