@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rivulet.llm import chat, decontaminate, language, packing, token_store, tokens, url_filter
+from rivulet.llm import chat, decontaminate, language, packing, secret_scan, token_store, tokens, url_filter
 from rivulet.session import work_path
 from rivulet.sources.tables import read_table
 
@@ -120,3 +120,19 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     model = language.fit_language_model(docs.where(~held_out))
     return language.predict_language(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def secret_findings(spark: SparkSession, base: str) -> DataFrame:
+    """Secrets of every document: counts by kind, spans, and a digest of those with a known form."""
+    found = secret_scan.find_secrets(read_table(spark, base, "documents").select("doc_id", "text"))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", "secrets").select(
+        "doc_id", *map(count, secret_scan.KINDS),
+        F.sha2(joined(F.filter("secrets", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
+        joined(F.col("secrets")).alias("spans"))

@@ -30,7 +30,7 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 class Encoder:
     """Encodes texts to token ids without special tokens, as bytes of ``dtype``."""
 
-    def __init__(self, tokenizer: str, max_remembered: int = 500_000):
+    def __init__(self, tokenizer: str, max_remembered: int = 400_000):
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_str(tokenizer)
@@ -41,6 +41,9 @@ class Encoder:
                          and split.get("type") == "ByteLevel" and split.get("use_regex", True)
                          and not split.get("add_prefix_space"))
         self.added = [t["content"] for t in rules.get("added_tokens") or ()]
+        # Byte-level BPE writes a space and a line break as these letters.
+        self.opens = np.array([(self.library.id_to_token(i) or "").startswith(("\u0120", "\u010a"))
+                               for i in range(self.library.get_vocab_size())])
         self.known: dict[str, bytes] = {}
         self.max_remembered = max_remembered
 
@@ -48,14 +51,24 @@ class Encoder:
         return [np.asarray(e.ids, self.dtype).tobytes()
                 for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, pieces: set[str]) -> None:
-        if len(self.known) + len(pieces) > self.max_remembered:
+    def _encode_joined(self, pieces: list[str], between: str) -> list[bytes]:
+        """Encode pieces as one text and cut its ids where one starts with white space, as only pieces do."""
+        data = self._encode([between + between.join(pieces)])[0]
+        starts = (np.flatnonzero(self.opens[np.frombuffer(data, self.dtype)]) * self.dtype.itemsize).tolist()
+        return [data[a:b] for a, b in zip(starts, [*starts[1:], len(data)])]
+
+    def _learn(self, keys: set[str]) -> None:
+        """Remember the ids of every key."""
+        if len(self.known) + len(keys) > self.max_remembered:
             self.known.clear()
-        new = list(pieces - self.known.keys())
-        for i in range(0, len(new), 10_000):
-            some = new[i:i + 10_000]
-            self.known.update(zip(some, self._encode([
-                p[1:] if p[:1] == "\0" else p if p[:1] == "\n" else " " + p for p in some])))
+        new = keys.difference(self.known)
+        alone = [k for k in new if k[:1] in ("\0", "")]
+        lines = [k for k in new if k[:1] == "\n"]
+        self.known.update(zip(alone, self._encode([k[1:] if k else " " for k in alone])))
+        words = list(new.difference(alone, lines))
+        for some, between in ((lines, ""), (words, " ")):
+            for i in range(0, len(some), 2000):
+                self.known.update(zip(some[i:i + 2000], self._encode_joined(some[i:i + 2000], between)))
 
     def _pieces(self, text: str) -> list[str] | None:
         """Keys of the text's pieces; None if it must be encoded whole.
