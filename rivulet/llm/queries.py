@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rivulet.llm import chat, decontaminate, language, packing, secret_scan, token_store, tokens, url_filter
+from rivulet.llm import chat, decontaminate, language, near_duplicates, packing, secret_scan, token_store, tokens, url_filter
 from rivulet.session import work_path
 from rivulet.sources.tables import read_table
 
@@ -136,3 +136,9 @@ def secret_findings(spark: SparkSession, base: str) -> DataFrame:
         "doc_id", *map(count, secret_scan.KINDS),
         F.sha2(joined(F.filter("secrets", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
         joined(F.col("secrets")).alias("spans"))
+
+
+def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents that share at least three quarters of their five-word shingles."""
+    return near_duplicates.group_near_duplicates(
+        read_table(spark, base, "documents"), work_path(spark, "near_duplicates", unique=True))
