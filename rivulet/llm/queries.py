@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rivulet.llm import chat, decontaminate, language, near_duplicates, packing, secret_scan, token_store, tokens, url_filter
+from rivulet.llm import (chat, decontaminate, language, near_duplicates, ngram_model, packing, secret_scan, token_store,
+                         tokens, url_filter)
 from rivulet.session import work_path
 from rivulet.sources.tables import read_table
 
@@ -142,3 +143,11 @@ def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents that share at least three quarters of their five-word shingles."""
     return near_duplicates.group_near_duplicates(
         read_table(spark, base, "documents"), work_path(spark, "near_duplicates", unique=True))
+
+
+def text_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Score all documents with a model of six sevenths of them."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    return ngram_model.score_texts(docs, docs.where(~held_out), work_path(spark, "text_scores", unique=True)).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
