@@ -187,8 +187,8 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = decoding_table(code.value[0])
         for batch in batches:
-            for at in range(0, len(batch), 1024):
-                part = batch.slice(at, 1024)
+            for at in range(0, len(batch), 256):
+                part = batch.slice(at, 256)
                 ids = decode_blocks(*(part.column(c).to_pylist() for c in ("block", "n_tokens", "checkpoints")), table)
                 starts = [code.value[1][shard] + start for shard, start in zip(
                     part.column("shard").to_pylist(), part.column("start").to_pylist())]

@@ -30,7 +30,7 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 class Encoder:
     """Encodes texts to token ids without special tokens, as bytes of ``dtype``."""
 
-    def __init__(self, tokenizer: str, max_remembered: int = 400_000):
+    def __init__(self, tokenizer: str, max_remembered: int = 200_000):
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_str(tokenizer)
@@ -122,8 +122,8 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id
         coder = encoder(tokenizer.value)
         end = np.asarray([end_id], coder.dtype).tobytes()
         for batch in batches:
-            for at in range(0, len(batch), 1024):
-                part = batch.slice(at, 1024)
+            for at in range(0, len(batch), 256):
+                part = batch.slice(at, 256)
                 ids = [x + end for x in coder.encode(part.column("text").to_pylist())]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())],
                                                  names=["doc_id", "ids"])
