@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rivulet.session import work_path
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, by: Sequence[str] | None = None,
           rank_col: str | None = None) -> DataFrame:
@@ -67,12 +69,17 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str, partitions: i
     the rows are range-partitioned on ``order`` and sorted within partitions;
     each row's position is its index in its partition plus the number of rows
     in all earlier partitions, taken from a one-row-per-partition count that is
-    broadcast back (its size is the partition count).
+    broadcast back (its size is the partition count). The ranged rows are
+    written to the shared working folder once, because partition bounds are
+    sampled and a second evaluation could draw others.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                 .withColumn("__pid", F.spark_partition_id())
                 .withColumn("__mid", F.monotonically_increasing_id()))
+    path = work_path(df.sparkSession, "global_rank", unique=True)
+    ranged.write.parquet(path)
+    ranged = df.sparkSession.read.parquet(path)
     counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__cnt"))
     before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__pid", F.coalesce(F.sum("__cnt").over(before), F.lit(0)).alias("__off"))

@@ -33,12 +33,11 @@ def checkin_open_notification(passenger_flights: DataFrame, now: dt.datetime,
 def flight_meal_status(checkins: DataFrame, meals: DataFrame, share: float = SHORTAGE_SHARE) -> DataFrame:
     """Per flight, class and meal count: ``Meal Shortage`` when ``share`` of the
     checked-in passengers exceeds the meals available, else ``Sufficient Meals``.
-    A flight and class with no meal row counts as zero meals."""
+    A flight and class with no meal count, or a NULL one, reads as sufficient."""
     pax = checkins.groupBy("flight_id", "class").agg(F.count(F.lit(1)).alias("passenger_count"))
     j = pax.join(meals, ["flight_id", "class"], "left")
-    available = F.coalesce(F.col("meals_available"), F.lit(0))
-    status = F.when(F.col("passenger_count") * share > available, "Meal Shortage").otherwise("Sufficient Meals")
-    return j.select("flight_id", "class", "passenger_count", available.alias("meals_available"),
+    status = F.when(F.col("passenger_count") * share > F.col("meals_available"), "Meal Shortage").otherwise("Sufficient Meals")
+    return j.select("flight_id", "class", "passenger_count", "meals_available",
                     status.alias("meal_status"))
 
 

@@ -51,22 +51,25 @@ def embed(df: DataFrame, text_col: str, embedder: Callable[[pd.Series], pd.Serie
     """Add ``out_col``: the embedding of ``text_col``, NULL where the model fails.
 
     The model sees Arrow batches of texts. A batch that raises is retried up to
-    ``attempts`` times, then its rows get NULL. The UDF is non-deterministic,
+    ``attempts`` times, then text by text, so only a failing text gets NULL. The UDF is non-deterministic,
     so the optimiser never evaluates it twice per row.
     """
     model = embedder or hashed_token_embedder()
 
+    def tried(texts: pd.Series) -> pd.Series | None:
+        for _ in range(attempts):
+            try:
+                return model(texts)
+            except Exception:
+                continue
+        return None
+
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            result = None
-            for _ in range(attempts):
-                try:
-                    result = model(texts)
-                    break
-                except Exception:
-                    result = None
+            result = tried(texts)
             if result is None:
-                result = pd.Series([None] * len(texts), dtype=object)
+                single = [tried(texts.iloc[i:i + 1]) for i in range(len(texts))]
+                result = pd.Series([None if s is None else s.iloc[0] for s in single], dtype=object)
             yield result
 
     udf = F.pandas_udf(run, ArrayType(FloatType())).asNondeterministic()

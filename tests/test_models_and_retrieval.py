@@ -90,3 +90,15 @@ def test_search_and_context(spark):
         mine = sorted((r.rank, r.vec_id) for r in rows if r.question_id == qid)
         assert ctx[qid].doc_ids == [v for _, v in mine]
         assert ctx[qid].context.index(f"text {mine[0][1]}") < ctx[qid].context.index(f"text {mine[-1][1]}")
+
+
+def test_one_failing_text_does_not_cost_its_batch(spark):
+    def picky(texts):
+        # A made-up model that fails on one text.
+        if (texts == "bad").any():
+            raise ValueError("bad text")
+        return texts.map(lambda t: [float(len(t))])
+
+    df = spark.range(1000).select("id", F.when(F.col("id") == 500, "bad").otherwise("good").alias("text")).coalesce(1)
+    failed = retrieval.embed(df, "text", picky).where("embedding is null").collect()
+    assert [r.id for r in failed] == [500]

@@ -152,3 +152,10 @@ def test_latest_per_key_global_rank_and_top_k(spark):
     assert got == expected
     top = [r.id for r in top_k(df, [F.desc("score"), F.asc("id")], 3, by=["k"]).collect()]
     assert len(top) == 3 * len({r[0] for r in rows})
+
+
+def test_global_rank_of_many_rows_has_no_gaps(spark):
+    df = spark.range(500_000).select("id", (F.hash("id") % 1000).alias("score"), F.repeat(F.lit("x"), 20).alias("rest"))
+    ranks = global_rank(df, [F.desc("score"), F.asc("id")], "pos").agg(
+        F.min("pos"), F.max("pos"), F.countDistinct("pos")).first()
+    assert tuple(ranks) == (1, 500_000, 500_000)
