@@ -8,6 +8,7 @@ that are known, then to shorter ones.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -28,11 +29,23 @@ def grams(word: str, n: int) -> list[str]:
     return [padded[i:i + n] for i in range(len(padded) - n + 1)]
 
 
-def log_frequencies(counts: dict[str, np.ndarray], smoothing: float = 0.1) -> tuple[dict[str, int], np.ndarray]:
-    """Row numbers of the keys, and their smoothed log frequency in each language."""
-    keys = {key: row for row, key in enumerate(counts)}
-    table = np.array(list(counts.values()), dtype=np.float64)
-    return keys, np.log((table + smoothing) / (table.sum(axis=0) + smoothing * len(table)))
+class Counts:
+    """Counts by key and language, in one flat array."""
+
+    def __init__(self, languages: int):
+        self.languages, self.rows, self.cells = languages, {}, array("d")
+
+    def add(self, key: str, language: int, count: int) -> None:
+        row = self.rows.setdefault(key, len(self.rows))
+        if row * self.languages == len(self.cells):
+            self.cells.extend([0.0] * self.languages)
+        self.cells[row * self.languages + language] += count
+
+    def log_frequencies(self, smoothing: float = 0.1) -> tuple[dict[str, int], np.ndarray]:
+        """Row numbers of the keys, and their smoothed log frequency in each language."""
+        table = np.frombuffer(self.cells).reshape(-1, self.languages)
+        total = table.sum(axis=0) + smoothing * len(table)
+        return self.rows, np.log((table + smoothing) / total).astype(np.float32)
 
 
 @dataclass
@@ -49,27 +62,26 @@ class LanguageModel:
         """From (language, word, count) rows."""
         languages = sorted({lang for lang, _, _ in rows})
         place = {lang: i for i, lang in enumerate(languages)}
-        words: dict[str, np.ndarray] = {}
-        parts: dict[int, dict[str, np.ndarray]] = {n: {} for n in range(max_gram, 0, -1)}
+        words = Counts(len(languages))
+        parts = {n: Counts(len(languages)) for n in range(max_gram, 0, -1)}
         for lang, word, count in rows:
-            words.setdefault(word, np.zeros(len(languages)))[place[lang]] += count
+            words.add(word, place[lang], count)
             for n, table in parts.items():
                 for gram in grams(word, n):
-                    table.setdefault(gram, np.zeros(len(languages)))[place[lang]] += count
-        return cls(languages, log_frequencies(words), {n: log_frequencies(t) for n, t in parts.items() if t})
+                    table.add(gram, place[lang], count)
+        return cls(languages, words.log_frequencies(), {n: t.log_frequencies() for n, t in parts.items() if t.rows})
 
     def unseen(self, word: str) -> np.ndarray:
         """Mean score of the longest n-grams of the word that are known; zeros if none is."""
         score = self.memory.get(word)
         if score is None:
             score = np.zeros(len(self.languages))
-            for keys, table in self.grams.values():
-                n = len(next(iter(keys)))
+            for n, (keys, table) in self.grams.items():
                 known = [keys[g] for g in grams(word, n) if g in keys]
                 if known:
                     score = table[known].mean(axis=0)
                     break
-            if len(self.memory) > 500_000:
+            if len(self.memory) > 50_000:
                 self.memory.clear()
             self.memory[word] = score
         return score
