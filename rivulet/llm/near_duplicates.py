@@ -167,7 +167,7 @@ def verified(docs: DataFrame, pairs: DataFrame, max_broadcast: int = 4_000_000)
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
     known = None
     if nodes.count() <= max_broadcast:  # spares the shuffle the sets that no pair needs; a join drops them in any case
-        known = spark.sparkContext.broadcast(np.sort(np.array([r.digest for r in nodes.toLocalIterator()], np.int64)))
+        known = spark.sparkContext.broadcast(nodes.toArrow()["digest"].to_numpy())
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = None if known is None else set(known.value.tolist())
