@@ -23,10 +23,14 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near-duplicates."""
+    """Keep the document with the least id of each group of near-duplicates.
+
+    Different texts under one id, or without one, are judged each by itself.
+    """
     groups = near_duplicates.group_near_duplicates(docs, work_path(spark, "near_duplicates", unique=True))
-    copies = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id"])
+    copies = groups.where("component_id <> doc_id").select("doc_id", "text_hash").distinct()
+    same = (docs.doc_id == copies.doc_id) & (F.xxhash64(docs.text) == copies.text_hash)
+    return docs.join(copies, same, "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

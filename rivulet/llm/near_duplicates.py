@@ -91,15 +91,17 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
 
 
 def describe(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``digest`` of each document's set."""
+    """``doc_id``, ``text_hash``, and ``n_shingles`` and ``digest`` of each document's set."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [(len(s), digest_of(s)) for s in shingle_sets(batch.column("text").to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([n for n, _ in found], pa.int64()),
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"),
+                                              pa.array([n for n, _ in found], pa.int64()),
                                               pa.array([d for _, d in found], pa.int64())],
-                                             names=["doc_id", "n_shingles", "digest"])
+                                             names=["doc_id", "text_hash", "n_shingles", "digest"])
 
-    return docs.mapInArrow(sets, "doc_id long, n_shingles long, digest long")
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
+        sets, "doc_id long, text_hash long, n_shingles long, digest long")
 
 
 def candidate_pairs(docs: DataFrame, buckets: int) -> DataFrame:
@@ -220,11 +222,12 @@ def components(links: DataFrame, folder: str) -> DataFrame:
 
 
 def group_near_duplicates(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id``, the least document id of the group.
+    """``doc_id``, ``text_hash``, ``n_shingles`` and ``component_id``, the least document id of the group.
 
     A shingle is five consecutive words, ASCII letters lowered; a text with
     fewer words is one shingle. Documents without words, null texts among
-    them, are alone. Repeated rows stay. Document ids are integers.
+    them, are alone. Repeated rows stay. Document ids are integers; where
+    several texts have one, ``text_hash`` (``xxhash64``) tells them apart.
     Intermediate tables go to new folders in ``folder``, which all executors
     must share.
     """
@@ -242,4 +245,4 @@ def group_near_duplicates(docs: DataFrame, folder: str, id_col: str = "doc_id",
     least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     named = rooted.join(least, "root").select("digest", "component_id")
     return sets.join(named, "digest", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "text_hash", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -142,7 +142,7 @@ def secret_findings(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents that share at least three quarters of their five-word shingles."""
     return near_duplicates.group_near_duplicates(
-        read_table(spark, base, "documents"), work_path(spark, "near_duplicates", unique=True))
+        read_table(spark, base, "documents"), work_path(spark, "near_duplicates", unique=True)).drop("text_hash")
 
 
 def text_scores(spark: SparkSession, base: str) -> DataFrame:

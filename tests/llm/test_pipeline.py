@@ -24,3 +24,11 @@ def test_stages(spark):
     assert ids[4].keys() == ids[3].keys() and any("[SECRET]" in t for t in ids[4].values())
     packed = corpus_pipeline.pack_sequences(spark, kept[-1], base).collect()
     assert {r.doc_id for r in packed} == ids[4].keys()
+
+
+def test_texts_that_share_an_id(spark):
+    prose = [" ".join(f"{w}{i}" for i in range(40)) for w in "abc"]  # made up
+    rows = [(1, prose[0]), (2, prose[0] + " end"), (2, prose[1]), (2, prose[1]), (None, prose[2]), (None, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted({rows[i] for i in (0, 2, 4, 5)}, key=str)
