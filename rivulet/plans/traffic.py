@@ -84,10 +84,15 @@ def flow_scaler(features: DataFrame, train_before: dt.datetime) -> DataFrame:
 
 
 def _lag_vector(seqs: DataFrame) -> DataFrame:
-    """Flatten the step pairs into one MLlib vector (missing speeds as 0)."""
+    """Flatten the step pairs into one MLlib vector.
+
+    A missing speed becomes the mean of the sequence's other speeds. Sequences
+    without any speed are left out."""
     from pyspark.ml.functions import array_to_vector
-    flat = F.flatten(F.transform("steps", lambda p: F.transform(p, lambda x: F.coalesce(x, F.lit(0.0)))))
-    return seqs.withColumn("features", array_to_vector(flat))
+    speeds = F.filter(F.transform("steps", lambda p: p[1]), lambda x: x.isNotNull())
+    mean = F.try_divide(F.aggregate(speeds, F.lit(0.0), lambda a, x: a + x), F.size(speeds))
+    flat = F.flatten(F.transform("steps", lambda p: F.array(p[0], F.coalesce(p[1], mean))))
+    return seqs.where(F.exists("steps", lambda p: p[1].isNotNull())).withColumn("features", array_to_vector(flat))
 
 
 def chronological_split(seqs: DataFrame, split_at: dt.datetime) -> tuple[DataFrame, DataFrame]:
@@ -122,17 +127,15 @@ def regression_metrics(predictions: DataFrame, label: str = "label", prediction:
 
 
 def latest_sequences(features: DataFrame, now: dt.datetime, steps: int = STEPS) -> DataFrame:
-    """Per road, its last ``steps`` feature rows before ``now`` as one sequence.
+    """Per road with rows before ``now``: its last ``steps`` minutes as one sequence, and its latest row.
 
-    Roads with fewer rows get a NULL sequence (no prediction)."""
-    cutoff = wall_clock_literal(now)
-    recent = features.where(F.col("window_start") < cutoff)
-    w = Window.partitionBy("road_id").orderBy(F.desc("window_start"))
-    ranked = recent.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= steps)
+    A road that lacks any of these minutes gets a NULL sequence (no prediction)."""
+    before = F.col("window_start") < wall_clock_literal(now)
+    recent = F.col("window_start") >= wall_clock_literal(now - steps * MINUTE)
     pair = F.struct(F.col("window_start"), F.array(F.col("vehicle_count").cast("double"),
                                                    F.col("avg_speed_kph").cast("double")).alias("p"))
-    g = ranked.groupBy("road_id").agg(
-        F.sort_array(F.collect_list(pair)).alias("__s"),
+    g = features.where(before).groupBy("road_id").agg(
+        F.sort_array(F.collect_list(F.when(recent, pair))).alias("__s"),
         F.max_by(F.struct("vehicle_count", "avg_speed_kph", "window_start"), "window_start").alias("__last"))
     return g.select("road_id", F.when(F.size("__s") == steps, F.transform("__s", lambda s: s["p"])).alias("steps"),
                     F.col("__last.vehicle_count").alias("latest_flow"),
@@ -154,12 +157,24 @@ def score_forecast(model, features: DataFrame, now: dt.datetime) -> DataFrame:
                       "latest_flow", "latest_speed", F.col("prediction").alias("predicted_flow"))
 
 
+def past_forecasts(model, features: DataFrame, steps: int = STEPS) -> DataFrame:
+    """What the model predicts for every road-minute from the ``steps`` minutes before it, if none is missing."""
+    w = Window.partitionBy("road_id").orderBy("window_start")
+    known = features.withColumn("__oldest", F.lag("window_start", steps).over(w)).where(
+        F.col("__oldest") == F.col("window_start") - F.make_dt_interval(mins=F.lit(steps)))
+    seqs = flow_sequences(features, steps).join(known.select("road_id", "window_start"), ["road_id", "window_start"])
+    return predict(model, seqs).select("road_id", F.col("window_start").alias("prediction_minute"),
+                                       F.col("prediction").alias("predicted_flow"))
+
+
 def history_flow(features: DataFrame, predictions: DataFrame, now: dt.datetime,
                  hours: int = 3) -> DataFrame:
-    """Observed and predicted flows per road from ``now - hours`` on, for display."""
+    """Observed and predicted flows per road from ``now - hours`` on, for display.
+
+    ``predictions`` has a row per road and minute; those without a flow are left out."""
     obs = features.select("road_id", F.col("window_start").alias("minute"),
                           F.col("vehicle_count").cast("double").alias("flow"), F.lit("actual").alias("kind"))
-    pred = predictions.select("road_id", F.col("prediction_minute").alias("minute"),
+    pred = predictions.where(F.col("predicted_flow").isNotNull()).select("road_id", F.col("prediction_minute").alias("minute"),
                               F.col("predicted_flow").alias("flow"), F.lit("predicted").alias("kind"))
     both = obs.unionByName(pred)
     return temporal_filter(both, "minute", now, newer_than=dt.timedelta(hours=hours), include_newer_bound=True)

@@ -46,6 +46,25 @@ def test_scoring_publishes_one_row_per_road(spark):
     scored = traffic.score_forecast(model, feats, dt.datetime(2024, 1, 1, 1, 10)).collect()
     assert len(scored) == 3 and all(r.predicted_flow is not None for r in scored)
     assert len({r.id for r in scored}) == 3
+    scored = traffic.score_forecast(model, feats, dt.datetime(2024, 1, 1, 1, 21)).collect()
+    assert len(scored) == 3 and all(r.predicted_flow is None for r in scored)  # the last minute has no rows
+
+
+def test_history_has_a_forecast_per_minute(spark):
+    gap = dt.datetime(2024, 1, 1, 0, 30)
+    feats = _linear_features(spark).where(F.col("window_start") != F.lit(gap).cast("timestamp_ntz"))
+    model = traffic.fit_forecaster(traffic.flow_sequences(feats))
+    history = traffic.history_flow(feats, traffic.past_forecasts(model, feats), dt.datetime(2024, 1, 1, 1, 20)).collect()
+    found = {k: {r.minute.hour * 60 + r.minute.minute for r in history if r.kind == k} for k in ("actual", "predicted")}
+    assert found["actual"] == set(range(80)) - {30}
+    assert found["predicted"] == set(range(5, 80)) - set(range(30, 36))
+    assert len(history) == 3 * (79 + 69)
+
+
+def test_missing_speeds_are_not_read_as_standing_traffic(spark):
+    steps = [[[1.0, 50.0], [2.0, None], [3.0, 70.0]], [[1.0, None], [2.0, None], [3.0, None]]]
+    rows = traffic._lag_vector(spark.createDataFrame([(s,) for s in steps], "steps array<array<double>>")).collect()
+    assert [list(r.features) for r in rows] == [[1.0, 50.0, 2.0, 60.0, 3.0, 70.0]]
 
 
 def test_scaler_maps_training_range_to_unit_interval(spark):
