@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rivulet.llm.words import small_batches
+
 WORD = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
 
@@ -136,7 +138,7 @@ def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "tex
     kept = docs.drop("lang_pred", "lang_score")
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [shared.value.predict(text) for text in batch.column(text_col).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([f[0] for f in found], pa.string()),

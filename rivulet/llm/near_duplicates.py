@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.words import END, mix, slices, split_words
+from rivulet.llm.words import END, mix, slices, small_batches, split_words
 
 SHINGLE = 5  # words
 SKETCH = 16  # bytes
@@ -30,7 +30,7 @@ SEEDS = np.random.default_rng(9).integers(1, 1 << 63, SHINGLE, dtype=np.uint64)
 
 def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
     """Sorted hashes of each text's distinct shingles; fewer words are one shingle, no words none."""
-    for a, b in slices([len(t or "") for t in texts]):
+    for a, b in slices([len(t or "") for t in texts], 500_000):
         words = split_words(texts[a:b])
         ends = np.flatnonzero(words.data[words.starts] == END[0])
         hashes = words.hashes
@@ -93,7 +93,7 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
 def describe(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text_hash``, and ``n_shingles`` and ``digest`` of each document's set."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [(len(s), digest_of(s)) for s in shingle_sets(batch.column("text").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"),
                                               pa.array([n for n, _ in found], pa.int64()),
@@ -111,11 +111,9 @@ def candidate_pairs(docs: DataFrame, buckets: int) -> DataFrame:
     ``buckets`` ranges of signatures and about a thousand documents.
     """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 1024):
-                nodes = {digest_of(s): s for s in shingle_sets(batch.column("text").slice(at, 1024).to_pylist()) if len(s)}
-                if not nodes:
-                    continue
+        for batch in small_batches(batches, 1024):
+            nodes = {digest_of(s): s for s in shingle_sets(batch.column("text").to_pylist()) if len(s)}
+            if nodes:
                 marks = [signatures(s) for s in nodes.values()]
                 owner = np.repeat(np.arange(len(nodes), dtype=np.uint16), [len(m) for m in marks])
                 marks = np.concatenate(marks)
@@ -142,6 +140,7 @@ def candidate_pairs(docs: DataFrame, buckets: int) -> DataFrame:
         marks = np.frombuffer(b"".join(columns["marks"]), np.uint64)
         digests = np.concatenate(digests)
         sketches = np.frombuffer(b"".join(columns["sketches"]), np.uint8).reshape(-1, SKETCH)
+        del columns
         order = np.argsort(marks, kind="stable")
         same = marks[order[1:]] == marks[order[:-1]]
         order = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]  # shared signatures only
@@ -172,13 +171,14 @@ def verified(docs: DataFrame, pairs: DataFrame, max_broadcast: int = 4_000_000)
         known = spark.sparkContext.broadcast(nodes.toArrow()["digest"].to_numpy())
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = None if known is None else set(known.value.tolist())
-        for batch in batches:
+        wanted, sent = None if known is None else set(known.value.tolist()), {0}
+        for batch in small_batches(batches):
             found = {}
             for s in shingle_sets(batch.column("text").to_pylist()):
                 d = digest_of(s)
-                if d and (wanted is None or d in wanted):
+                if d not in sent and (wanted is None or d in wanted):
                     found[d] = s.tobytes()
+                    sent.add(d)
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(found.values(), pa.binary())],
                                              names=["digest", "shingles"])
 
