@@ -14,6 +14,7 @@ import os
 import re
 from collections.abc import Iterator
 from itertools import chain
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 class Encoder:
     """Encodes texts to token ids without special tokens, as bytes of ``dtype``."""
 
-    def __init__(self, tokenizer: str, max_remembered: int = 200_000):
+    def __init__(self, tokenizer: str, max_remembered: int = 400_000):
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_str(tokenizer)
@@ -45,6 +46,7 @@ class Encoder:
         self.opens = np.array([(self.library.id_to_token(i) or "").startswith(("\u0120", "\u010a"))
                                for i in range(self.library.get_vocab_size())])
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.max_remembered = max_remembered
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -52,23 +54,30 @@ class Encoder:
                 for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _encode_joined(self, pieces: list[str], between: str) -> list[bytes]:
-        """Encode pieces as one text and cut its ids where one starts with white space, as only pieces do."""
-        data = self._encode([between + between.join(pieces)])[0]
+        """Encode pieces as long texts and cut their ids where one starts with white space, as only pieces do."""
+        data = b"".join(self._encode([between + between.join(pieces[i:i + 200]) for i in range(0, len(pieces), 200)]))
         starts = (np.flatnonzero(self.opens[np.frombuffer(data, self.dtype)]) * self.dtype.itemsize).tolist()
         return [data[a:b] for a, b in zip(starts, [*starts[1:], len(data)])]
 
     def _learn(self, keys: set[str]) -> None:
-        """Remember the ids of every key."""
-        if len(self.known) + len(keys) > self.max_remembered:
-            self.known.clear()
-        new = keys.difference(self.known)
+        """Remember the ids of every key. A word and the punctuation after it are pieces of their own."""
+        known, older = self.known, self.older
+        new = keys.difference(known)
+        again = [k for k in new if k in older]
+        known.update(zip(again, map(older.__getitem__, again)))
+        new.difference_update(again)
+        stems = {k: stem for k in new if (stem := k.rstrip(punctuation)) != k and stem.isalpha()}
+        if stems:
+            new.difference_update(stems)
+            self._learn({*stems.values(), *("\0" + k[len(stem):] for k, stem in stems.items())})
+            known.update((k, known[stem] + known["\0" + k[len(stem):]]) for k, stem in stems.items())
+            new.difference_update(known)
         alone = [k for k in new if k[:1] in ("\0", "")]
         lines = [k for k in new if k[:1] == "\n"]
-        self.known.update(zip(alone, self._encode([k[1:] if k else " " for k in alone])))
+        known.update(zip(alone, self._encode([k[1:] if k else " " for k in alone])))
         words = list(new.difference(alone, lines))
-        for some, between in ((lines, ""), (words, " ")):
-            for i in range(0, len(some), 2000):
-                self.known.update(zip(some[i:i + 2000], self._encode_joined(some[i:i + 2000], between)))
+        known.update(zip(lines, self._encode_joined(lines, "")))
+        known.update(zip(words, self._encode_joined(words, " ")))
 
     def _pieces(self, text: str) -> list[str] | None:
         """Keys of the text's pieces; None if it must be encoded whole.
@@ -89,7 +98,10 @@ class Encoder:
         done = []
         for start in range(0, len(texts), 256):
             pieces = [self._pieces(t or "") for t in texts[start:start + 256]]
-            self._learn(set(chain.from_iterable(p for p in pieces if p)))
+            keys = set(chain.from_iterable(p for p in pieces if p))
+            if len(self.known) + len(keys) > self.max_remembered // 2:  # forget what wasn't met since the last time
+                self.known, self.older = {}, self.known
+            self._learn(keys)
             get = self.known.__getitem__
             done += [self._encode([t])[0] if p is None else b"".join(map(get, p))
                      for t, p in zip(texts[start:start + 256], pieces)]
