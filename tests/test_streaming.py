@@ -52,7 +52,6 @@ def test_latest_machine_state_stream_equals_batch(spark):
         table = jobs.latest_machine_state_stream(spark, base)
         batch = machines.latest_machine_state(spark.read.parquet(os.path.join(base, "machine_readings.parquet")))
         assert _rows(table.read()) == _rows(batch)
-    assert len(table.versions()) == 2
 
 
 @pytest.mark.parametrize("table_name", ["users", "sales"])
@@ -79,31 +78,29 @@ def test_users_history_appends_each_change_once(spark):
 
 
 def test_refresh_keys_equals_batch_with_late_rows(spark):
-    from rivulet.streaming.tables import AppendLog, VersionedTable
+    from rivulet.operators.changes import alerts
     from rivulet.session import work_path
     from rivulet.sources.tables import stream_table
+    from rivulet.streaming.keyed import History, KeyedTable
     base, deliver = _split_table("machine_readings", parts=3)
-    from rivulet.operators.changes import alerts
-    log = AppendLog(spark, work_path(spark, "test_refresh", "log", unique=True))
-    table = VersionedTable(spark, work_path(spark, "test_refresh", "table", unique=True))
-    changes = AppendLog(spark, work_path(spark, "test_refresh", "changes", unique=True))
-    per_machine = VersionedTable(spark, work_path(spark, "test_refresh", "per_machine", unique=True))
-    checkpoint = work_path(spark, "test_refresh", "checkpoint", unique=True)
+    folder = work_path(spark, "test_refresh", unique=True)
+    table = KeyedTable(spark, f"{folder}/table", ["machine_id"])
+    per_machine = KeyedTable(spark, f"{folder}/per_machine", ["machine_id"])
     windows_per_machine = lambda df: df.groupBy("machine_id").agg(F.count(F.lit(1)).alias("windows"))
     for i in range(3):
         deliver(i)
-        q = jobs.refresh_keys(stream_table(spark, base, "machine_readings"), ["machine_id"],
-                              machines.machine_minute_means, log, table, checkpoint, changes=changes,
-                              row_keys=["machine_id", "window_start"],
-                              derived={"per_machine": (per_machine, windows_per_machine)})
+        q = jobs.refresh_keys(stream_table(spark, base, "machine_readings"), machines.machine_minute_means,
+                              History(spark, f"{folder}/history"), table, f"{folder}/checkpoint",
+                              changes=f"{folder}/changes", row_keys=["machine_id", "window_start"],
+                              derived=[(per_machine, windows_per_machine)])
         q.awaitTermination()
         batch = machines.machine_minute_means(spark.read.parquet(os.path.join(base, "machine_readings.parquet")))
         assert _rows(table.read()) == _rows(batch)
         assert _rows(per_machine.read()) == _rows(windows_per_machine(batch))
-        assert table.versions() == per_machine.versions()
     # Replaying the change log from nothing rebuilds the final table.
+    changes = spark.read.parquet(f"{folder}/changes")
     state = {}
-    for r in changes.read().orderBy("batch_id").collect():
+    for r in changes.orderBy("batch_id").collect():
         key = (r.machine_id, r.window_start)
         if r.op in ("insert", "update_after"):
             state[key] = r
@@ -114,7 +111,7 @@ def test_refresh_keys_equals_batch_with_late_rows(spark):
     replayed = sorted((tuple(r[c] for c in final.columns) for r in state.values()),
                       key=lambda r: tuple(repr(v) for v in r))
     assert replayed == _rows(final)
-    assert alerts(changes.read()).count() == changes.read().where("op IN ('insert', 'update_after')").count()
+    assert alerts(changes).count() == changes.where("op IN ('insert', 'update_after')").count()
 
 
 def test_visits_per_page_stream_equals_batch(spark):
@@ -138,7 +135,7 @@ def test_multi_input_refresh_revises_on_late_dimension_rows(spark):
     from rivulet.plans import visits
     from rivulet.session import work_path
     from rivulet.sources.tables import stream_table
-    from rivulet.streaming.tables import AppendLog, VersionedTable
+    from rivulet.streaming.keyed import History, KeyedTable
     from rivulet.functions.scalar import json_int_field
     ev_base, deliver_events = _split_table("events", parts=2)
     cu_base, deliver_customers = _split_table("customer", parts=2)
@@ -151,8 +148,8 @@ def test_multi_input_refresh_revises_on_late_dimension_rows(spark):
         return c.select(F.col("c_custkey").alias("id"), F.col("c_name").alias("name"),
                         (F.lit(18) + F.col("c_custkey") % 50).alias("age"))
 
-    log = AppendLog(spark, work_path(spark, "test_multi", "log", unique=True))
-    table = VersionedTable(spark, work_path(spark, "test_multi", "table", unique=True))
+    log = History(spark, work_path(spark, "test_multi", "log", unique=True))
+    table = KeyedTable(spark, work_path(spark, "test_multi", "table", unique=True), ["user"])
     checkpoint = work_path(spark, "test_multi", "checkpoint", unique=True)
     for i in range(2):
         deliver_events(i)
@@ -165,46 +162,28 @@ def test_multi_input_refresh_revises_on_late_dimension_rows(spark):
         q.awaitTermination()
         bv = visit_rows(spark.read.parquet(os.path.join(ev_base, "events.parquet")))
         bu = user_rows(spark.read.parquet(os.path.join(cu_base, "customer.parquet")))
-        assert _rows(table.read()) == _rows(visits.website_visits_from_users(bv, bu))
+        assert _rows(table.read(), drop=["user"]) == _rows(visits.website_visits_from_users(bv, bu))
 
 
 def test_spoofing_alerts_delivered_as_changes(spark):
-    from rivulet.operators.changes import alerts
     from rivulet.plans import orderbook
-    from rivulet.session import work_path
-    from rivulet.sources.tables import stream_table
-    from rivulet.streaming.tables import AppendLog, VersionedTable
     cutoff = orderbook.DEFAULT_FEED_CUTOFF
-    bases = {}
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    tables = {}
     for name in ("order_events", "book_quotes"):
-        table = pq.read_table(os.path.join(sf_dir("0.01"), f"{name}.parquet"))
-        ts = table.column("ts_event").to_pylist()
-        early = [i for i, t in enumerate(ts) if t is not None and t < cutoff]
-        late = [i for i in range(len(ts)) if i not in set(early)]
-        base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        tables[name] = pq.read_table(os.path.join(sf_dir("0.01"), f"{name}.parquet"))
         os.makedirs(os.path.join(base, f"{name}.parquet"))
-        bases[name] = (base, table.take(early), table.take(late))
-    log = AppendLog(spark, work_path(spark, "test_alerts", "log", unique=True))
-    state = VersionedTable(spark, work_path(spark, "test_alerts", "table", unique=True))
-    changes = AppendLog(spark, work_path(spark, "test_alerts", "changes", unique=True))
-    checkpoint = work_path(spark, "test_alerts", "checkpoint", unique=True)
-    key = F.struct("symbol", "exchange")
-    for part in (1, 2):
-        for name, (base, early, late) in bases.items():
-            pq.write_table(early if part == 1 else late, os.path.join(base, f"{name}.parquet", f"part-{part}.parquet"))
-        streams = {n: stream_table(spark, b, n) for n, (b, _, _) in bases.items()}
-        q = jobs.refresh_keys_multi(streams, {"order_events": key, "book_quotes": key}, key,
-                                    lambda d: orderbook.spoofing_alerts(d["order_events"], d["book_quotes"]),
-                                    log, state, checkpoint, changes=changes,
-                                    row_keys=["window_start", "symbol", "exchange"])
-        q.awaitTermination()
-    orders = spark.read.parquet(os.path.join(bases["order_events"][0], "order_events.parquet"))
-    quotes = spark.read.parquet(os.path.join(bases["book_quotes"][0], "book_quotes.parquet"))
-    assert _rows(state.read()) == _rows(orderbook.spoofing_alerts(orders, quotes))
-    versions = changes.versions()
-    delivered = alerts(changes.read_version(versions[-1]))
-    feed = orderbook.spoofing_alert_feed(orders, quotes, cutoff)
-    assert _rows(delivered) == _rows(feed.drop("op"))
+    for part in (0, 1):
+        for name, table in tables.items():
+            late = [i for i, t in enumerate(table.column("ts_event").to_pylist())
+                    if (t is None or t >= cutoff) == bool(part)]
+            pq.write_table(table.take(late), os.path.join(base, f"{name}.parquet", f"part-{part}.parquet"))
+        current, delivered = jobs.spoofing_alerts_stream(spark, base)
+    orders, quotes = (spark.read.parquet(os.path.join(base, f"{name}.parquet")) for name in tables)
+    assert _rows(current) == _rows(orderbook.spoofing_alerts(orders, quotes))
+    feed = orderbook.spoofing_alert_feed(orders, quotes, cutoff).drop("op")
+    last = delivered.where(F.col("batch_id") == delivered.agg(F.max("batch_id")).first()[0])
+    assert _rows(last.select(feed.columns)) == _rows(feed)
 
 
 def test_stream_stream_join_lands_every_pair_once(spark):
@@ -228,23 +207,24 @@ def test_stream_stream_join_lands_every_pair_once(spark):
     assert _rows(spark.read.parquet(target)) == _rows(bo.join(bl, ["k"]))
 
 
-def test_bucketed_table_rewrites_only_touched_buckets(spark):
+def test_keyed_table_rewrites_only_touched_partitions(spark):
     from rivulet.session import work_path
-    from rivulet.streaming.tables import BucketedTable
-    table = BucketedTable(spark, work_path(spark, "test_bucketed", unique=True), ["k"], buckets=8)
-    first = spark.createDataFrame([(i, f"v{i}") for i in range(100)], "k long, v string")
-    table.replace(first, first.select("k"), ["k"], 0)
-    before = table._manifest()
+    from rivulet.streaming.keyed import KeyedTable
+    path = work_path(spark, "test_keyed", unique=True)
+    table = KeyedTable(spark, path, ["k"], buckets=8)
+
+    def files():
+        return {os.path.join(d, f) for d, _, names in os.walk(path) for f in names if f.endswith(".parquet")}
+
+    first = spark.createDataFrame([(None, "none"), *((i, f"v{i}") for i in range(100))], "k long, v string")
+    table.replace(first, first)
+    before = files()
     update = spark.createDataFrame([(3, "new"), (1000, "added")], "k long, v string")
-    gone = spark.createDataFrame([(5,)], "k long")
-    table.replace(update, update.select("k").unionByName(gone), ["k"], 1)
-    after = table._manifest()
-    changed = {b for b in after if after[b] != before.get(b)} | {b for b in before if b not in after}
-    assert 0 < len(changed) <= 3
-    rows = {r.k: r.v for r in table.read().collect()}
-    expected = {i: f"v{i}" for i in range(100) if i != 5}
-    expected.update({3: "new", 1000: "added"})
-    assert rows == expected
-    assert not table.replace(update, update.select("k"), ["k"], 1)  # a replayed batch writes nothing
-    table.replace(update.limit(0), table.read().select("k"), ["k"], 2)
+    touched = update.select("k").unionByName(spark.createDataFrame([(5,)], "k long"))
+    expected = {None: "none", **{i: f"v{i}" for i in range(100) if i != 5}, 3: "new", 1000: "added"}
+    for _ in range(2):  # a repeated batch changes nothing
+        table.replace(update, touched)
+        assert sorted(map(repr, map(tuple, table.read().collect()))) == sorted(map(repr, expected.items()))
+    assert len(before & files()) >= 5
+    table.replace(update.limit(0), table.read())
     assert table.read().count() == 0
