@@ -4,7 +4,7 @@ Inputs: ``inventory`` (``product_id, product_name, stock_level,
 reorder_threshold, base_price decimal(18,4)``), and ``purchases`` and
 ``restocks`` events (``product_id, quantity, time``). Stock is tracked per
 product and minute; prices follow the stock category; sales are priced at the
-listed price in force at their time (an as-of join).
+price listed in their minute.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from rivulet.operators.joins import asof_join
 from rivulet.operators.ranking import global_rank, latest_per_key
 from rivulet.operators.time import tumble
 
@@ -71,18 +70,23 @@ def dynamic_pricing_mv(stock: DataFrame) -> DataFrame:
                         "stock_level_category", "base_price", price.cast(PRICE).alias("new_price"))
 
 
-def _priced(purchases: DataFrame, pricing: DataFrame, how: str) -> DataFrame:
-    listed = pricing.where(F.col("inventory_window").isNotNull()).select(
-        "product_id", "inventory_window", "product_name", "new_price")
-    return asof_join(purchases.select("product_id", "quantity", "time"), listed, ["product_id"], "time",
-                     "inventory_window", ["product_name", "new_price"], how=how)
+def _priced(purchases: DataFrame, pricing: DataFrame) -> DataFrame:
+    """Units bought per product and minute, with the name and price ``listed`` then.
+
+    A purchase of a known product gives its minute a stock row, so that row has
+    the price in force. ``listed`` is NULL for other purchases.
+    """
+    listed = (pricing.select("product_id", F.col("inventory_window").alias("window_start"), "product_name", "new_price")
+              .groupBy("product_id", "window_start").agg(F.max(F.struct("product_name", "new_price")).alias("listed")))
+    priced = _per_minute(purchases, "quantity").join(listed, ["product_id", "window_start"], "left")
+    untimed = purchases.where(F.col("time").isNull()).select("product_id", F.col("quantity").cast("long"))
+    return priced.select("product_id", "quantity", "listed").unionByName(untimed, allowMissingColumns=True)
 
 
 def sales_profit(purchases: DataFrame, pricing: DataFrame) -> DataFrame:
-    """Units and revenue per product, each purchase priced at the listed price
-    of the latest minute at or before it."""
-    p = _priced(purchases, pricing, "left")
-    revenue = F.col("new_price") * F.col("quantity").cast(DecimalType(10, 0))
+    """Units and revenue per product, each purchase priced at the price listed in its minute."""
+    p = _priced(purchases, pricing).select("product_id", "quantity", "listed.*")
+    revenue = F.col("new_price") * F.col("quantity").cast(DecimalType(18, 0))
     return (p.groupBy("product_id", "product_name")
              .agg(F.sum("quantity").alias("total_purchased"), F.sum(revenue).alias("total_profit")))
 
@@ -104,7 +108,7 @@ def demand_elasticity(purchases: DataFrame, pricing: DataFrame, stock: DataFrame
     The fan-out only scales sums, so it is applied as a multiplier (the stock
     row count per product) instead of building the joined pairs.
     """
-    p = _priced(purchases, pricing, "inner")
+    p = _priced(purchases, pricing).where(F.col("listed").isNotNull()).select("product_id", "quantity", "listed.*")
     fan = stock.groupBy("product_id").agg(F.count(F.lit(1)).alias("__n"))
     j = p.join(fan, "product_id")
     qty = F.col("quantity") * F.col("__n")
