@@ -165,6 +165,24 @@ def test_multi_input_refresh_revises_on_late_dimension_rows(spark):
         assert _rows(table.read(), drop=["user"]) == _rows(visits.website_visits_from_users(bv, bu))
 
 
+def test_energy_balance_is_revised_by_late_readings(spark):
+    from rivulet.plans.energy import energy_per_house
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    names = ("energy_consumed", "energy_produced")
+    tables = {n: pq.read_table(os.path.join(sf_dir("0.001"), f"{n}.parquet")) for n in names}
+    for n in names:
+        os.makedirs(os.path.join(base, f"{n}.parquet"))
+    for part in range(3):  # every window gets readings in each delivery
+        for n, table in tables.items():
+            pq.write_table(table.take(list(range(part, table.num_rows, 3))),
+                           os.path.join(base, f"{n}.parquet", f"part-{part}.parquet"))
+        current = jobs.energy_per_house_stream(spark, base)
+        batch = energy_per_house(*(spark.read.parquet(os.path.join(base, f"{n}.parquet")) for n in names))
+        rounded = [F.round(c, 6).alias(c) if t == "double" else F.col(c) for c, t in batch.dtypes]
+        assert _rows(current.select(rounded)) == _rows(batch.select(rounded))
+    assert current.count()
+
+
 def test_spoofing_alerts_delivered_as_changes(spark):
     from rivulet.plans import orderbook
     cutoff = orderbook.DEFAULT_FEED_CUTOFF
