@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import os
+import zlib
 from collections.abc import Iterator
 from itertools import groupby
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +32,14 @@ def default_tokenizer() -> str:
 
 def crc32(ids: str, dtype: str) -> Column:
     """Unsigned check sum of a binary column of ids, as little-endian 32-bit integers."""
-    wide = F.col(ids) if dtype == "<u4" else F.unhex(F.regexp_replace(F.hex(ids), "(.{4})", "$10000"))
-    return F.crc32(wide)
+    if dtype == "<u4":
+        return F.crc32(ids)
+
+    @F.pandas_udf("long")
+    def sums(column: pd.Series) -> pd.Series:
+        return column.map(lambda x: zlib.crc32(np.frombuffer(x, dtype).astype("<u4"))).astype("int64")
+
+    return sums(ids)
 
 
 def benchmark_contamination(spark: SparkSession, base: str) -> DataFrame:
