@@ -122,13 +122,14 @@ def band(token: Column) -> Column:
 
 
 def fit_cuts(docs: DataFrame, text_col: str = "text", false_share: float = 0.1) -> dict[str, float]:
-    """The least joint p-value to report, by band, learned from all tokens of the texts.
+    """The least joint p-value to report, by band, learned from all different tokens of the texts.
 
+    A repeated token counts once, as its copies would all have one p-value.
     Random tokens have even p-values, so those over 0.5 tell how many there
     are. The lowest cut is taken at which the other tokens above it are at most
     ``false_share`` of what is reported. A band without random tokens has none.
     """
-    tokens = docs.select(F.explode(F.regexp_extract_all(F.col(text_col), F.lit(TOKEN), F.lit(0))).alias("token"))
+    tokens = docs.select(F.explode(F.regexp_extract_all(F.col(text_col), F.lit(TOKEN), F.lit(0))).alias("token")).distinct()
     judged = tokens.select(band(F.col("token")).alias("band"), randomness(F.col("token")).alias("p"))
     rows = judged.groupBy("band").agg(*(F.count_if(F.col("p") >= c).alias(str(i)) for i, c in enumerate(CUTS))).collect()
     cuts = {}
