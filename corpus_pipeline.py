@@ -17,8 +17,14 @@ from rivulet.sources.tables import read_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a determinable language, such as null texts and texts without letters."""
-    judged = language.predict_language(docs, language.fit_language_model(docs))
+    """Drop documents without a determinable language, such as null texts and texts without letters.
+
+    Without any labelled text there is nothing to judge by, and all texts with letters stay.
+    """
+    model = language.fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = language.predict_language(docs, model)
     return judged.where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
 
 

@@ -32,3 +32,9 @@ def test_texts_that_share_an_id(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
     assert sorted(map(tuple, kept), key=str) == sorted({rows[i] for i in (0, 2, 4, 5)}, key=str)
+
+
+def test_texts_without_any_language_label_stay(spark):
+    rows = [(1, "some words", None), (2, "12 34", None), (3, None, None), (4, "слова", None)]  # made up
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.identify_languages(spark, docs, "").collect()} == {1, 4}
