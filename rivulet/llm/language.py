@@ -112,17 +112,18 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str =
                        texts_per_language: int = 1000) -> LanguageModel:
     """Learn from labelled texts.
 
-    Of each language about ``texts_per_language`` texts are read, chosen by a
-    hash of the text, so that the model's size does not follow the corpus.
+    Of each language about ``texts_per_language`` different texts are read,
+    chosen by a hash of the text, so that the model's size does not follow the
+    corpus. Copies of a text count once.
     Rows with a null text or language are left out.
     """
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    sizes = {r["lang"]: r["count"] for r in labelled.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel([], ({}, np.zeros((0, 0))), {})
     share = F.element_at(F.create_map(*[F.lit(x) for lang, n in sizes.items()
                                         for x in (lang, min(1.0, texts_per_language / n))]), F.col("lang"))
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).distinct()
     words = chosen.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
     return LanguageModel.fit([tuple(r) for r in words.groupBy("lang", "word").count().collect()])
 

@@ -35,3 +35,13 @@ def test_unseen_words_fall_back_to_their_ngrams(spark, odd_texts):
     nothing = fit_language_model(learned.limit(0))
     assert {tuple(r) for r in predict_language(odd, nothing).select("lang_pred", "lang_score").collect()} == {("und", 0.0)}
     assert predict_language(odd.limit(0), model).count() == 0
+
+
+def test_copies_do_not_crowd_out_a_language(spark):
+    # Twelve made-up languages, each with 1500 copies of one text and one other text.
+    texts = [(f"{a}{a} {a}o {a}i", f"l{a}") for a in "bcdfghjklmnp"]
+    few = spark.createDataFrame([*texts, *((t + " end", lang) for t, lang in texts)], "text string, lang string")
+    many = few.union(spark.createDataFrame(texts * 1500, "text string, lang string"))
+    model, same = fit_language_model(many), fit_language_model(few)
+    assert model.languages == sorted(lang for _, lang in texts)
+    assert all(model.predict(t) == same.predict(t) and model.predict(t)[0] == lang for t, lang in texts)
