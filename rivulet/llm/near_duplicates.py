@@ -7,13 +7,17 @@ such a part is a signature that both share. Sets are compared within bands of
 size, which fix the number of parts.
 
 Equal sets are one node throughout. Nodes that share a signature are ordered by
-a small sketch, and neighbours in that order are verified with their whole sets.
+a small sketch. First, neighbours in that order, and each node with the most
+typical one, are verified with their whole sets. That joins most groups with few
+comparisons. Then all other pairs that share a signature and aren't in one group
+yet are compared, so no link is missed where copies resemble only their original.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +27,11 @@ from pyspark.sql import functions as F
 from rivulet.llm.words import END, mix, slices, small_batches, split_words
 
 SHINGLE = 5  # words
-SKETCH = 16  # bytes
-ALIKE = 4  # equal bytes to verify a pair; at 0.75 it has 12 on average, and fewer than 4 in 4 of a million cases
+SKETCH = 32  # bytes
+ALIKE = 12  # equal bytes to verify a pair; at 0.75 it has 24 on average, and fewer than 12 in 2 of a million cases
+PARITY = 256  # bits
+OUTLINE = SKETCH + PARITY // 8 + 4  # bytes
+BLOCK = 2048  # nodes; larger groups are compared as pairs of blocks
 SEEDS = np.random.default_rng(9).integers(1, 1 << 63, SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -64,6 +71,25 @@ def sketch_of(shingles: np.ndarray) -> np.ndarray:
 SKETCH_FACTORS = np.random.default_rng(11).integers(1, 1 << 63, SKETCH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def outline_of(shingles: np.ndarray) -> np.ndarray:
+    """The sketch, whether each of ``PARITY`` parts of all hashes has an odd number of shingles, and the set's size."""
+    odd = np.bincount((shingles & np.uint64(PARITY - 1)).astype(np.int64), minlength=PARITY) & 1
+    size = np.array([len(shingles)], np.uint32).view(np.uint8)
+    return np.concatenate([sketch_of(shingles), np.packbits(odd.astype(bool)), size])
+
+
+def may_link(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Which rows of outlines can belong to similar sets.
+
+    Each odd part that only one set has stands for a shingle that only one
+    has, and similar sets have at most a seventh of their sizes' sum of these.
+    """
+    alike = (x[:, :SKETCH] == y[:, :SKETCH]).sum(axis=1) >= ALIKE
+    differ = np.bitwise_count(x[:, SKETCH:-4] ^ y[:, SKETCH:-4]).sum(axis=1, dtype=np.int64)
+    sizes = sum(np.ascontiguousarray(z[:, -4:]).view(np.uint32)[:, 0].astype(np.int64) for z in (x, y))
+    return alike & (7 * differ <= sizes)
+
+
 def signatures(shingles: np.ndarray) -> np.ndarray:
     """PartEnum signatures of a set: any set with a similarity of 0.75 or more shares at least one.
 
@@ -104,11 +130,14 @@ def describe(docs: DataFrame) -> DataFrame:
         sets, "doc_id long, text_hash long, n_shingles long, digest long")
 
 
-def candidate_pairs(docs: DataFrame, buckets: int) -> DataFrame:
-    """Pairs of digests (a < b) that share a signature, are next to each other there, and have alike sketches.
+def candidates(docs: DataFrame, buckets: int) -> DataFrame:
+    """Pairs of digests (a < b) to verify first, and packed groups of nodes that share a signature.
 
-    Signatures travel as packed arrays: each task sends one row for each of
-    ``buckets`` ranges of signatures and about a thousand documents.
+    Rows have either ``a`` and ``b``, or ``digests``, ``outlines``, ``members``
+    and ``sizes`` for ``open_pairs``. Groups of up to three are left out, as
+    all their pairs are among the first ones. Signatures travel as packed
+    arrays: each task sends one row for each of ``buckets`` ranges of
+    signatures and about a thousand documents.
     """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 1024):
@@ -118,7 +147,7 @@ def candidate_pairs(docs: DataFrame, buckets: int) -> DataFrame:
                 owner = np.repeat(np.arange(len(nodes), dtype=np.uint16), [len(m) for m in marks])
                 marks = np.concatenate(marks)
                 digests = np.fromiter(nodes, np.int64)
-                sketches = np.array([sketch_of(s) for s in nodes.values()])
+                outlines = np.array([outline_of(s) for s in nodes.values()])
                 bucket = (marks % np.uint64(buckets)).astype(np.int64)
                 order = np.lexsort((owner, bucket))
                 cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
@@ -128,38 +157,139 @@ def candidate_pairs(docs: DataFrame, buckets: int) -> DataFrame:
                     if len(chosen):
                         who, place = np.unique(owner[chosen], return_inverse=True)
                         rows.append((b, (marks[chosen] >> np.uint64(24)).astype(np.uint64).tobytes(), place.astype(
-                            np.uint16).tobytes(), digests[who].tobytes(), sketches[who].tobytes()))
+                            np.uint16).tobytes(), digests[who].tobytes(), outlines[who].tobytes()))
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)],
-                                                 names=["bucket", "marks", "place", "digests", "sketches"])
+                                                 names=["bucket", "marks", "place", "digests", "outlines"])
 
     def pair(table: pa.Table) -> pa.Table:
-        columns = {c: table.column(c).to_pylist() for c in ("marks", "place", "digests", "sketches")}
+        columns = {c: table.column(c).to_pylist() for c in ("marks", "place", "digests", "outlines")}
         digests = [np.frombuffer(d, np.int64) for d in columns["digests"]]
         first = np.cumsum([0, *map(len, digests)])
         owner = np.concatenate([np.frombuffer(p, np.uint16) + f for p, f in zip(columns["place"], first)])
         marks = np.frombuffer(b"".join(columns["marks"]), np.uint64)
-        digests = np.concatenate(digests)
-        sketches = np.frombuffer(b"".join(columns["sketches"]), np.uint8).reshape(-1, SKETCH)
+        digests, firsts, node = np.unique(np.concatenate(digests), return_index=True, return_inverse=True)
+        outlines = np.frombuffer(b"".join(columns["outlines"]), np.uint8).reshape(-1, OUTLINE)[firsts]
+        sketches = outlines[:, :SKETCH]
         del columns
-        order = np.argsort(marks, kind="stable")
-        same = marks[order[1:]] == marks[order[:-1]]
-        order = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]  # shared signatures only
-        marks, owner = marks[order], owner[order]
+        entries = np.unique(marks << np.uint64(24) | node[owner].astype(np.uint64))  # marks have 40 bits
+        marks, owner = entries >> np.uint64(24), (entries & np.uint64((1 << 24) - 1)).astype(np.int64)
+        same = marks[1:] == marks[:-1]
+        shared = np.concatenate([same, [False]]) | np.concatenate([[False], same])
+        marks, owner = marks[shared], owner[shared]
         found = [np.zeros((0, 2), np.int64)]
-        for turn in range(0, SKETCH, 4):  # neighbours by different parts of the sketch
+
+        def keep(a: np.ndarray, b: np.ndarray) -> None:
+            a, b = np.divmod(np.unique(np.minimum(a, b) * len(digests) + np.maximum(a, b)), len(digests))
+            near = (a != b) & may_link(outlines[a], outlines[b])
+            found.append(np.stack([a[near], b[near]], axis=1))
+
+        for turn in range(0, SKETCH, SKETCH // 4):  # neighbours by different parts of the sketch
             keys = np.ascontiguousarray(np.roll(sketches, turn, axis=1)).view(">u8")[:, 0][owner]
-            sort = np.lexsort((digests[owner], keys, marks))
+            sort = np.lexsort((owner, keys, marks))
             for step in (1, 2):
-                a, b = owner[sort[:-step]], owner[sort[step:]]
-                near = (marks[sort[:-step]] == marks[sort[step:]]) & (digests[a] != digests[b])
-                a, b = a[near], b[near]
-                alike = (sketches[a] == sketches[b]).sum(axis=1) >= ALIKE
-                found.append(np.sort(np.stack([digests[a[alike]], digests[b[alike]]], axis=1), axis=1))
-        pairs = np.unique(np.concatenate(found), axis=0)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+                near = marks[sort[:-step]] == marks[sort[step:]]
+                keep(owner[sort[:-step]][near], owner[sort[step:]][near])
+        groups = large_groups(marks, owner)
+        for some in groups_in_turn(groups, lambda g: len(g), 100_000):
+            keep(np.concatenate(some), np.repeat([g[typical(sketches[g])] for g in some], [len(g) for g in some]))
+        pairs = digests[np.unique(np.concatenate(found), axis=0)]
+        rows = []
+        for some in groups_in_turn(blocks_of(groups), lambda g: len(g) ** 2, 4 * BLOCK ** 2):
+            who, place = np.unique(np.concatenate(some), return_inverse=True)
+            rows.append((digests[who].tobytes(), outlines[who].tobytes(), place.astype(np.int32).tobytes(),
+                         np.array([len(g) for g in some], np.int32).tobytes()))
+        none, empty = [None] * len(pairs), [None] * len(rows)
+        return pa.table([pa.array([*pairs[:, i].tolist(), *empty], pa.int64()) for i in (0, 1)] + [
+            pa.array([*none, *(r[i] for r in rows)], pa.binary()) for i in range(4)],
+            names=["a", "b", "digests", "outlines", "members", "sizes"])
+
+    packed = docs.mapInArrow(deal, "bucket long, marks binary, place binary, digests binary, outlines binary")
+    return packed.groupBy("bucket").applyInArrow(
+        pair, "a long, b long, digests binary, outlines binary, members binary, sizes binary")
+
+
+def large_groups(marks: np.ndarray, owner: np.ndarray) -> list[np.ndarray]:
+    """The nodes of each signature that more than three share; equal groups once. Both arrays are sorted by mark."""
+    if not len(marks):
+        return []
+    starts = np.flatnonzero(np.concatenate([[True], marks[1:] != marks[:-1]]))
+    sizes = np.diff(np.concatenate([starts, [len(marks)]]))
+    _, once = np.unique(np.add.reduceat(mix(owner.astype(np.uint64) + SEEDS[1]), starts), return_index=True)
+    once = once[sizes[once] > 3]
+    return [owner[a:a + n] for a, n in zip(starts[once].tolist(), sizes[once].tolist())]
+
+
+def typical(sketches: np.ndarray) -> int:
+    """The row that has most bytes in common with all others together, such as the original of many edited copies."""
+    column = np.arange(SKETCH) * 256 + sketches
+    return int(np.bincount(column.ravel(), minlength=SKETCH * 256)[column].sum(axis=1).argmax())
+
+
+def blocks_of(groups: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """The same groups, larger ones as all pairs of their blocks, so that any two nodes still meet."""
+    for g in groups:
+        if len(g) <= 2 * BLOCK:
+            yield g
+        else:
+            parts = [g[i:i + BLOCK] for i in range(0, len(g), BLOCK)]
+            yield from (np.concatenate(two) for two in combinations(parts, 2))
 
-    packed = docs.mapInArrow(deal, "bucket long, marks binary, place binary, digests binary, sketches binary")
-    return packed.groupBy("bucket").applyInArrow(pair, "a long, b long").distinct()
+
+def groups_in_turn(groups: Iterable[np.ndarray], cost: Callable[[np.ndarray], int], limit: int) -> Iterator[list[np.ndarray]]:
+    """Lists of groups that cost about ``limit`` together."""
+    held, total = [], 0
+    for g in groups:
+        if held and total + cost(g) > limit:
+            yield held
+            held, total = [], 0
+        held.append(g)
+        total += cost(g)
+    if held:
+        yield held
+
+
+def open_pairs(groups: DataFrame, joined: DataFrame, max_broadcast: int = 4_000_000) -> DataFrame:
+    """All pairs of digests (a < b) in ``groups`` that may be similar and aren't joined yet.
+
+    ``joined`` has ``node`` and ``root``. If it has more than ``max_broadcast``
+    rows, those of the largest groups are used; more pairs are compared then.
+    """
+    spark = groups.sparkSession
+    if joined.count() > max_broadcast:
+        joined = joined.join(joined.groupBy("root").count(), "root").orderBy(F.desc("count")).limit(max_broadcast)
+    known = joined.select("node", "root").toArrow().sort_by("node")
+    shared = spark.sparkContext.broadcast((known["node"].to_numpy(), known["root"].to_numpy()))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nodes, roots = shared.value
+        for batch in batches:
+            for row in batch.to_pylist():
+                digests, members = np.frombuffer(row["digests"], np.int64), np.frombuffer(row["members"], np.int32)
+                outlines = np.frombuffer(row["outlines"], np.uint8).reshape(-1, OUTLINE)
+                root = digests
+                if len(nodes):
+                    at = np.minimum(np.searchsorted(nodes, digests), len(nodes) - 1)
+                    root = np.where(nodes[at] == digests, roots[at], digests)
+                sizes = np.frombuffer(row["sizes"], np.int32)
+                starts = np.cumsum(sizes) - sizes
+                several = np.minimum.reduceat(root[members], starts) != np.maximum.reduceat(root[members], starts)
+                found = [np.zeros(0, np.int64)]
+                for a, n in zip(starts[several].tolist(), sizes[several].tolist()):
+                    g = members[a:a + n].astype(np.int64)
+                    columns, equal = np.ascontiguousarray(outlines[g, :SKETCH].T), np.zeros((n, n), np.uint8)
+                    for c in columns:
+                        equal += c[:, None] == c
+                    x, y = np.nonzero((equal >= ALIKE) & (root[g][:, None] < root[g]))
+                    for i in range(0, len(x), 500_000):
+                        a, b = g[x[i:i + 500_000]], g[y[i:i + 500_000]]
+                        near = may_link(outlines[a], outlines[b])
+                        found.append(np.unique(np.minimum(a, b)[near] * len(digests) + np.maximum(a, b)[near]))
+                a, b = np.divmod(np.unique(np.concatenate(found)), len(digests))
+                a, b = digests[a], digests[b]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+
+    tasks = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return groups.repartition(tasks).mapInArrow(compare, "a long, b long").distinct()
 
 
 def verified(docs: DataFrame, pairs: DataFrame, max_broadcast: int = 4_000_000) -> DataFrame:
@@ -235,9 +365,20 @@ def group_near_duplicates(docs: DataFrame, folder: str, id_col: str = "doc_id",
     narrow = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"))
     buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     describe(narrow).write.parquet(f"{folder}/sets")
-    candidate_pairs(narrow.select("text"), buckets).write.parquet(f"{folder}/pairs")
-    verified(narrow.select("text"), spark.read.parquet(f"{folder}/pairs")).write.parquet(f"{folder}/links")
+    texts = narrow.select("text")
+    candidates(texts, buckets).write.parquet(f"{folder}/candidates")
+    found = spark.read.parquet(f"{folder}/candidates")
+    found.where("a is not null").select("a", "b").distinct().write.parquet(f"{folder}/pairs")
+    first = spark.read.parquet(f"{folder}/pairs")
+    verified(texts, first).write.parquet(f"{folder}/links")
     groups = components(spark.read.parquet(f"{folder}/links"), f"{folder}/rounds")
+    rest = open_pairs(found.where("a is null").drop("a", "b"), groups).join(first, ["a", "b"], "left_anti")
+    rest.write.parquet(f"{folder}/more_pairs")
+    rest = spark.read.parquet(f"{folder}/more_pairs")
+    if not rest.isEmpty():
+        verified(texts, rest).write.parquet(f"{folder}/more_links")
+        links = spark.read.parquet(f"{folder}/more_links").unionByName(groups.toDF("a", "b"))
+        groups = components(links, f"{folder}/more_rounds")
     sets = spark.read.parquet(f"{folder}/sets")
     first = sets.where("digest <> 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
     rooted = first.join(groups, first.digest == groups.node, "left").select(

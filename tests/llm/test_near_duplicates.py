@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from rivulet.llm.near_duplicates import group_near_duplicates, shingle_sets, signatures
+from rivulet.llm.near_duplicates import OUTLINE, blocks_of, group_near_duplicates, open_pairs, shingle_sets, signatures
 from rivulet.llm.queries import near_duplicate_groups
 from rivulet.session import work_path
 from rivulet.sources.tables import read_table
@@ -69,3 +69,34 @@ def test_edited_copies_and_odd_texts(spark, odd_texts):
         df, work_path(spark, "near", unique=True)).collect()}
     assert found == brute(enumerate(texts))
     assert group_near_duplicates(df.limit(0), work_path(spark, "near", unique=True)).count() == 0
+
+
+def test_copies_that_resemble_only_their_original(spark):
+    # Made-up originals that share a passage, each with copies that have five other words.
+    rng = random.Random(3)
+    passage = [str(rng.random()) for _ in range(60)]
+    texts = []
+    for copies in (2500, 300, 40):
+        base = passage + [str(rng.random()) for _ in range(144)]
+        texts.append(" ".join(base))
+        for _ in range(copies):
+            words = list(base)
+            for i in rng.sample(range(len(base)), 5):
+                words[i] = str(rng.random())
+            texts.append(" ".join(words))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: r.component_id for r in group_near_duplicates(df, work_path(spark, "near", unique=True)).collect()}
+    assert found == {i: 0 if i <= 2500 else 2501 if i <= 2801 else 2802 for i in range(len(texts))}
+
+
+def test_pairs_left_open_are_found(spark):
+    # Numbers made up for the test: 5000 nodes under one signature, with equal outlines in two pairs.
+    rng = np.random.default_rng(5)
+    outlines = rng.integers(0, 256, (5000, OUTLINE), dtype=np.uint8)
+    outlines[4999], outlines[3000] = outlines[0], outlines[2500]
+    rows = [(np.arange(5000)[g].tobytes(), outlines[g].tobytes(), np.arange(len(g), dtype=np.int32).tobytes(),
+             np.array([len(g)], np.int32).tobytes()) for g in blocks_of([np.arange(5000)])]
+    groups = spark.createDataFrame(rows, "digests binary, outlines binary, members binary, sizes binary")
+    for joined, left in (([], {(0, 4999), (2500, 3000)}), ([(4999, 0)], {(2500, 3000)})):
+        known = spark.createDataFrame(joined, "node long, root long")
+        assert {tuple(r) for r in open_pairs(groups, known).collect()} == left
