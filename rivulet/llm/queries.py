@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rivulet.llm import (chat, decontaminate, language, near_duplicates, ngram_model, packing, secret_scan, token_store,
-                         tokens, url_filter)
+from rivulet.llm import (byte_pairs, chat, decontaminate, fill_middle, filter_audit, language, near_duplicates, ngram_model,
+                         packing, secret_scan, token_store, tokens, url_filter)
 from rivulet.session import work_path
 from rivulet.sources.tables import read_table
 
@@ -154,3 +154,24 @@ def text_scores(spark: SparkSession, base: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     return ngram_model.score_texts(docs, docs.where(~held_out), work_path(spark, "text_scores", unique=True)).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def middles_to_fill(spark: SparkSession, base: str) -> DataFrame:
+    """Rearrange half of all documents for filling in their middle, and restore them from the output."""
+    moved = fill_middle.fill_in_middle(read_table(spark, base, "documents"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(fill_middle.restore("output", "form"), 256).alias("restored_sha256"))
+
+
+def filter_interactions(spark: SparkSession, base: str) -> DataFrame:
+    """What five text filters remove from each language, in every order they can run in."""
+    return filter_audit.audit_filters(read_table(spark, base, "documents"), read_table(spark, base, "labels"))
+
+
+def byte_pair_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Encode all documents by the ranks of a vocabulary, and decode the ids."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encoded = byte_pairs.encode_texts(read_table(spark, base, "documents").select("doc_id", "text"), path)
+    return byte_pairs.decode_ids(encoded, path).select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"))
