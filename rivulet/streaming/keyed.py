@@ -1,18 +1,20 @@
-"""Parquet folders that streaming jobs keep current, by Spark's dynamic partition overwrite.
-
-Rows lie in partitions by a hash of their key, and a micro-batch reads and
-rewrites only those of the keys it touches. Writing a batch again gives the
-same rows, so a job may repeat its last batch after a restart. Readers may see
-the partitions of one batch change one after the other.
+"""Tables that streaming jobs keep current, stored as what each micro-batch changed.
+
+A batch adds one folder and leaves older ones alone, so a stop at any moment
+loses nothing, and a repeated batch only replaces its own folder by equal rows.
+Readers see a batch whole or not at all. Every ``compact_every`` batches the
+whole state is also written to a new folder, where reading starts from then on.
+Older folders are kept for readers that still use them; what the storage's
+retention rule removes later isn't read again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StructType
 
 BUCKET, DELETED, BATCH = "key_bucket", "key_deleted", "batch_id"
 
@@ -23,12 +25,6 @@ def overwrite_partitions(rows: DataFrame, path: str, *by: str) -> None:
          .partitionBy(*by).parquet(path))
 
 
-def read_partitions(spark: SparkSession, path: str, schema: StructType, *by: str) -> DataFrame:
-    """Rows written so far; none if nothing was."""
-    spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*by).parquet(path)
-    return spark.read.schema(schema).parquet(path)
-
-
 def of_keys(rows: DataFrame, touched: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
     """Rows whose key is among ``touched`` (``left_anti``: isn't). NULL keys count as equal."""
     other = touched.select(*[F.col(k).alias(f"touched_{i}") for i, k in enumerate(keys)])
@@ -38,77 +34,130 @@ def of_keys(rows: DataFrame, touched: DataFrame, keys: Sequence[str], how: str =
     return rows.join(other, same, how)
 
 
-class KeyedTable:
-    """The current rows of each key, in ``buckets`` partitions.
+def subfolders(spark: SparkSession, path: str) -> set[str]:
+    """Names of the folders in ``path``, in any storage that Spark reads; none if it doesn't exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    storage = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return {f.getPath().getName() for f in storage.listStatus(folder) if f.isDirectory()} if storage.exists(folder) else set()
 
-    More buckets make a batch of few keys cheaper; a batch that touches many
-    keys rewrites the whole table in any case. A deleted key leaves a row that
-    marks it as such.
-    """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 64):
-        self.spark, self.path, self.keys, self.buckets = spark, path, list(keys), buckets
+class BatchLog:
+    """Rows by the batch that wrote them. Rows of near keys lie together, so that Parquet skips most of the others."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), buckets: int = 64, compact_every: int = 50):
+        self.spark, self.path, self.keys = spark, path, list(keys)
+        self.buckets, self.compact_every = buckets, compact_every
 
     def bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int") if self.keys else F.lit(0)
+
+    def _start(self, upto: int | None) -> int:
+        """The newest batch up to ``upto`` at which the whole state was written; 0 if there is none."""
+        starts = sorted((int(name.removeprefix("from=")) for name in subfolders(self.spark, self.path)
+                         if name.startswith("from=")), reverse=True)
+        return next((s for s in starts if (upto is None or s <= upto)
+                     and f"{BATCH}={s}" in subfolders(self.spark, f"{self.path}/from={s}")), 0)
+
+    def _rows(self, schema: StructType | None, upto: int | None) -> DataFrame:
+        folder = f"{self.path}/from={self._start(upto)}"
+        if schema is None:
+            rows = self.spark.read.parquet(folder)
+        else:
+            stored = StructType(list(schema.fields)).add(BUCKET, IntegerType()).add(BATCH, LongType())
+            if not subfolders(self.spark, folder):
+                return self.spark.createDataFrame([], stored)
+            rows = self.spark.read.schema(stored).parquet(folder)
+        return rows if upto is None else rows.where(F.col(BATCH) <= upto)
+
+    def _near(self, touched: DataFrame, schema: StructType, upto: int | None) -> DataFrame:
+        """Rows of the ``touched`` keys. The driver gets the numbers of their buckets, at most ``buckets``."""
+        found = [r[0] for r in touched.select(self.bucket()).distinct().collect()]
+        return of_keys(self._rows(schema, upto).where(F.col(BUCKET).isin(found)), touched, self.keys)
+
+    def current(self, rows: DataFrame) -> DataFrame:
+        """What of the stored rows is still valid."""
+        return rows
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of a batch."""
+        start = self._start(batch_id - 1)
+        self._put(rows, start, batch_id)
+        if batch_id - start >= self.compact_every:
+            self._put(self.current(self._rows(rows.schema, batch_id)), batch_id, batch_id)
+
+    def _put(self, rows: DataFrame, start: int, batch_id: int) -> None:
+        placed = rows.drop(BUCKET, BATCH).withColumn(BUCKET, self.bucket()).withColumn(BATCH, F.lit(batch_id).cast("long"))
+        (placed.hint("rebalance", F.col(BUCKET)).sortWithinPartitions(BATCH, BUCKET).write.mode("overwrite")
+               .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(f"{self.path}/from={start}"))
+
+    def read(self, schema: StructType | None = None, upto: int | None = None) -> DataFrame:
+        """Valid rows, as they were after batch ``upto``. With ``schema``, a table that nothing was written to is empty."""
+        return self.current(self._rows(schema, upto)).drop(BUCKET, BATCH)
+
+
+class KeyedTable(BatchLog):
+    """The current rows of each key: those of the newest batch that touched it."""
+
+    def current(self, rows: DataFrame) -> DataFrame:
+        """Newest rows of each key. The join leaves a key with very many rows to several tasks."""
+        newest = rows.groupBy(*[F.col(k).alias(f"newest_{i}") for i, k in enumerate(self.keys)]).agg(
+            F.max(BATCH).alias("newest_batch"))
+        same = F.col(BATCH) == F.col("newest_batch")
+        for i, k in enumerate(self.keys):
+            same = same & F.col(k).eqNullSafe(F.col(f"newest_{i}"))
+        return rows.join(newest, same, "left_semi").where(~F.col(DELETED))
+
+    def read(self, schema: StructType | None = None, upto: int | None = None) -> DataFrame:
+        return super().read(schema and StructType(list(schema.fields)).add(DELETED, BooleanType()), upto).drop(DELETED)
+
+    def rows_of(self, touched: DataFrame, schema: StructType, upto: int | None = None) -> DataFrame:
+        """Current rows of some keys."""
+        stored = StructType(list(schema.fields)).add(DELETED, BooleanType())
+        return self.current(self._near(touched, stored, upto)).drop(BUCKET, BATCH, DELETED)
+
+    def replace(self, rows: DataFrame, touched: DataFrame, batch_id: int) -> None:
+        """Put ``rows`` in the place of all rows of the ``touched`` keys."""
+        gone = of_keys(touched.select(*self.keys).distinct(), rows, self.keys, "left_anti")
+        self.write(rows.withColumn(DELETED, F.lit(False)).unionByName(
+            gone.withColumn(DELETED, F.lit(True)), allowMissingColumns=True), batch_id)
 
-    def _stored(self, schema: StructType) -> DataFrame:
-        marked = StructType(list(schema.fields)).add(DELETED, BooleanType()).add(BUCKET, IntegerType())
-        return read_partitions(self.spark, self.path, marked, BUCKET)
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
-        """Current rows. With ``schema``, a table that nothing was written to is empty."""
-        stored = self.spark.read.parquet(self.path) if schema is None else self._stored(schema)
-        return stored.where(~F.col(DELETED)).drop(DELETED, BUCKET)
+class History(BatchLog):
+    """All input rows so far, so that a key's result can be computed anew."""
 
-    def buckets_of(self, touched: DataFrame) -> list[int]:
-        """Partitions of some keys: at most ``buckets`` numbers."""
-        return [r[0] for r in touched.select(self.bucket()).distinct().collect()]
+    def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Keep a batch, and return all rows of the keys it touches."""
+        self.write(batch, batch_id)
+        return self._near(batch.select(*self.keys).distinct(), batch.schema, batch_id).drop(BUCKET, BATCH)
 
-    def rows_of(self, touched: DataFrame, schema: StructType) -> DataFrame:
-        """Current rows of some keys, from their partitions only."""
-        near = self._stored(schema).where(F.col(BUCKET).isin(self.buckets_of(touched)) & ~F.col(DELETED))
-        return of_keys(near.drop(DELETED, BUCKET), touched, self.keys)
 
-    def replace(self, rows: DataFrame, touched: DataFrame) -> None:
-        """Put ``rows`` in the place of all rows of the ``touched`` keys."""
-        near = self._stored(rows.schema).where(F.col(BUCKET).isin(self.buckets_of(touched)))
-        gone = of_keys(touched.select(*self.keys).distinct(), rows, self.keys, "left_anti")
-        new = rows.withColumn(DELETED, F.lit(False)).unionByName(
-            gone.withColumn(DELETED, F.lit(True)), allowMissingColumns=True).withColumn(BUCKET, self.bucket())
-        overwrite_partitions(of_keys(near, touched, self.keys, "left_anti").unionByName(new), self.path, BUCKET)
+class GroupedSums:
+    """Row count and sums by key over another view, kept current from that view's changes alone.
 
-    def replace_all(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self.replace(rows, self.read(rows.schema).select(*self.keys).unionByName(rows.select(*self.keys)))
+    What a change takes away is subtracted, what it brings is added, so the
+    other view is never read again. Sums should be of exact numbers. A group
+    without rows disappears.
+    """
 
+    def __init__(self, table: KeyedTable, count: str = "rows", sums: Mapping[str, Column] | None = None):
+        self.table, self.count, self.sums = table, count, dict(sums or {})
 
-class History:
-    """All input rows so far, by key and batch, so that a key's result can be computed anew."""
+    def apply(self, changes: DataFrame, batch_id: int) -> None:
+        """Follow the changes of one batch: rows with ``op`` as ``diff`` names them."""
+        sign = F.when(F.col("op").isin("insert", "update_after"), 1).otherwise(-1)
+        moved = changes.groupBy(*self.table.keys).agg(F.sum(sign).alias(self.count), *[
+            F.sum(F.coalesce(value, F.lit(0)) * sign).alias(name) for name, value in self.sums.items()])
+        before = self.table.rows_of(moved, moved.schema, batch_id - 1)
+        after = before.unionByName(moved).groupBy(*self.table.keys).agg(*[
+            F.sum(c).cast(moved.schema[c].dataType).alias(c) for c in (self.count, *self.sums)])
+        self.table.replace(after.where(F.col(self.count) > 0), moved, batch_id)
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
-        self.spark, self.path, self.buckets = spark, path, buckets
 
-    def add(self, batch: DataFrame, batch_id: int, keys: Sequence[str]) -> DataFrame:
-        """Keep a batch, and return all rows of the keys it touches."""
-        table = KeyedTable(self.spark, self.path, keys, self.buckets)
-        marked = batch.withColumn(BUCKET, table.bucket()).withColumn(BATCH, F.lit(batch_id).cast("long"))
-        overwrite_partitions(marked, self.path, BUCKET, BATCH)
-        touched = batch.select(*keys).distinct()
-        stored = read_partitions(self.spark, self.path, marked.schema, BUCKET, BATCH)
-        near = stored.where(F.col(BUCKET).isin(table.buckets_of(touched))).drop(BUCKET, BATCH)
-        return of_keys(near, touched, keys)
-
-
-def written_batch(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
-    """A micro-batch read back from ``path``, where it is written once; the folder stays as a log of all batches."""
-    marked = batch.withColumn(BATCH, F.lit(batch_id).cast("long"))
+def log_rows(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Write a batch's rows to a folder of all batches, once, and return them as read back."""
+    marked = rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
     overwrite_partitions(marked, path, BATCH)
-    return read_partitions(batch.sparkSession, path, marked.schema, BATCH).where(F.col(BATCH) == batch_id).drop(BATCH)
-
-
-def log_changes(changes: DataFrame, path: str, batch_id: int) -> None:
-    """Append a batch's changes once; a repeated batch adds nothing."""
-    marked = changes.withColumn(BATCH, F.lit(batch_id).cast("long"))
-    if read_partitions(changes.sparkSession, path, marked.schema, BATCH).where(F.col(BATCH) == batch_id).isEmpty():
-        overwrite_partitions(marked, path, BATCH)
+    folders = subfolders(rows.sparkSession, path)
+    if f"{BATCH}={batch_id}" not in folders:
+        return rows.sparkSession.createDataFrame([], rows.schema)
+    return rows.sparkSession.read.schema(marked.schema).parquet(path).where(F.col(BATCH) == batch_id).drop(BATCH)

@@ -81,7 +81,7 @@ def test_refresh_keys_equals_batch_with_late_rows(spark):
     from rivulet.operators.changes import alerts
     from rivulet.session import work_path
     from rivulet.sources.tables import stream_table
-    from rivulet.streaming.keyed import History, KeyedTable
+    from rivulet.streaming.keyed import GroupedSums, History, KeyedTable
     base, deliver = _split_table("machine_readings", parts=3)
     folder = work_path(spark, "test_refresh", unique=True)
     table = KeyedTable(spark, f"{folder}/table", ["machine_id"])
@@ -90,9 +90,9 @@ def test_refresh_keys_equals_batch_with_late_rows(spark):
     for i in range(3):
         deliver(i)
         q = jobs.refresh_keys(stream_table(spark, base, "machine_readings"), machines.machine_minute_means,
-                              History(spark, f"{folder}/history"), table, f"{folder}/checkpoint",
+                              History(spark, f"{folder}/history", ["machine_id"]), table, f"{folder}/checkpoint",
                               changes=f"{folder}/changes", row_keys=["machine_id", "window_start"],
-                              derived=[(per_machine, windows_per_machine)])
+                              derived=[GroupedSums(per_machine, "windows")])
         q.awaitTermination()
         batch = machines.machine_minute_means(spark.read.parquet(os.path.join(base, "machine_readings.parquet")))
         assert _rows(table.read()) == _rows(batch)
@@ -148,7 +148,7 @@ def test_multi_input_refresh_revises_on_late_dimension_rows(spark):
         return c.select(F.col("c_custkey").alias("id"), F.col("c_name").alias("name"),
                         (F.lit(18) + F.col("c_custkey") % 50).alias("age"))
 
-    log = History(spark, work_path(spark, "test_multi", "log", unique=True))
+    log = History(spark, work_path(spark, "test_multi", "log", unique=True), ["user"])
     table = KeyedTable(spark, work_path(spark, "test_multi", "table", unique=True), ["user"])
     checkpoint = work_path(spark, "test_multi", "checkpoint", unique=True)
     for i in range(2):
@@ -225,24 +225,30 @@ def test_stream_stream_join_lands_every_pair_once(spark):
     assert _rows(spark.read.parquet(target)) == _rows(bo.join(bl, ["k"]))
 
 
-def test_keyed_table_rewrites_only_touched_partitions(spark):
+def test_keyed_table_keeps_every_key_through_stops_and_repeats(spark):
+    import shutil
     from rivulet.session import work_path
     from rivulet.streaming.keyed import KeyedTable
     path = work_path(spark, "test_keyed", unique=True)
-    table = KeyedTable(spark, path, ["k"], buckets=8)
-
-    def files():
-        return {os.path.join(d, f) for d, _, names in os.walk(path) for f in names if f.endswith(".parquet")}
-
-    first = spark.createDataFrame([(None, "none"), *((i, f"v{i}") for i in range(100))], "k long, v string")
-    table.replace(first, first)
-    before = files()
-    update = spark.createDataFrame([(3, "new"), (1000, "added")], "k long, v string")
-    touched = update.select("k").unionByName(spark.createDataFrame([(5,)], "k long"))
-    expected = {None: "none", **{i: f"v{i}" for i in range(100) if i != 5}, 3: "new", 1000: "added"}
-    for _ in range(2):  # a repeated batch changes nothing
-        table.replace(update, touched)
-        assert sorted(map(repr, map(tuple, table.read().collect()))) == sorted(map(repr, expected.items()))
-    assert len(before & files()) >= 5
-    table.replace(update.limit(0), table.read())
-    assert table.read().count() == 0
+    table = KeyedTable(spark, path, ["k"], buckets=8, compact_every=3)
+    expected, states = {}, []
+    for n in range(8):
+        rows = {n: "added", 3: f"v{n}", None: f"none{n}"} | ({i: "many" for i in range(100, 200)} if n == 0 else {})
+        update = spark.createDataFrame(list(rows.items()), "k long, v string")
+        touched = update.select("k").unionByName(spark.createDataFrame([(100 + n,)], "k long"))
+        expected = {k: v for k, v in (expected | rows).items() if k != 100 + n or k in rows}
+        states.append(expected)
+        table.replace(update, touched, n)
+        if n % 2:  # as after a stop in the middle of the batch: its folder is missing, and the batch comes again
+            folder = next(f"{path}/{f}/batch_id={n}" for f in sorted(os.listdir(path), key=lambda f: int(f[5:]), reverse=True)
+                          if os.path.exists(f"{path}/{f}/batch_id={n}"))
+            shutil.move(folder, f"{path}_lost{n}")
+            assert dict(map(tuple, table.read(upto=n - 1).collect())) == states[n - 1]
+            table.replace(update, touched, n)
+        found = [tuple(r) for r in table.read().collect()]
+        assert dict(found) == expected and len(found) == len(expected)
+    assert any(f"from={n}" in os.listdir(path) for n in (3, 6))
+    assert dict(map(tuple, table.read(upto=1).collect())) == states[1]
+    some = spark.createDataFrame([(3,), (150,), (100,), (None,)], "k long")
+    assert dict(map(tuple, table.rows_of(some, update.schema).collect())) == {3: "v7", 150: "many", None: "none7"} | (
+        {100: "many"} if 100 in expected else {})
