@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators.time import temporal_filter
+from rivulet.sources.tables import read_table
 
 SHORTAGE_SHARE = 0.95
 
@@ -44,3 +45,35 @@ def flight_meal_status(checkins: DataFrame, meals: DataFrame, share: float = SHO
 def meal_shortage_notification(status: DataFrame) -> DataFrame:
     """Flights and classes in meal shortage only, for notification."""
     return status.where(F.col("meal_status") == "Meal Shortage")
+
+
+# ---- jobs over the raw tables ------------------------------------------------
+
+def flight_meal_status_job(spark: SparkSession, base: str) -> DataFrame:
+    """Status of every flight and class at each meal count it has had. Repeated deliveries count once, and a class is
+    the same in capitals."""
+    def rows(table: str, *values) -> DataFrame:
+        return read_table(spark, base, table).select("flight_id", F.lower("class").alias("class"), *values).distinct()
+
+    return flight_meal_status(rows("passenger_checkins", "passenger_ref_number"),
+                              rows("meal_availability", F.col("available_meals").alias("meals_available")))
+
+
+def meal_shortage_notification_job(spark: SparkSession, base: str) -> DataFrame:
+    return meal_shortage_notification(flight_meal_status_job(spark, base))
+
+
+# ---- expected results as DuckDB SQL ------------------------------------------
+
+FLIGHT_MEAL_STATUS_SQL = """
+WITH passengers AS (
+  SELECT flight_id, lower(class) AS class, count(DISTINCT coalesce(passenger_ref_number, -1)) AS passenger_count
+  FROM passenger_checkins GROUP BY ALL)
+SELECT flight_id, class, passenger_count, meals_available,
+  CASE WHEN 100 * meals_available < 95 * passenger_count THEN 'Meal Shortage' ELSE 'Sufficient Meals' END AS meal_status
+FROM passengers LEFT JOIN (
+  SELECT DISTINCT flight_id, lower(class) AS class, available_meals AS meals_available FROM meal_availability)
+USING (flight_id, class)
+"""
+
+MEAL_SHORTAGE_NOTIFICATION_SQL = f"SELECT * FROM ({FLIGHT_MEAL_STATUS_SQL}) WHERE meal_status = 'Meal Shortage'"

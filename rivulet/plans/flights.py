@@ -53,14 +53,14 @@ def flatten_flights(feed: DataFrame) -> DataFrame:
     return flat.withColumn("flight_info", info)
 
 
-def flight_rejects(feed: DataFrame) -> DataFrame:
-    """Records with a time text that is present but cannot be read as an instant."""
+def with_reason(feed: DataFrame) -> DataFrame:
+    """Records with the ``reason`` ``bad_time`` if a time text is present but cannot be read as an instant, else NULL."""
     bad = F.lit(False)
     for side in ("departure", "arrival"):
         for f in _TIME_FIELDS:
             c = F.col(f"{side}.{f}")
             bad = bad | (c.isNotNull() & c.try_cast("timestamp").isNull())
-    return feed.where(bad)
+    return feed.withColumn("reason", F.when(bad, "bad_time"))
 
 
 def airline_flight_counts(flat: DataFrame) -> DataFrame:

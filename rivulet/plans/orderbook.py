@@ -41,9 +41,10 @@ def normalize_order_events(orders: DataFrame) -> DataFrame:
                           _event_type().alias("event_type"), "order_id"))
 
 
-def order_event_rejects(orders: DataFrame) -> DataFrame:
-    """Rows whose action code is unknown or NULL, kept for inspection."""
-    return orders.where(~F.col("action").isin(*ACTION_CODES) | F.col("action").isNull())
+def with_reason(orders: DataFrame) -> DataFrame:
+    """Order events with the ``reason`` ``unknown_action`` if ``normalize_order_events`` drops them, else NULL."""
+    known = F.coalesce(F.col("action").isin(*ACTION_CODES), F.lit(False))
+    return orders.withColumn("reason", F.when(~known, "unknown_action"))
 
 
 def spoofing_alerts(orders: DataFrame, quotes: DataFrame, lookback: dt.timedelta = dt.timedelta(seconds=1),

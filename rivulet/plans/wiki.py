@@ -36,10 +36,11 @@ def wiki_mv(raw_edits: DataFrame) -> DataFrame:
                      .select(*EDIT_COLUMNS))
 
 
-def wiki_rejects(raw_edits: DataFrame) -> DataFrame:
-    """Edits dropped by ``wiki_mv``, kept for inspection."""
-    ok = F.col("edit_timestamp").isNotNull() & F.col("registration").isNotNull() & _count_int().isNotNull()
-    return raw_edits.where(~ok)
+def with_reason(raw_edits: DataFrame) -> DataFrame:
+    """Edits with a ``reason`` for which ``wiki_mv`` drops them, or NULL."""
+    return raw_edits.withColumn("reason", F.when(F.col("edit_timestamp").isNull(), "no_time")
+                                .when(F.col("registration").isNull(), "no_registration")
+                                .when(_count_int().isNull(), "bad_count"))
 
 
 def _per_minute(edits: DataFrame, *aggs) -> DataFrame:

@@ -70,11 +70,14 @@ def reject_reason() -> Column:
              .when(~F.coalesce(_key_matches(), F.lit(False)), "key_mismatch"))
 
 
+def with_reason(feed: DataFrame) -> DataFrame:
+    """Feed rows with the first failing check as ``reason``, or NULL."""
+    return parsed(feed).withColumn("reason", reject_reason()).select(*FEED_COLUMNS, "reason")
+
+
 def rejects(feed: DataFrame) -> DataFrame:
     """Feed rows that cannot be applied, with the first failing check as ``reason``."""
-    return (parsed(feed).withColumn("reason", reject_reason())
-                .where(F.col("reason").isNotNull())
-                .select(*FEED_COLUMNS, "reason"))
+    return with_reason(feed).where(F.col("reason").isNotNull())
 
 
 def valid_changes(feed: DataFrame, table: str | None = None) -> DataFrame:

@@ -115,6 +115,10 @@ class KeyedTable(BatchLog):
         stored = StructType(list(schema.fields)).add(DELETED, BooleanType())
         return self.current(self._near(touched, stored, upto)).drop(BUCKET, BATCH, DELETED)
 
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Put ``rows`` in the place of all rows of their keys."""
+        self.write(rows.withColumn(DELETED, F.lit(False)), batch_id)
+
     def replace(self, rows: DataFrame, touched: DataFrame, batch_id: int) -> None:
         """Put ``rows`` in the place of all rows of the ``touched`` keys."""
         gone = of_keys(touched.select(*self.keys).distinct(), rows, self.keys, "left_anti")

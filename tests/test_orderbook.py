@@ -23,5 +23,5 @@ def test_rejects_hold_unknown_codes(spark):
     folder = odd_dir()
     raw = spark.read.parquet(f"{folder}/order_events.parquet")
     kept = orderbook.normalize_order_events(raw).count()
-    rejected = orderbook.order_event_rejects(raw).count()
+    rejected = orderbook.with_reason(raw).where("reason = 'unknown_action'").count()
     assert kept + rejected == raw.count()
