@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,10 +61,7 @@ def rolling(df: DataFrame, keys: Sequence[str], ts: str, lookback: dt.timedelta
     overhead is ``lookback / bucket`` of the input.
     """
     d_us = to_micros(lookback)
-    b_us = to_micros(bucket) if bucket is not None else max(8 * d_us, 60 * _MICROS)
-    if b_us < d_us:
-        raise ValueError("bucket must be at least as wide as the lookback")
-    src = _bucketed(df, ts, d_us, b_us)
+    src = _bucketed(df, ts, d_us, _bucket_micros(d_us, bucket))
     w = (Window.partitionBy(*keys, "__bucket").orderBy("__t")
          .rangeBetween(-d_us, Window.currentRow))
     out = src.select("*", *[agg.over(w).alias(name) for name, agg in aggs.items()])
@@ -82,33 +79,61 @@ def _bucketed(df: DataFrame, ts: str, d_us: int, b_us: int) -> DataFrame:
                .withColumn("__bucket", F.explode(F.when(spill, F.array(own, own + 1)).otherwise(F.array(own)))))
 
 
-def rolling_sums(df: DataFrame, keys: Sequence[str], ts: str, lookback: dt.timedelta | int | float,
-                 sums: Mapping[str, Column], bucket: dt.timedelta | int | float | None = None) -> DataFrame:
-    """Trailing sums over ``[ts - lookback, ts]`` (peers included), computed in
-    linear time.
+def _for_each_row(df: DataFrame, keys: Sequence[str], ts: str, parts: Mapping[str, Column],
+                  trailing: Callable[[DataFrame], DataFrame], outputs: Sequence[str]) -> DataFrame:
+    """Add ``outputs``, which depend on a row's key and time alone.
 
-    Each value is a running sum up to the row's time minus the running sum of
-    rows older than ``ts - lookback``. Both are running frames that start at
-    the partition's first row, which Spark evaluates incrementally, whereas a
-    sliding range frame re-aggregates the whole frame for every row. ``sums``
-    maps an output name to a numeric column (use an indicator ``0/1`` column
-    for counts). Exact for integer and decimal inputs. Partitioning as in
-    ``rolling``: by key and time bucket, with one frame of overlap.
+    ``parts`` are aggregates over the rows of one key and instant, and
+    ``trailing`` computes the outputs from them. So a busy key's window holds
+    its instants, however many rows share them, and the rows themselves are
+    only joined with the result.
     """
-    d_us = to_micros(lookback)
+    instants = df.where(F.col(ts).isNotNull()).groupBy(*keys, ts).agg(*[c.alias(n) for n, c in parts.items()])
+    found = trailing(instants).select(*[F.col(c).alias(f"__at_{c}") for c in (*keys, ts)], *outputs)
+    same = F.col(ts) == F.col(f"__at_{ts}")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"__at_{k}"))
+    return df.join(found, same).drop(*[f"__at_{c}" for c in (*keys, ts)])
+
+
+def _bucket_micros(d_us: int, bucket: dt.timedelta | int | float | None) -> int:
     b_us = to_micros(bucket) if bucket is not None else max(8 * d_us, 60 * _MICROS)
     if b_us < d_us:
         raise ValueError("bucket must be at least as wide as the lookback")
-    src = _bucketed(df.select("*", *[c.alias(f"__v_{n}") for n, c in sums.items()]), ts, d_us, b_us)
-    order = Window.partitionBy(*keys, "__bucket").orderBy("__t")
+    return b_us
+
+
+def _frame_sum(value: Column, order, d_us: int) -> Column:
+    """Trailing sum as a running sum less the running sum of what is older than the frame."""
     upto = order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     older = order.rangeBetween(Window.unboundedPreceding, -(d_us + 1))
-    cols = []
-    for n in sums:
-        v = F.coalesce(F.col(f"__v_{n}"), F.lit(0))
-        cols.append((F.sum(v).over(upto) - F.coalesce(F.sum(v).over(older), F.lit(0))).alias(n))
-    out = src.select("*", *cols).where(F.col("__bucket") == F.col("__own"))
-    return out.drop("__t", "__own", "__bucket", *[f"__v_{n}" for n in sums])
+    return F.coalesce(F.sum(value).over(upto), F.lit(0)) - F.coalesce(F.sum(value).over(older), F.lit(0))
+
+
+def rolling_sums(df: DataFrame, keys: Sequence[str], ts: str, lookback: dt.timedelta | int | float,
+                 sums: Mapping[str, Column], bucket: dt.timedelta | int | float | None = None) -> DataFrame:
+    """Trailing sums over ``[ts - lookback, ts]`` (peers included), computed in
+    linear time.
+
+    Rows of one key and instant are summed first. Each value is then a running
+    sum up to the instant minus the running sum of instants older than
+    ``ts - lookback``. Both are running frames that start at the partition's
+    first row, which Spark evaluates incrementally, whereas a sliding range
+    frame re-aggregates the whole frame for every row. ``sums`` maps an output
+    name to a numeric column (use an indicator ``0/1`` column for counts).
+    Exact for integer and decimal inputs. Partitioning as in ``rolling``: by
+    key and time bucket, with one frame of overlap.
+    """
+    d_us = to_micros(lookback)
+    b_us = _bucket_micros(d_us, bucket)
+
+    def trailing(instants: DataFrame) -> DataFrame:
+        order = Window.partitionBy(*keys, "__bucket").orderBy("__t")
+        return _bucketed(instants, ts, d_us, b_us).select(
+            *keys, ts, "__bucket", "__own", *[_frame_sum(F.col(f"__v_{n}"), order, d_us).alias(n) for n in sums]).where(
+            F.col("__bucket") == F.col("__own"))
+
+    return _for_each_row(df, keys, ts, {f"__v_{n}": F.sum(F.coalesce(c, F.lit(0))) for n, c in sums.items()}, trailing, list(sums))
 
 
 def rolling_stddev(df: DataFrame, keys: Sequence[str], ts: str, lookback: dt.timedelta | int | float,
@@ -116,33 +141,30 @@ def rolling_stddev(df: DataFrame, keys: Sequence[str], ts: str, lookback: dt.tim
     """Trailing sample standard deviation of ``col`` over ``[ts - lookback, ts]``
     (NULL below two values), in linear time.
 
-    Count, sum and sum of squares come from running frames as in
-    ``rolling_sums``. Values are first centred on the first value of their
-    partition (key and time bucket), so the sums stay small and the
-    difference of squares keeps full double precision.
+    Count, mean and variance of each instant combine to the count, sum and sum
+    of squares of its frame, in running frames as in ``rolling_sums``. Values
+    are first centred on the first mean of their partition (key and time
+    bucket), so the sums stay small and the difference of squares keeps full
+    double precision.
     """
     d_us = to_micros(lookback)
-    b_us = to_micros(bucket) if bucket is not None else max(8 * d_us, 60 * _MICROS)
-    if b_us < d_us:
-        raise ValueError("bucket must be at least as wide as the lookback")
-    src = _bucketed(df.withColumn("__x", F.col(col).cast("double")), ts, d_us, b_us)
-    part = Window.partitionBy(*keys, "__bucket")
-    whole = part.orderBy("__t").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    src = src.withColumn("__c", F.first("__x", ignorenulls=True).over(whole))
-    order = part.orderBy("__t")
-    upto = order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    older = order.rangeBetween(Window.unboundedPreceding, -(d_us + 1))
-    y = F.col("__x") - F.col("__c")
+    b_us = _bucket_micros(d_us, bucket)
+    x = F.col(col).cast("double")
 
-    def frame(v):
-        return F.coalesce(F.sum(v).over(upto), F.lit(0)) - F.coalesce(F.sum(v).over(older), F.lit(0))
+    def trailing(instants: DataFrame) -> DataFrame:
+        order = Window.partitionBy(*keys, "__bucket").orderBy("__t")
+        whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        src = _bucketed(instants, ts, d_us, b_us).withColumn(
+            "__y", F.col("__mean") - F.first("__mean", ignorenulls=True).over(whole))
+        n, y = F.col("__count"), F.col("__y")
+        src = src.select(*keys, ts, "__bucket", "__own", _frame_sum(n, order, d_us).alias("__n"),
+                         _frame_sum(n * y, order, d_us).alias("__s1"),
+                         _frame_sum(n * (F.col("__var") + y * y), order, d_us).alias("__s2"))
+        var = (F.col("__s2") - F.col("__s1") * F.col("__s1") / F.col("__n")) / (F.col("__n") - 1)
+        sd = F.when(F.col("__n") >= 2, F.sqrt(F.greatest(var, F.lit(0.0))))
+        return src.where(F.col("__bucket") == F.col("__own")).withColumn(out, sd)
 
-    src = src.select("*", frame(F.col("__x").isNotNull().cast("long")).alias("__n"),
-                     frame(y).alias("__s1"), frame(y * y).alias("__s2"))
-    var = (F.col("__s2") - F.col("__s1") * F.col("__s1") / F.col("__n")) / (F.col("__n") - 1)
-    sd = F.when(F.col("__n") >= 2, F.sqrt(F.greatest(var, F.lit(0.0))))
-    res = src.where(F.col("__bucket") == F.col("__own")).withColumn(out, sd)
-    return res.drop("__t", "__own", "__bucket", "__x", "__c", "__n", "__s1", "__s2")
+    return _for_each_row(df, keys, ts, {"__count": F.count(x), "__mean": F.avg(x), "__var": F.var_pop(x)}, trailing, [out])
 
 
 def rolling_extrema(df: DataFrame, keys: Sequence[str], ts: str, lookback: dt.timedelta | int | float,
@@ -150,9 +172,10 @@ def rolling_extrema(df: DataFrame, keys: Sequence[str], ts: str, lookback: dt.ti
     """Trailing minima and maxima over ``[ts - lookback, ts]`` (peers
     included) without re-scanning each frame.
 
-    ``extrema`` maps an output name to ``(column, "min" | "max")``. Time is cut
+    ``extrema`` maps an output name to ``(column, "min" | "max")``. Rows of one
+    key and instant are reduced to one first. Time is cut
     into blocks as wide as the frame, so a frame is the row's own block up to
-    the row plus the previous block from ``ts - lookback`` on. Each input row
+    the row plus the previous block from ``ts - lookback`` on. Each instant
     is emitted three times into partitions keyed by ``(keys, block)``: as
     itself, as a probe at ``ts - lookback``, and as a context copy in the next
     block. A running extreme in ascending time over the block's own rows
@@ -162,6 +185,14 @@ def rolling_extrema(df: DataFrame, keys: Sequence[str], ts: str, lookback: dt.ti
     existing partitioning already satisfies, so there is one shuffle and the
     cost does not grow with the number of rows per frame.
     """
+    parts = {f"__{how}_{n}": {"max": F.max, "min": F.min}[how](c) for n, (c, how) in extrema.items()}
+    return _for_each_row(df, keys, ts, parts, lambda instants: _instant_extrema(
+        instants, keys, ts, lookback, {n: (f"__{how}_{n}", how) for n, (_, how) in extrema.items()}), list(extrema))
+
+
+def _instant_extrema(df: DataFrame, keys: Sequence[str], ts: str, lookback: dt.timedelta | int | float,
+                     extrema: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """``rolling_extrema`` for one row per key and instant."""
     d_us = max(to_micros(lookback), 1)
     agg = {"max": F.max, "min": F.min}
     pick = {"max": F.greatest, "min": F.least}
