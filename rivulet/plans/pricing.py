@@ -48,12 +48,17 @@ def product_stock_status(inventory: DataFrame, purchases: DataFrame, restocks: D
     moves = (_per_minute(purchases, "__bought")
              .join(_per_minute(restocks, "__added"), ["product_id", "window_start"], "full")
              .fillna(0, ["__bought", "__added"]))
-    j = inventory.join(moves, "product_id", "left")
     running = Window.partitionBy("product_id").orderBy("window_start").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    net = F.coalesce(F.sum(F.col("__added") - F.col("__bought")).over(running), F.lit(0))
-    current = (F.col("stock_level") + net).cast("long")
-    return (j.withColumn("current_inventory", current)
+    return stock_status(inventory, moves.select(
+        "product_id", "window_start", F.sum(F.col("__added") - F.col("__bought")).over(running).alias("net")))
+
+
+def stock_status(inventory: DataFrame, levels: DataFrame) -> DataFrame:
+    """Stock and its class for each product and minute of ``levels`` (``product_id, window_start, net``): ``net`` is what
+    has come in since the opening stock, less what has gone out."""
+    current = (F.col("stock_level") + F.coalesce("net", F.lit(0))).cast("long")
+    return (inventory.join(levels, "product_id", "left").withColumn("current_inventory", current)
              .select("product_id", "product_name", F.col("window_start").alias("inventory_window"),
                      "current_inventory", "base_price", "reorder_threshold",
                      stock_category(F.col("current_inventory")).alias("stock_level_category")))

@@ -31,12 +31,3 @@ def refresh(store: KeyedTable, delivery: DataFrame, batch_id: int, embedder=None
     fresh = embed(met.where(changed).select(*files, "content_hash"), "content", embedder)
     kept = met.where(~changed).withColumn("embedding", F.when(F.col("content").isNotNull(), F.col("embedding")))
     store.upsert(kept.select(STORED.names).unionByName(fresh), batch_id)
-
-
-def follow(store: KeyedTable, versions: DataFrame, checkpoint: str, embedder=None) -> None:
-    """Load the file versions of a stream that have arrived since the last call."""
-    def load(batch: DataFrame, batch_id: int) -> None:
-        refresh(store, batch, batch_id, embedder)
-
-    (versions.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
-             .trigger(availableNow=True).start().awaitTermination())

@@ -10,7 +10,7 @@ retention rule removes later isn't read again.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,10 +69,11 @@ class BatchLog:
             rows = self.spark.read.schema(stored).parquet(folder)
         return rows if upto is None else rows.where(F.col(BATCH) <= upto)
 
-    def _near(self, touched: DataFrame, schema: StructType, upto: int | None) -> DataFrame:
-        """Rows of the ``touched`` keys. The driver gets the numbers of their buckets, at most ``buckets``."""
+    def rows_of(self, touched: DataFrame, schema: StructType, upto: int | None = None) -> DataFrame:
+        """Valid rows of some keys. The driver gets the numbers of their buckets, at most ``buckets``."""
         found = [r[0] for r in touched.select(self.bucket()).distinct().collect()]
-        return of_keys(self._rows(schema, upto).where(F.col(BUCKET).isin(found)), touched, self.keys)
+        near = of_keys(self._rows(schema, upto).where(F.col(BUCKET).isin(found)), touched, self.keys)
+        return self.current(near).drop(BUCKET, BATCH)
 
     def current(self, rows: DataFrame) -> DataFrame:
         """What of the stored rows is still valid."""
@@ -111,9 +112,7 @@ class KeyedTable(BatchLog):
         return super().read(schema and StructType(list(schema.fields)).add(DELETED, BooleanType()), upto).drop(DELETED)
 
     def rows_of(self, touched: DataFrame, schema: StructType, upto: int | None = None) -> DataFrame:
-        """Current rows of some keys."""
-        stored = StructType(list(schema.fields)).add(DELETED, BooleanType())
-        return self.current(self._near(touched, stored, upto)).drop(BUCKET, BATCH, DELETED)
+        return super().rows_of(touched, StructType(list(schema.fields)).add(DELETED, BooleanType()), upto).drop(DELETED)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Put ``rows`` in the place of all rows of their keys."""
@@ -132,7 +131,7 @@ class History(BatchLog):
     def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Keep a batch, and return all rows of the keys it touches."""
         self.write(batch, batch_id)
-        return self._near(batch.select(*self.keys).distinct(), batch.schema, batch_id).drop(BUCKET, BATCH)
+        return self.rows_of(batch.select(*self.keys).distinct(), batch.schema, batch_id)
 
 
 class GroupedSums:
@@ -165,3 +164,9 @@ def log_rows(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
     if f"{BATCH}={batch_id}" not in folders:
         return rows.sparkSession.createDataFrame([], rows.schema)
     return rows.sparkSession.read.schema(marked.schema).parquet(path).where(F.col(BATCH) == batch_id).drop(BATCH)
+
+
+def follow(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Give ``apply`` what has arrived on a stream since the last call, as numbered batches; after a stop the last one comes again."""
+    (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
+           .trigger(availableNow=True).start().awaitTermination())

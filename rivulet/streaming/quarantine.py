@@ -43,11 +43,6 @@ class CheckedFeed:
         rows = self.spark.read.schema(StructType(list(stored.fields)).add(BATCH, "long")).parquet(f"{self.path}/outcome={outcome}")
         return (rows if batch_id is None else rows.where(F.col(BATCH) == batch_id)).drop(BATCH)
 
-    def follow(self, stream: DataFrame, checkpoint: str) -> None:
-        """Check what has arrived since the last call."""
-        (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.add)
-               .trigger(availableNow=True).start().awaitTermination())
-
 
 def count_reasons(rejected: Mapping[str, DataFrame]) -> DataFrame:
     """Number of rejected records by ``feed`` and ``reason``."""

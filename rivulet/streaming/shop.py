@@ -14,7 +14,7 @@ from rivulet.session import work_path
 from rivulet.sources import changefeed
 from rivulet.sources.tables import stream_table
 from rivulet.streaming.jobs import source_key
-from rivulet.streaming.keyed import BatchLog, KeyedTable
+from rivulet.streaming.keyed import BatchLog, KeyedTable, follow
 from rivulet.streaming.quarantine import ACCEPTED, REJECTED, CheckedFeed
 
 COMMIT = (StructType().add("batch", "long").add("table_name", "string").add("changes", "long").add("rejected", "long")
@@ -61,8 +61,7 @@ class ShopReplica:
 
     def follow(self, feed: DataFrame) -> None:
         """Apply what a stream of changes has brought since the last call; each ``seq`` counts once, however often it comes."""
-        (feed.dropDuplicates(["seq"]).writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
-             .foreachBatch(self.apply).trigger(availableNow=True).start().awaitTermination())
+        follow(feed.dropDuplicates(["seq"]), self.apply, f"{self.folder}/checkpoint")
 
     def newest_commit(self) -> int:
         """The newest batch that is complete in all tables; -1 if there is none."""
