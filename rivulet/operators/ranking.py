@@ -87,3 +87,24 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str, partitions: i
     return (ranged.join(F.broadcast(offsets), "__pid")
                   .withColumn(name, F.col("__off") + local + 1)
                   .drop("__pid", "__mid", "__off"))
+
+
+def with_neighbour(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str, ahead: bool = False,
+                   block: int = 100_000) -> DataFrame:
+    """Add ``out``: the ``value`` of the key's previous row by ``order``, or of the next one (``ahead``); NULL if there is none.
+
+    ``order`` is an integer that no two rows of a key share. A key's rows are
+    cut into blocks of ``block`` numbers, and a row at the edge of a block takes
+    the value from a summary of the blocks, so a hot key is spread over tasks.
+    """
+    placed = df.withColumn("__block", F.floor(F.col(order) / block)).withColumn("__value", F.struct(F.col(value)))
+    step = F.lead if ahead else F.lag
+    edge = (F.min_by if ahead else F.max_by)("__value", order)
+    blocks = placed.groupBy(*keys, "__block").agg(edge.alias("__edge")).select(
+        *[F.col(k).alias(f"__at_{k}") for k in keys], F.col("__block").alias("__at"),
+        step("__edge").over(Window.partitionBy(*keys).orderBy("__block")).alias("__edge"))
+    same = F.col("__block") == F.col("__at")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"__at_{k}"))
+    within = placed.withColumn("__near", step("__value").over(Window.partitionBy(*keys, "__block").orderBy(order)))
+    return within.join(blocks, same).select(*df.columns, F.coalesce("__near", "__edge")[value].alias(out))

@@ -94,6 +94,20 @@ def timezone_summary(flat: DataFrame, time_col: str = "arrival_scheduled") -> Da
     return _arrivals_and_departures(flat, "arrival_timezone", "departure_timezone", time_col)
 
 
+def airline_punctuality(flat: DataFrame, late_after: int = 15) -> DataFrame:
+    """Per airline: flights, how many arrived, arrived ``late_after`` minutes late or more, or were cancelled, and their
+    mean delay. All polls of a flight count as one."""
+    flights = flat.where(F.col("flight_iata").isNotNull()).groupBy("airline_iata", "flight_date", "flight_iata").agg(
+        F.max("arrival_scheduled").alias("scheduled"), F.max("arrival_actual").alias("actual"),
+        F.max(F.coalesce(F.col("flight_status") == "cancelled", F.lit(False))).alias("was_cancelled"))
+    arrived = F.col("actual").isNotNull()
+    delay = (F.unix_micros("actual") - F.unix_micros("scheduled")) / 60_000_000
+    return flights.groupBy("airline_iata").agg(
+        F.count("*").alias("flights"), F.count_if(arrived).alias("arrived"),
+        F.count_if(~arrived & F.col("was_cancelled")).alias("cancelled"), F.count_if(delay >= late_after).alias("late"),
+        F.avg(delay).alias("avg_delay_minutes"))
+
+
 # ---- jobs over the raw tables ------------------------------------------------
 
 def _flat(spark: SparkSession, base: str) -> DataFrame:
@@ -116,6 +130,10 @@ def timezone_summary_job(spark: SparkSession, base: str) -> DataFrame:
     return timezone_summary(_flat(spark, base))
 
 
+def airline_punctuality_job(spark: SparkSession, base: str) -> DataFrame:
+    return airline_punctuality(_flat(spark, base))
+
+
 # ---- expected results as DuckDB SQL-------------------------------------------------
 
 def _ts(side: str, f: str) -> str:
@@ -168,3 +186,14 @@ FROM a JOIN d ON a.{arr} = d.{dep} AND a.window_start = d.window_start
 
 AIRPORT_SUMMARY_SQL = _summary_sql("arrival_airport", "departure_airport")
 TIMEZONE_SUMMARY_SQL = _summary_sql("arrival_timezone", "departure_timezone")
+
+AIRLINE_PUNCTUALITY_SQL = f"""
+SELECT airline_iata, count(*) AS flights, count(actual) AS arrived,
+  count(*) FILTER (WHERE actual IS NULL AND cancelled) AS cancelled,
+  count(*) FILTER (WHERE actual - scheduled >= INTERVAL 15 MINUTE) AS late,
+  avg(epoch(actual - scheduled) / 60) AS avg_delay_minutes
+FROM (SELECT airline_iata, flight_date, flight_iata, max(arrival_scheduled) AS scheduled, max(arrival_actual) AS actual,
+        coalesce(bool_or(flight_status = 'cancelled'), false) AS cancelled
+      FROM ({FLATTEN_FLIGHTS_SQL}) WHERE flight_iata IS NOT NULL GROUP BY ALL)
+GROUP BY airline_iata
+"""

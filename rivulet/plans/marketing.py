@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.operators.joins import asof_join
 from rivulet.operators.time import tumble
 from rivulet.sources.tables import read_table
 
@@ -105,6 +106,61 @@ def variant_conversion_per_hour(ab_results: DataFrame) -> DataFrame:
             .agg(F.avg("conversion_rate").alias("avg_conversion_rate")))
 
 
+def last_touch_attribution(events: DataFrame) -> DataFrame:
+    """Each conversion with the latest click of the same user at or before it, whatever campaign or channel it came from.
+
+    Of clicks at the same time the one with the greatest id counts.
+    """
+    once = events.dropDuplicates(["event_id"])
+    conversions = once.where("event_type = 'conversion'").select(
+        "event_id", "user_id", F.col("timestamp").alias("conversion_time"), "amount")
+    clicks = once.where("event_type = 'click'").select(
+        "user_id", F.col("event_id").alias("click_event_id"), F.col("timestamp").alias("click_time"),
+        F.col("campaign_id").alias("click_campaign_id"), F.col("channel_type").alias("click_channel_type"))
+    return asof_join(conversions, clicks, ["user_id"], "conversion_time", "click_time", clicks.columns[1:], ["click_event_id"])
+
+
+def campaign_funnel(events: DataFrame) -> DataFrame:
+    """Per campaign: users who saw it, clicked after that and converted after that, and how long they took.
+
+    Each step is the user's first one after the step before, so every step is a
+    minimum, combined within tasks, and no user's events are collected.
+    """
+    timed = events.where(F.col("timestamp").isNotNull()).select("campaign_id", "user_id", "event_type", "timestamp")
+    user = ["campaign_id", "user_id"]
+    reached = timed.where("event_type = 'impression'").groupBy(*user).agg(F.min("timestamp").alias("impression"))
+    for before, step in (("impression", "click"), ("click", "conversion")):
+        later = timed.where(F.col("event_type") == step).join(reached.select(*user, before), user).where(
+            F.col("timestamp") >= F.col(before)).groupBy(*user).agg(F.min("timestamp").alias(step))
+        reached = reached.join(later, user, "left")
+    seconds = (F.unix_micros("conversion") - F.unix_micros("impression")) / 1_000_000
+    steps = reached.groupBy("campaign_id").agg(
+        F.count("impression").alias("impressed_users"), F.count("click").alias("clicked_users"),
+        F.count("conversion").alias("converted_users"), F.avg(seconds).alias("avg_seconds_to_convert"))
+    return timed.select("campaign_id").distinct().join(steps, "campaign_id", "left").na.fill(
+        0, ["impressed_users", "clicked_users", "converted_users"])
+
+
+def ab_test_lift(events: DataFrame, variants: DataFrame) -> DataFrame:
+    """Each variant's share of converting users against its campaign's control: lift, and a two-proportion z score."""
+    users = events.groupBy("campaign_id", "variant_id", "user_id").agg(
+        F.max((F.col("event_type") == "conversion").cast("long")).alias("converted"))
+    counts = users.groupBy("campaign_id", "variant_id").agg(
+        F.count("user_id").alias("users"), F.sum("converted").alias("converted_users"))
+    known = variants.join(counts, ["campaign_id", "variant_id"], "left").na.fill(0, ["users", "converted_users"]).withColumn(
+        "conversion_rate", F.try_divide("converted_users", "users"))
+    controls = known.where("variant_name = 'Control'").groupBy("campaign_id").agg(
+        F.count("*").alias("controls"), F.first("users").alias("n0"), F.first("converted_users").alias("c0"),
+        F.first("conversion_rate").alias("p0")).where("controls = 1")
+    compared = (F.col("variant_name") != "Control") & F.col("controls").isNotNull()
+    n, n0, p, p0 = (F.col(c).cast("double") for c in ("users", "n0", "conversion_rate", "p0"))
+    q = F.try_divide(F.col("converted_users") + F.col("c0"), n + n0)
+    spread = F.sqrt(q * (1 - q) * (F.try_divide(F.lit(1), n) + F.try_divide(F.lit(1), n0)))
+    return known.join(controls, "campaign_id", "left").select(
+        "variant_id", "campaign_id", "variant_name", "variant_type", "users", "converted_users", "conversion_rate",
+        F.when(compared, F.try_divide(p, p0) - 1).alias("lift"), F.when(compared, F.try_divide(p - p0, spread)).alias("z_score"))
+
+
 # ---- jobs over the raw tables ------------------------------------------------
 
 def _events(spark: SparkSession, base: str) -> DataFrame:
@@ -143,6 +199,18 @@ def variant_conversion_per_hour_job(spark: SparkSession, base: str) -> DataFrame
     return variant_conversion_per_hour(ab_test_results_job(spark, base))
 
 
+def last_touch_attribution_job(spark: SparkSession, base: str) -> DataFrame:
+    return last_touch_attribution(_events(spark, base))
+
+
+def campaign_funnel_job(spark: SparkSession, base: str) -> DataFrame:
+    return campaign_funnel(_events(spark, base))
+
+
+def ab_test_lift_job(spark: SparkSession, base: str) -> DataFrame:
+    return ab_test_lift(_events(spark, base), read_table(spark, base, "ab_test_variants"))
+
+
 # ---- expected results as DuckDB SQL-------------------------------------------------
 
 _W5 = """time_bucket(INTERVAL 5 MINUTE, e."timestamp") AS window_start,
@@ -200,3 +268,40 @@ VARIANT_CONVERSION_PER_HOUR_SQL = f"""
 SELECT variant_id, date_trunc('hour', window_start) AS hour, avg(conversion_rate) AS avg_conversion_rate
 FROM ({AB_TEST_RESULTS_SQL}) GROUP BY ALL
 """
+
+LAST_TOUCH_ATTRIBUTION_SQL = """
+WITH once AS (SELECT DISTINCT ON (event_id) * FROM campaign_events)
+SELECT v.event_id, v.user_id, v."timestamp" AS conversion_time, v.amount, c.event_id AS click_event_id,
+  c."timestamp" AS click_time, c.campaign_id AS click_campaign_id, c.channel_type AS click_channel_type
+FROM once v LEFT JOIN once c ON c.user_id = v.user_id AND c.event_type = 'click' AND c."timestamp" <= v."timestamp"
+WHERE v.event_type = 'conversion'
+QUALIFY row_number() OVER (PARTITION BY v.event_id ORDER BY c."timestamp" DESC NULLS LAST, c.event_id DESC) = 1
+"""
+
+CAMPAIGN_FUNNEL_SQL = """
+WITH e AS (SELECT campaign_id, user_id, event_type, "timestamp" AS t FROM campaign_events WHERE "timestamp" IS NOT NULL),
+seen AS (SELECT *, min(t) FILTER (WHERE event_type = 'impression') OVER (PARTITION BY campaign_id, user_id) AS t1 FROM e),
+clicked AS (SELECT *, min(t) FILTER (WHERE event_type = 'click' AND t >= t1) OVER (PARTITION BY campaign_id, user_id) AS t2 FROM seen),
+steps AS (SELECT campaign_id, user_id, any_value(t1) AS t1, any_value(t2) AS t2,
+            min(t) FILTER (WHERE event_type = 'conversion' AND t >= t2) AS t3 FROM clicked GROUP BY ALL)
+SELECT campaign_id, count(t1) AS impressed_users, count(t2) AS clicked_users, count(t3) AS converted_users,
+  avg((epoch_us(t3) - epoch_us(t1)) / 1e6) AS avg_seconds_to_convert
+FROM steps GROUP BY campaign_id
+"""
+
+AB_TEST_LIFT_SQL = """
+WITH counted AS (
+  SELECT v.variant_id, v.campaign_id, v.variant_name, v.variant_type, count(DISTINCT e.user_id) AS users,
+    count(DISTINCT e.user_id) FILTER (WHERE e.event_type = 'conversion') AS converted_users
+  FROM ab_test_variants v LEFT JOIN campaign_events e USING (campaign_id, variant_id) GROUP BY ALL),
+rated AS (SELECT *, converted_users / nullif(users, 0) AS conversion_rate,
+            variant_name = 'Control' AS is_control FROM counted),
+control AS (SELECT campaign_id, any_value(users) AS n0, any_value(converted_users) AS c0, any_value(conversion_rate) AS p0
+            FROM rated WHERE is_control GROUP BY campaign_id HAVING count(*) = 1),
+pooled AS (SELECT *, (converted_users + c0) / nullif(users + n0, 0) AS q
+           FROM rated LEFT JOIN control ON control.campaign_id = rated.campaign_id AND NOT is_control)
+SELECT variant_id, campaign_id, variant_name, variant_type, users, converted_users, conversion_rate,
+  conversion_rate / nullif(p0, 0) - 1 AS lift,
+  (conversion_rate - p0) / nullif(sqrt(q * (1 - q) * (1 / nullif(users, 0) + 1 / nullif(n0, 0))), 0) AS z_score
+FROM pooled
+"""

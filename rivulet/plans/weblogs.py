@@ -9,6 +9,7 @@ tumbling windows; rows without a time are dropped.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -93,6 +94,32 @@ def security_level_summary(logs: DataFrame) -> DataFrame:
             .select("security_level", "request_count", "avg_response_time", "window_start", "window_end"))
 
 
+def _joined_up(parts: DataFrame, by: Sequence[str], gap: dt.timedelta) -> DataFrame:
+    """Join each part of a session with the one before it if less than ``gap`` lies between them."""
+    order = Window.partitionBy(*by).orderBy("session_start", "session_end")
+    pause = F.col("session_start") - F.lag("session_end").over(order)
+    opens = F.coalesce(pause >= F.make_dt_interval(secs=F.lit(gap.total_seconds())), F.lit(True))
+    numbered = parts.withColumn("opens", opens.cast("long")).withColumn("session", F.sum("opens").over(
+        order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy(*by, "session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("requests").alias("requests"), F.sum("errors").alias("errors")).drop("session")
+
+
+def web_sessions(logs: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=5)) -> DataFrame:
+    """Each user's visits: requests with less than ``gap`` between one and the next, with length, requests and errors.
+
+    Visits are formed within each hour first and then joined across hours, so
+    that a service account with a third of all requests is spread over tasks:
+    an hour leaves few parts, however many requests it had.
+    """
+    time = F.col("request_timestamp")
+    requests = logs.where(time.isNotNull()).groupBy("user_id", F.date_trunc("hour", time).alias("hour"), time.alias(
+        "session_start")).agg(F.count("*").alias("requests"), F.count_if(F.col("status_code") >= 400).alias("errors"))
+    hourly = _joined_up(requests.withColumn("session_end", F.col("session_start")), ["user_id", "hour"], gap)
+    return _joined_up(hourly, ["user_id"], gap).select("user_id", "session_start", "session_end", "requests", "errors")
+
+
 # ---- jobs over the raw tables ------------------------------------------------
 
 def _logs(spark: SparkSession, base: str) -> DataFrame:
@@ -119,6 +146,10 @@ def security_level_summary_job(spark: SparkSession, base: str) -> DataFrame:
     return security_level_summary(_logs(spark, base))
 
 
+def web_sessions_job(spark: SparkSession, base: str) -> DataFrame:
+    return web_sessions(_logs(spark, base))
+
+
 # ---- expected results as DuckDB SQL-------------------------------------------------
 
 _MINUTES = """
@@ -171,3 +202,13 @@ SECURITY_LEVEL_SUMMARY_SQL = f"""
 SELECT security_level, count(*) AS request_count, avg(response_time) AS avg_response_time, window_start, window_end
 FROM ({_MINUTES}) GROUP BY security_level, window_start, window_end
 """
+
+WEB_SESSIONS_SQL = """
+SELECT user_id, min(request_timestamp) AS session_start, max(request_timestamp) AS session_end, count(*) AS requests,
+  count(*) FILTER (WHERE status_code >= 400) AS errors
+FROM (SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY user_id ORDER BY request_timestamp) AS session
+      FROM (SELECT *, coalesce(request_timestamp >= INTERVAL 5 MINUTE + lag(request_timestamp) OVER (
+              PARTITION BY user_id ORDER BY request_timestamp), true) AS opens
+            FROM web_logs WHERE request_timestamp IS NOT NULL))
+GROUP BY user_id, session
+"""
