@@ -1,6 +1,6 @@
 """Language predictions on texts that were not learned from."""
 
-import re
+import unicodedata
 
 from rivulet.llm.language import fit_language_model, predict_language
 from rivulet.llm.queries import document_languages
@@ -20,7 +20,7 @@ def test_texts_without_letters_are_undetermined(spark):
     base = odd_dir()
     texts = {r.doc_id: r.text for r in read_table(spark, base, "documents").collect()}
     for r in document_languages(spark, base).collect():
-        assert (r.lang_pred == "und") == (not re.search(r"[^\W\d_]", texts[r.doc_id] or ""))
+        assert (r.lang_pred == "und") == (not any(unicodedata.category(c)[0] == "L" for c in texts[r.doc_id] or ""))
 
 
 def test_unseen_words_fall_back_to_their_ngrams(spark, odd_texts):
@@ -30,6 +30,7 @@ def test_unseen_words_fall_back_to_their_ngrams(spark, odd_texts):
     model = fit_language_model(learned)
     assert model.predict("thingness of something")[0] == "en"
     assert model.predict("dinglich nicht")[0] == "de"
+    assert {model.predict(text)[0] for text in ("\u00bd \u00b2", "\u2167", "12 _", "")} == {"und"}  # number signs are no letters
     odd = spark.createDataFrame([(t, "old") for t in odd_texts], "text string, lang_pred string")
     assert predict_language(odd, model).count() == len(odd_texts)
     nothing = fit_language_model(learned.limit(0))
