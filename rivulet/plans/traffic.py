@@ -126,21 +126,42 @@ def regression_metrics(predictions: DataFrame, label: str = "label", prediction:
             .select("mse", F.sqrt("mse").alias("rmse"), "mae", "rows"))
 
 
+def recent_sequences(features: DataFrame, steps: int = STEPS) -> DataFrame:
+    """Each road-minute with the road's ``steps`` latest rows up to it (oldest first), for predicting the minute after it.
+
+    The rows may leave out one minute. With fewer of them, or without one of
+    their speeds, the sequence is NULL.
+    """
+    recent = Window.partitionBy("road_id").orderBy("window_start").rowsBetween(1 - steps, Window.currentRow)
+    row = F.struct("window_start", F.array(F.col("vehicle_count").cast("double"), F.col("avg_speed_kph").cast("double")).alias("p"))
+    rows = F.col("__rows")
+    usable = ((F.size(rows) == steps) & (rows[0]["window_start"] >= F.col("window_start") - F.make_dt_interval(mins=F.lit(steps)))
+              & F.forall(rows, lambda r: r["p"][0].isNotNull() & r["p"][1].isNotNull()))
+    return features.withColumn("__rows", F.collect_list(row).over(recent)).withColumn(
+        "steps", F.when(usable, F.transform(rows, lambda r: r["p"]))).drop("__rows")
+
+
+def flow_log(model, features: DataFrame) -> DataFrame:
+    """Observed flow and speed of every road and minute, and the flow predicted for the next minute.
+
+    Later rows don't change a prediction. Without a ``model`` (None) there are none.
+    """
+    seqs = recent_sequences(features.where(F.col("road_id").isNotNull())).withColumn("label", F.lit(None).cast("double"))
+    none = seqs.where(F.col("steps").isNull() | F.lit(model is None)).withColumn("prediction", F.lit(None).cast("double"))
+    both = none if model is None else none.unionByName(predict(model, seqs.where(F.col("steps").isNotNull())))
+    return both.select("road_id", F.col("window_start").alias("datetime"), F.col("avg_speed_kph").cast("double"),
+                       F.col("vehicle_count").cast("double").alias("traffic_flow"),
+                       F.col("prediction").alias("predicted_flow_next_minute"))
+
+
 def latest_sequences(features: DataFrame, now: dt.datetime, steps: int = STEPS) -> DataFrame:
-    """Per road with rows before ``now``: its last ``steps`` minutes as one sequence, and its latest row.
-
-    A road that lacks any of these minutes gets a NULL sequence (no prediction)."""
-    before = F.col("window_start") < wall_clock_literal(now)
-    recent = F.col("window_start") >= wall_clock_literal(now - steps * MINUTE)
-    pair = F.struct(F.col("window_start"), F.array(F.col("vehicle_count").cast("double"),
-                                                   F.col("avg_speed_kph").cast("double")).alias("p"))
-    g = features.where(before).groupBy("road_id").agg(
-        F.sort_array(F.collect_list(F.when(recent, pair))).alias("__s"),
-        F.max_by(F.struct("vehicle_count", "avg_speed_kph", "window_start"), "window_start").alias("__last"))
-    return g.select("road_id", F.when(F.size("__s") == steps, F.transform("__s", lambda s: s["p"])).alias("steps"),
-                    F.col("__last.vehicle_count").alias("latest_flow"),
-                    F.col("__last.avg_speed_kph").alias("latest_speed"),
-                    F.col("__last.window_start").alias("latest_window"))
+    """Per road with rows before ``now``: its latest row, and the sequence up to it if that is the minute before ``now``."""
+    before = recent_sequences(features.where(F.col("window_start") < wall_clock_literal(now)), steps)
+    latest = F.max_by(F.struct("window_start", "vehicle_count", "avg_speed_kph", "steps"), "window_start")
+    current = F.col("l.window_start") >= wall_clock_literal(now - MINUTE)
+    return before.groupBy("road_id").agg(latest.alias("l")).select(
+        "road_id", F.when(current, F.col("l.steps")).alias("steps"), F.col("l.vehicle_count").alias("latest_flow"),
+        F.col("l.avg_speed_kph").alias("latest_speed"), F.col("l.window_start").alias("latest_window"))
 
 
 def score_forecast(model, features: DataFrame, now: dt.datetime) -> DataFrame:
