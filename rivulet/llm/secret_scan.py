@@ -42,22 +42,30 @@ CUTS = [0.001, 0.005, 0.01, 0.02, 0.05, 0.1, 0.2, 0.3, 0.5]
 NONE = "array<struct<start:bigint,stop:bigint,value:string>>"
 
 
-def matches(text: Column, pattern: str, group: int = 0) -> Column:
-    """All matches from left to right: start, stop (characters) and the group's text."""
+def matches(text: Column, pattern: str, group: int = 0, block: int = 100) -> Column:
+    """All matches from left to right: start, stop (characters) and the group's text.
+
+    Places add up over the matches. As each step copies what it has so far,
+    matches are placed in blocks, and the blocks put together at the end.
+    """
     between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = found if group == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     parts = F.arrays_zip(F.transform(between, F.length).alias("gap"), F.transform(found, F.length).alias("size"),
                          values.alias("value"))
-    placed = F.aggregate(
-        F.slice(parts, 1, F.size(found)),
-        F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(NONE).alias("done")),
-        lambda state, p: F.struct(
-            (state["at"] + p["gap"] + p["size"]).alias("at"),
-            F.concat(state["done"], F.array(F.struct(
-                (state["at"] + p["gap"]).alias("start"), (state["at"] + p["gap"] + p["size"]).alias("stop"),
-                p["value"].alias("value")))).alias("done")),
-        lambda state: state["done"])
-    return F.when(text.rlike(pattern), placed).otherwise(F.array().cast(NONE))
+    blocks = let(F.slice(parts, 1, F.size(found)), lambda p: F.transform(
+        F.sequence(F.lit(1), F.size(p), F.lit(block)), lambda first: F.slice(p, first, block)))
+
+    def place(state: Column, p: Column) -> Column:
+        start = state["at"] + p["gap"]
+        return F.struct((start + p["size"]).alias("at"), F.concat(state["done"], F.array(F.struct(
+            start.alias("start"), (start + p["size"]).alias("stop"), p["value"].alias("value")))).alias("done"))
+
+    def place_block(state: Column, own: Column) -> Column:
+        placed = F.aggregate(own, F.struct(state["at"].alias("at"), F.array().cast(NONE).alias("done")), place)
+        return let(placed, lambda x: F.struct(x["at"].alias("at"), F.concat(state["done"], F.array(x["done"])).alias("done")))
+
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{NONE}>").alias("done"))
+    return F.when(text.rlike(pattern), F.flatten(F.aggregate(blocks, start, place_block)["done"])).otherwise(F.array().cast(NONE))
 
 
 def normal_tail(z: Column) -> Column:
