@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from rivulet.operators.ranking import with_neighbour
 from rivulet.plans import commerce, flights, marketing, markets, weblogs
