@@ -6,18 +6,18 @@ parts than that, some parts hold the same shingles in both sets, and a hash of
 such a part is a signature that both share. Sets are compared within bands of
 size, which fix the number of parts.
 
-Equal sets are one node throughout. Nodes that share a signature are ordered by
-a small sketch. First, neighbours in that order, and each node with the most
-typical one, are verified with their whole sets. That joins most groups with few
-comparisons. Then all other pairs that share a signature and aren't in one group
-yet are compared, so no link is missed where copies resemble only their original.
+Equal sets are one node throughout. All nodes with one signature gather at the
+least of them, their home. Copies of a text share many signatures but have few
+homes, so each node travels to a few places, not to one for each signature. A
+small outline of each set rules out most pairs there without ever losing a
+similar one. Whole sets follow only for the nodes that are left, and each home
+returns just the links that join nodes not joined there before.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
-from itertools import combinations
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +27,9 @@ from pyspark.sql import functions as F
 from rivulet.llm.words import END, mix, slices, small_batches, split_words
 
 SHINGLE = 5  # words
-SKETCH = 32  # bytes
-ALIKE = 12  # equal bytes to verify a pair; at 0.75 it has 24 on average, and fewer than 12 in 2 of a million cases
-PARITY = 256  # bits
-OUTLINE = SKETCH + PARITY // 8 + 4  # bytes
-BLOCK = 2048  # nodes; larger groups are compared as pairs of blocks
+BLOCK = 512  # nodes; a home with more of them is compared as pairs of blocks
+BLOCK_SHINGLES = 4_000_000  # in all sets of a block, about
+BUCKET_SHINGLES = 8_000_000  # in all documents, for each bucket of signatures
 SEEDS = np.random.default_rng(9).integers(1, 1 << 63, SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -62,32 +60,43 @@ def digest_of(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles ^ SEEDS[0]).sum(keepdims=True) + np.uint64(len(shingles)))[0].view(np.int64)) or 1
 
 
-def sketch_of(shingles: np.ndarray) -> np.ndarray:
-    """A byte of the least hash in each of ``SKETCH`` equal ranges, by several orders of the hashes."""
-    turned = np.multiply.outer(SKETCH_FACTORS, shingles)
-    return (mix(turned.min(axis=1)) & np.uint64(255)).astype(np.uint8)
+def outline_of(shingles: np.ndarray) -> bytes:
+    """Whether each part of all hashes has an odd number of the set's shingles, a bit each.
 
-
-SKETCH_FACTORS = np.random.default_rng(11).integers(1, 1 << 63, SKETCH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-
-
-def outline_of(shingles: np.ndarray) -> np.ndarray:
-    """The sketch, whether each of ``PARITY`` parts of all hashes has an odd number of shingles, and the set's size."""
-    odd = np.bincount((shingles & np.uint64(PARITY - 1)).astype(np.int64), minlength=PARITY) & 1
-    size = np.array([len(shingles)], np.uint32).view(np.uint8)
-    return np.concatenate([sketch_of(shingles), np.packbits(odd.astype(bool)), size])
+    There are as many parts as shingles or up to twice as many, a power of two from 256 to 65,536.
+    """
+    parts = 1 << min(16, max(8, len(shingles).bit_length()))
+    odd = np.bincount((shingles & np.uint64(parts - 1)).astype(np.int64), minlength=parts) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").tobytes()
 
 
-def may_link(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Which rows of outlines can belong to similar sets.
+class Outlines:
+    """Outlines of several sets, by rising size, and which of them can belong to similar sets.
 
-    Each odd part that only one set has stands for a shingle that only one
-    has, and similar sets have at most a seventh of their sizes' sum of these.
+    Each part that is odd in one of two sets only stands for a shingle that only
+    one has, and similar sets have at most a seventh of their sizes' sum of these.
     """
-    alike = (x[:, :SKETCH] == y[:, :SKETCH]).sum(axis=1) >= ALIKE
-    differ = np.bitwise_count(x[:, SKETCH:-4] ^ y[:, SKETCH:-4]).sum(axis=1, dtype=np.int64)
-    sizes = sum(np.ascontiguousarray(z[:, -4:]).view(np.uint32)[:, 0].astype(np.int64) for z in (x, y))
-    return alike & (7 * differ <= sizes)
+
+    def __init__(self, sizes: np.ndarray, outlines: list[bytes]) -> None:
+        self.sizes = sizes
+        self.stops = np.searchsorted(3 * sizes, 4 * sizes, side="right")  # larger sets can't be similar
+        widths = np.array([len(o) for o in outlines])
+        self.levels = {}  # for each width: the first set that has it, and the outlines from there on, the next width folded
+        for width in np.unique(widths).tolist():
+            first, end = np.searchsorted(widths, [width, 2 * width + 1]).tolist()
+            same = int(np.searchsorted(widths, width, side="right"))
+            rows = np.frombuffer(b"".join(outlines[first:same]), np.uint64).reshape(-1, width // 8)
+            if end > same:
+                twice = np.frombuffer(b"".join(outlines[same:end]), np.uint64).reshape(-1, 2, width // 8)
+                rows = np.concatenate([rows, twice[:, 0] ^ twice[:, 1]])
+            self.levels[width] = first, rows
+        self.widths = widths
+
+    def partners(self, i: int) -> np.ndarray:
+        """Numbers of the later sets that may be similar to set ``i``."""
+        first, rows = self.levels[int(self.widths[i])]
+        differ = np.bitwise_count(rows[i + 1 - first:self.stops[i] - first] ^ rows[i - first]).sum(axis=1, dtype=np.int64)
+        return i + 1 + np.flatnonzero(7 * differ <= self.sizes[i] + self.sizes[i + 1:self.stops[i]])
 
 
 def signatures(shingles: np.ndarray) -> np.ndarray:
@@ -117,188 +126,103 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
 
 
 def describe(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_hash``, and ``n_shingles`` and ``digest`` of each document's set."""
+    """``doc_id``, ``text_hash``, and ``n_shingles``, ``digest`` and ``outline`` of each document's set."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            found = [(len(s), digest_of(s)) for s in shingle_sets(batch.column("text").to_pylist())]
+            found = [(len(s), digest_of(s), outline_of(s)) for s in shingle_sets(batch.column("text").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"),
-                                              pa.array([n for n, _ in found], pa.int64()),
-                                              pa.array([d for _, d in found], pa.int64())],
-                                             names=["doc_id", "text_hash", "n_shingles", "digest"])
+                                              pa.array([f[0] for f in found], pa.int64()),
+                                              pa.array([f[1] for f in found], pa.int64()),
+                                              pa.array([f[2] for f in found], pa.binary())],
+                                             names=["doc_id", "text_hash", "n_shingles", "digest", "outline"])
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
-        sets, "doc_id long, text_hash long, n_shingles long, digest long")
+        sets, "doc_id long, text_hash long, n_shingles long, digest long, outline binary")
 
 
-def candidates(docs: DataFrame, buckets: int) -> DataFrame:
-    """Pairs of digests (a < b) to verify first, and packed groups of nodes that share a signature.
+def find_homes(texts: DataFrame, buckets: int) -> DataFrame:
+    """``node`` and ``home``: the digest of a set, and the least digest among the sets that share a signature with it.
 
-    Rows have either ``a`` and ``b``, or ``digests``, ``outlines``, ``members``
-    and ``sizes`` for ``open_pairs``. Groups of up to three are left out, as
-    all their pairs are among the first ones. Signatures travel as packed
-    arrays: each task sends one row for each of ``buckets`` ranges of
-    signatures and about a thousand documents.
+    Only signatures that several sets have count, and a home is its own home
+    too. Any two sets that share a signature have a home in common. Signatures
+    travel as packed arrays: each task sends one row for each of ``buckets``
+    ranges of signatures and about a thousand documents.
     """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 1024):
             nodes = {digest_of(s): s for s in shingle_sets(batch.column("text").to_pylist()) if len(s)}
             if nodes:
                 marks = [signatures(s) for s in nodes.values()]
-                owner = np.repeat(np.arange(len(nodes), dtype=np.uint16), [len(m) for m in marks])
+                owner = np.repeat(np.arange(len(nodes)), [len(m) for m in marks])
                 marks = np.concatenate(marks)
                 digests = np.fromiter(nodes, np.int64)
-                outlines = np.array([outline_of(s) for s in nodes.values()])
                 bucket = (marks % np.uint64(buckets)).astype(np.int64)
                 order = np.lexsort((owner, bucket))
                 cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
                 rows = []
-                for b in range(buckets):
+                for b in np.unique(bucket).tolist():
                     chosen = order[cuts[b]:cuts[b + 1]]
-                    if len(chosen):
-                        who, place = np.unique(owner[chosen], return_inverse=True)
-                        rows.append((b, (marks[chosen] >> np.uint64(24)).astype(np.uint64).tobytes(), place.astype(
-                            np.uint16).tobytes(), digests[who].tobytes(), outlines[who].tobytes()))
+                    who, times = np.unique(owner[chosen], return_counts=True)
+                    rows.append((b, marks[chosen].tobytes(), digests[who].tobytes(), times.astype(np.uint32).tobytes()))
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)],
-                                                 names=["bucket", "marks", "place", "digests", "outlines"])
-
-    def pair(table: pa.Table) -> pa.Table:
-        columns = {c: table.column(c).to_pylist() for c in ("marks", "place", "digests", "outlines")}
-        digests = [np.frombuffer(d, np.int64) for d in columns["digests"]]
-        first = np.cumsum([0, *map(len, digests)])
-        owner = np.concatenate([np.frombuffer(p, np.uint16) + f for p, f in zip(columns["place"], first)])
-        marks = np.frombuffer(b"".join(columns["marks"]), np.uint64)
-        digests, firsts, node = np.unique(np.concatenate(digests), return_index=True, return_inverse=True)
-        outlines = np.frombuffer(b"".join(columns["outlines"]), np.uint8).reshape(-1, OUTLINE)[firsts]
-        sketches = outlines[:, :SKETCH]
-        del columns
-        entries = np.unique(marks << np.uint64(24) | node[owner].astype(np.uint64))  # marks have 40 bits
-        marks, owner = entries >> np.uint64(24), (entries & np.uint64((1 << 24) - 1)).astype(np.int64)
-        same = marks[1:] == marks[:-1]
-        shared = np.concatenate([same, [False]]) | np.concatenate([[False], same])
-        marks, owner = marks[shared], owner[shared]
-        found = [np.zeros((0, 2), np.int64)]
-
-        def keep(a: np.ndarray, b: np.ndarray) -> None:
-            a, b = np.divmod(np.unique(np.minimum(a, b) * len(digests) + np.maximum(a, b)), len(digests))
-            near = (a != b) & may_link(outlines[a], outlines[b])
-            found.append(np.stack([a[near], b[near]], axis=1))
-
-        for turn in range(0, SKETCH, SKETCH // 4):  # neighbours by different parts of the sketch
-            keys = np.ascontiguousarray(np.roll(sketches, turn, axis=1)).view(">u8")[:, 0][owner]
-            sort = np.lexsort((owner, keys, marks))
-            for step in (1, 2):
-                near = marks[sort[:-step]] == marks[sort[step:]]
-                keep(owner[sort[:-step]][near], owner[sort[step:]][near])
-        groups = large_groups(marks, owner)
-        for some in groups_in_turn(groups, lambda g: len(g), 100_000):
-            keep(np.concatenate(some), np.repeat([g[typical(sketches[g])] for g in some], [len(g) for g in some]))
-        pairs = digests[np.unique(np.concatenate(found), axis=0)]
-        rows = []
-        for some in groups_in_turn(blocks_of(groups), lambda g: len(g) ** 2, 4 * BLOCK ** 2):
-            who, place = np.unique(np.concatenate(some), return_inverse=True)
-            rows.append((digests[who].tobytes(), outlines[who].tobytes(), place.astype(np.int32).tobytes(),
-                         np.array([len(g) for g in some], np.int32).tobytes()))
-        none, empty = [None] * len(pairs), [None] * len(rows)
-        return pa.table([pa.array([*pairs[:, i].tolist(), *empty], pa.int64()) for i in (0, 1)] + [
-            pa.array([*none, *(r[i] for r in rows)], pa.binary()) for i in range(4)],
-            names=["a", "b", "digests", "outlines", "members", "sizes"])
-
-    packed = docs.mapInArrow(deal, "bucket long, marks binary, place binary, digests binary, outlines binary")
-    return packed.groupBy("bucket").applyInArrow(
-        pair, "a long, b long, digests binary, outlines binary, members binary, sizes binary")
-
-
-def large_groups(marks: np.ndarray, owner: np.ndarray) -> list[np.ndarray]:
-    """The nodes of each signature that more than three share; equal groups once. Both arrays are sorted by mark."""
-    if not len(marks):
-        return []
-    starts = np.flatnonzero(np.concatenate([[True], marks[1:] != marks[:-1]]))
-    sizes = np.diff(np.concatenate([starts, [len(marks)]]))
-    _, once = np.unique(np.add.reduceat(mix(owner.astype(np.uint64) + SEEDS[1]), starts), return_index=True)
-    once = once[sizes[once] > 3]
-    return [owner[a:a + n] for a, n in zip(starts[once].tolist(), sizes[once].tolist())]
-
-
-def typical(sketches: np.ndarray) -> int:
-    """The row that has most bytes in common with all others together, such as the original of many edited copies."""
-    column = np.arange(SKETCH) * 256 + sketches
-    return int(np.bincount(column.ravel(), minlength=SKETCH * 256)[column].sum(axis=1).argmax())
-
-
-def blocks_of(groups: list[np.ndarray]) -> Iterator[np.ndarray]:
-    """The same groups, larger ones as all pairs of their blocks, so that any two nodes still meet."""
-    for g in groups:
-        if len(g) <= 2 * BLOCK:
-            yield g
-        else:
-            parts = [g[i:i + BLOCK] for i in range(0, len(g), BLOCK)]
-            yield from (np.concatenate(two) for two in combinations(parts, 2))
-
-
-def groups_in_turn(groups: Iterable[np.ndarray], cost: Callable[[np.ndarray], int], limit: int) -> Iterator[list[np.ndarray]]:
-    """Lists of groups that cost about ``limit`` together."""
-    held, total = [], 0
-    for g in groups:
-        if held and total + cost(g) > limit:
-            yield held
-            held, total = [], 0
-        held.append(g)
-        total += cost(g)
-    if held:
-        yield held
-
-
-def open_pairs(groups: DataFrame, joined: DataFrame, max_broadcast: int = 4_000_000) -> DataFrame:
-    """All pairs of digests (a < b) in ``groups`` that may be similar and aren't joined yet.
-
-    ``joined`` has ``node`` and ``root``. If it has more than ``max_broadcast``
-    rows, those of the largest groups are used; more pairs are compared then.
+                                                 names=["bucket", "marks", "digests", "times"])
+
+    def gather(table: pa.Table) -> pa.Table:
+        marks, digests, times = (np.frombuffer(b"".join(table.column(c).to_pylist()), kind) for c, kind in (
+            ("marks", np.uint64), ("digests", np.int64), ("times", np.uint32)))
+        nodes = np.repeat(digests, times)
+        order = np.lexsort((nodes, marks))
+        marks, nodes = marks[order], nodes[order]
+        first = np.concatenate([[True], marks[1:] != marks[:-1]])
+        homes = nodes[first][np.cumsum(first) - 1]
+        away = nodes != homes
+        nodes, homes = np.concatenate([nodes[away], homes[away]]), np.concatenate([homes[away], homes[away]])
+        order = np.lexsort((nodes, homes))
+        nodes, homes = nodes[order], homes[order]
+        new = np.concatenate([[True], (nodes[1:] != nodes[:-1]) | (homes[1:] != homes[:-1])])[:len(nodes)]
+        return pa.table({"node": nodes[new], "home": homes[new]})
+
+    packed = texts.mapInArrow(deal, "bucket long, marks binary, digests binary, times binary")
+    return packed.groupBy("bucket").applyInArrow(gather, "node long, home long").distinct()
+
+
+def meetings(members: DataFrame, folder: str) -> DataFrame:
+    """The same rows with ``x`` and ``y``, so that any two nodes of a ``home`` meet under one (home, x, y).
+
+    Homes of at most ``BLOCK`` nodes have one such group. Larger ones are cut
+    into blocks, and each pair of blocks is a group.
     """
-    spark = groups.sparkSession
-    if joined.count() > max_broadcast:
-        joined = joined.join(joined.groupBy("root").count(), "root").orderBy(F.desc("count")).limit(max_broadcast)
-    known = joined.select("node", "root").toArrow().sort_by("node")
-    shared = spark.sparkContext.broadcast((known["node"].to_numpy(), known["root"].to_numpy()))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes, roots = shared.value
-        for batch in batches:
-            for row in batch.to_pylist():
-                digests, members = np.frombuffer(row["digests"], np.int64), np.frombuffer(row["members"], np.int32)
-                outlines = np.frombuffer(row["outlines"], np.uint8).reshape(-1, OUTLINE)
-                root = digests
-                if len(nodes):
-                    at = np.minimum(np.searchsorted(nodes, digests), len(nodes) - 1)
-                    root = np.where(nodes[at] == digests, roots[at], digests)
-                sizes = np.frombuffer(row["sizes"], np.int32)
-                starts = np.cumsum(sizes) - sizes
-                several = np.minimum.reduceat(root[members], starts) != np.maximum.reduceat(root[members], starts)
-                found = [np.zeros(0, np.int64)]
-                for a, n in zip(starts[several].tolist(), sizes[several].tolist()):
-                    g = members[a:a + n].astype(np.int64)
-                    columns, equal = np.ascontiguousarray(outlines[g, :SKETCH].T), np.zeros((n, n), np.uint8)
-                    for c in columns:
-                        equal += c[:, None] == c
-                    x, y = np.nonzero((equal >= ALIKE) & (root[g][:, None] < root[g]))
-                    for i in range(0, len(x), 500_000):
-                        a, b = g[x[i:i + 500_000]], g[y[i:i + 500_000]]
-                        near = may_link(outlines[a], outlines[b])
-                        found.append(np.unique(np.minimum(a, b)[near] * len(digests) + np.maximum(a, b)[near]))
-                a, b = np.divmod(np.unique(np.concatenate(found)), len(digests))
-                a, b = digests[a], digests[b]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
-
-    tasks = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return groups.repartition(tasks).mapInArrow(compare, "a long, b long").distinct()
-
-
-def verified(docs: DataFrame, pairs: DataFrame, max_broadcast: int = 4_000_000) -> DataFrame:
-    """The pairs whose whole sets have a similarity of 0.75 or more. ``pairs`` must be a written table."""
-    spark = docs.sparkSession
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    members.groupBy("home").agg(blocks.alias("blocks")).where("blocks > 1").write.parquet(f"{folder}/large_homes")
+    large = members.sparkSession.read.schema("home long, blocks int").parquet(f"{folder}/large_homes")
+    other = F.explode(F.when(F.col("blocks").isNull(), F.array(F.lit(0))).otherwise(
+        F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own"))))
+    dealt = members.join(large, "home", "left").withColumn(
+        "own", F.coalesce(F.pmod(F.xxhash64("node"), "blocks").cast("int"), F.lit(0))).withColumn("other", other)
+    return dealt.select("home", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"),
+                        "node", "n_shingles", "outline")
+
+
+def with_partners(groups: DataFrame) -> DataFrame:
+    """The rows of ``meetings`` whose outline leaves at least one partner in their group."""
+    def choose(table: pa.Table) -> pa.Table:
+        table = table.sort_by("n_shingles")
+        outlines = Outlines(table["n_shingles"].to_numpy(), table["outline"].to_pylist())
+        chosen = np.zeros(len(table), bool)
+        for i in range(len(table)):
+            partners = outlines.partners(i)
+            chosen[partners] = True
+            chosen[i] |= len(partners) > 0
+        return table.filter(pa.array(chosen))
+
+    return groups.groupBy("home", "x", "y").applyInArrow(choose, groups.schema)
+
+
+def whole_sets(texts: DataFrame, nodes: DataFrame, max_broadcast: int = 4_000_000) -> DataFrame:
+    """``node`` and ``shingles``, the packed set, of at least the given nodes, once each."""
     known = None
-    if nodes.count() <= max_broadcast:  # spares the shuffle the sets that no pair needs; a join drops them in any case
-        known = spark.sparkContext.broadcast(nodes.toArrow()["digest"].to_numpy())
+    if nodes.count() <= max_broadcast:  # spares the shuffle the sets that nobody needs; a join drops them in any case
+        known = texts.sparkSession.sparkContext.broadcast(nodes.toArrow()["node"].to_numpy())
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted, sent = None if known is None else set(known.value.tolist()), {0}
@@ -310,21 +234,42 @@ def verified(docs: DataFrame, pairs: DataFrame, max_broadcast: int = 4_000_000)
                     found[d] = s.tobytes()
                     sent.add(d)
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(found.values(), pa.binary())],
-                                             names=["digest", "shingles"])
+                                             names=["node", "shingles"])
+
+    return texts.mapInArrow(sets, "node long, shingles binary").groupBy("node").agg(F.first("shingles").alias("shingles"))
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            links = []
-            for a, b, x, y in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "x", "y"))):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                if 100 * common >= 75 * (len(x) + len(y) - common):
-                    links.append((a, b))
-            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in links], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
-    whole = docs.mapInArrow(sets, "digest long, shingles binary").groupBy("digest").agg(F.first("shingles").alias("s"))
-    joined = pairs.join(whole.toDF("a", "x"), "a").join(whole.toDF("b", "y"), "b")
-    return joined.mapInArrow(compare, "a long, b long")
+def joining_links(groups: DataFrame) -> DataFrame:
+    """``a`` and ``b``: similar nodes of a group, only as many as it takes to join all that links connect.
+
+    ``groups`` has the columns of ``meetings`` and ``shingles``.
+    """
+    def verify(table: pa.Table) -> pa.Table:
+        table = table.sort_by("n_shingles")
+        sizes, nodes = table["n_shingles"].to_numpy(), table["node"].to_numpy()
+        outlines = Outlines(sizes, table["outline"].to_pylist())
+        _, shingles = np.unique(np.frombuffer(b"".join(table["shingles"].to_pylist()), np.uint64), return_inverse=True)
+        starts = np.cumsum(sizes) - sizes
+        own = np.zeros(len(shingles), bool)
+        root, links = np.arange(len(nodes)), []
+        for i in range(len(nodes)):
+            others = outlines.partners(i)
+            others = others[root[others] != root[i]]
+            if len(others):
+                n = sizes[others]
+                firsts = np.cumsum(n) - n
+                mine = shingles[starts[i]:starts[i] + sizes[i]]
+                own[mine] = True
+                common = np.add.reduceat(own[shingles[np.arange(n.sum()) + np.repeat(starts[others] - firsts, n)]],
+                                         firsts, dtype=np.int64)
+                own[mine] = False
+                similar = others[100 * common >= 75 * (sizes[i] + n - common)]
+                joined, once = np.unique(root[similar], return_index=True)
+                links.extend((nodes[i], nodes[j]) for j in similar[once])
+                root[np.isin(root, joined)] = root[i]
+        return pa.table([pa.array([p[k] for p in links], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+    return groups.groupBy("home", "x", "y").applyInArrow(verify, "a long, b long")
 
 
 def components(links: DataFrame, folder: str) -> DataFrame:
@@ -363,23 +308,20 @@ def group_near_duplicates(docs: DataFrame, folder: str, id_col: str = "doc_id",
     """
     spark: SparkSession = docs.sparkSession
     narrow = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"))
-    buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     describe(narrow).write.parquet(f"{folder}/sets")
+    sets = spark.read.parquet(f"{folder}/sets")
+    nodes = sets.where("digest <> 0").groupBy(F.col("digest").alias("node")).agg(
+        F.first("n_shingles").alias("n_shingles"), F.first("outline").alias("outline"))
+    shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), shingles // BUCKET_SHINGLES, 1)
     texts = narrow.select("text")
-    candidates(texts, buckets).write.parquet(f"{folder}/candidates")
-    found = spark.read.parquet(f"{folder}/candidates")
-    found.where("a is not null").select("a", "b").distinct().write.parquet(f"{folder}/pairs")
-    first = spark.read.parquet(f"{folder}/pairs")
-    verified(texts, first).write.parquet(f"{folder}/links")
+    find_homes(texts, buckets).write.parquet(f"{folder}/homes")
+    members = spark.read.parquet(f"{folder}/homes").join(nodes, "node")
+    with_partners(meetings(members, folder)).write.parquet(f"{folder}/partners")
+    partners = spark.read.parquet(f"{folder}/partners")
+    whole = whole_sets(texts, partners.select("node").distinct())
+    joining_links(partners.join(whole, "node")).distinct().write.parquet(f"{folder}/links")
     groups = components(spark.read.parquet(f"{folder}/links"), f"{folder}/rounds")
-    rest = open_pairs(found.where("a is null").drop("a", "b"), groups).join(first, ["a", "b"], "left_anti")
-    rest.write.parquet(f"{folder}/more_pairs")
-    rest = spark.read.parquet(f"{folder}/more_pairs")
-    if not rest.isEmpty():
-        verified(texts, rest).write.parquet(f"{folder}/more_links")
-        links = spark.read.parquet(f"{folder}/more_links").unionByName(groups.toDF("a", "b"))
-        groups = components(links, f"{folder}/more_rounds")
-    sets = spark.read.parquet(f"{folder}/sets")
     first = sets.where("digest <> 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
     rooted = first.join(groups, first.digest == groups.node, "left").select(
         "digest", "first", F.coalesce("root", "digest").alias("root"))

@@ -1,12 +1,16 @@
 """Groups of near-duplicates against a comparison of all pairs."""
 
+import math
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from rivulet.llm.near_duplicates import OUTLINE, blocks_of, group_near_duplicates, open_pairs, shingle_sets, signatures
+from rivulet.llm.near_duplicates import (BLOCK, Outlines, group_near_duplicates, meetings, outline_of, shingle_sets,
+                                         signatures)
 from rivulet.llm.queries import near_duplicate_groups
 from rivulet.session import work_path
 from rivulet.sources.tables import read_table
@@ -89,14 +93,30 @@ def test_copies_that_resemble_only_their_original(spark):
     assert found == {i: 0 if i <= 2500 else 2501 if i <= 2801 else 2802 for i in range(len(texts))}
 
 
-def test_pairs_left_open_are_found(spark):
-    # Numbers made up for the test: 5000 nodes under one signature, with equal outlines in two pairs.
-    rng = np.random.default_rng(5)
-    outlines = rng.integers(0, 256, (5000, OUTLINE), dtype=np.uint8)
-    outlines[4999], outlines[3000] = outlines[0], outlines[2500]
-    rows = [(np.arange(5000)[g].tobytes(), outlines[g].tobytes(), np.arange(len(g), dtype=np.int32).tobytes(),
-             np.array([len(g)], np.int32).tobytes()) for g in blocks_of([np.arange(5000)])]
-    groups = spark.createDataFrame(rows, "digests binary, outlines binary, members binary, sizes binary")
-    for joined, left in (([], {(0, 4999), (2500, 3000)}), ([(4999, 0)], {(2500, 3000)})):
-        known = spark.createDataFrame(joined, "node long, root long")
-        assert {tuple(r) for r in open_pairs(groups, known).collect()} == left
+def test_outlines_keep_all_similar_sets():
+    rng = np.random.default_rng(6)
+    for size in (1, 6, 200, 255, 256, 700, 5000, 70_000):
+        base = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        near = [base[:math.ceil(0.75 * size)], base, np.concatenate([base, rng.integers(0, 1 << 63, size // 3, dtype=np.uint64)])]
+        far = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        sets = sorted([*near, far], key=len)
+        outlines = Outlines(np.array([len(s) for s in sets]), [outline_of(s) for s in sets])
+        found = {(i, j) for i in range(4) for j in outlines.partners(i).tolist()}
+        for i, j in combinations(range(4), 2):
+            common = len(np.intersect1d(sets[i], sets[j]))
+            if 100 * common >= 75 * (len(sets[i]) + len(sets[j]) - common):
+                assert (i, j) in found
+            elif size in (200, 700, 5000) and common == 0:
+                assert (i, j) not in found
+
+
+def test_all_nodes_of_a_large_home_meet(spark):
+    # Numbers made up for the test: one home with several blocks of nodes, and a small one.
+    members = spark.range(2 * BLOCK + 9).selectExpr("id AS node", "0L AS home", "10L AS n_shingles", "X'00' AS outline")
+    members = members.unionByName(members.where("node < 3").withColumn("home", F.lit(1)))
+    groups = {}
+    for r in meetings(members, work_path(spark, "near", unique=True)).collect():
+        groups.setdefault((r.home, r.x, r.y), []).append(r.node)
+    met = {h: {p for key, g in groups.items() if key[0] == h for p in combinations(sorted(g), 2)} for h in (0, 1)}
+    assert len(met[0]) == math.comb(2 * BLOCK + 9, 2) and met[1] == {(0, 1), (0, 2), (1, 2)}
+    assert max(map(len, groups.values())) < 2 * BLOCK
