@@ -27,6 +27,8 @@ OTHER_SPACE = re.compile("[\\t\\r\\v\\f\\x1c-\\x1f\\x85\\xa0\\u1680\\u2000-\\u20
 #: The split pattern of byte-level BPE tokenizers.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+LONG = 40  # characters; longer pieces, such as runs of text without spaces, rarely return and aren't remembered
+
 
 class Encoder:
     """Encodes texts to token ids without special tokens, as bytes of ``dtype``."""
@@ -105,6 +107,11 @@ class Encoder:
             get = self.known.__getitem__
             done += [self._encode([t])[0] if p is None else b"".join(map(get, p))
                      for t, p in zip(texts[start:start + 256], pieces)]
+            for k in [k for k in keys if len(k) > LONG]:
+                stem = k.rstrip(punctuation)
+                for part in (k, stem, "\0" + k[len(stem):]):
+                    if len(part) > LONG:
+                        self.known.pop(part, None)
         return done
 
 

@@ -30,6 +30,17 @@ def test_ids_equal_the_library_for_any_white_space(library, odd_texts):
     assert [np.frombuffer(x, coder.dtype).tolist() for x in coder.encode(texts)] == expected
 
 
+def test_long_pieces_are_not_remembered(library):
+    # Made-up texts without spaces, some with punctuation at their end.
+    rng = random.Random(7)
+    texts = ["".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(300)) + rng.choice(["", "!", "." * 50]) for _ in range(600)]
+    with open(queries.default_tokenizer()) as f:
+        coder = tokens.Encoder(f.read())
+    expected = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(x, coder.dtype).tolist() for x in coder.encode(texts)] == expected
+    assert max(map(len, coder.known), default=0) <= tokens.LONG
+
+
 def test_huffman_codes_are_optimal_and_limited():
     counts = np.array([0, 5, 1, 1, 2, 9, 30])
     lengths = token_store.code_lengths(counts)
