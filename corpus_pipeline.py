@@ -19,13 +19,14 @@ from rivulet.sources.tables import read_table
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a determinable language, such as null texts and texts without letters.
 
-    Without any labelled text there is nothing to judge by, and all texts with letters stay.
+    Documents without a ``lang`` get the predicted one; labels that are there stay. Without any labelled text there is nothing to judge by, and all texts with letters stay.
     """
     model = language.fit_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = language.predict_language(docs, model)
-    return judged.where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
+    known = judged.where(F.col("lang_pred") != language.UNDETERMINED)
+    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,9 +41,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat a passage of a benchmark item."""
+    """Drop documents that repeat a passage of a benchmark item.
+
+    That is ten or more words in a row, or half of the document's words. A
+    short item, such as "yes", doesn't take all documents that mention it along.
+    """
     found = decontaminate.find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return found.where("contamination.n_hit = 0").select(docs.columns)
+    passage = F.exists("contamination.hit_words", lambda r: r["stop"] - r["start"] + 1 >= 10)
+    most = (F.col("contamination.n_hit") > 0) & (2 * F.col("contamination.n_hit") >= F.col("contamination.n_words"))
+    return found.where(~(passage | most)).select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -38,3 +38,21 @@ def test_texts_without_any_language_label_stay(spark):
     rows = [(1, "some words", None), (2, "12 34", None), (3, None, None), (4, "слова", None)]  # made up
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert {r.doc_id for r in corpus_pipeline.identify_languages(spark, docs, "").collect()} == {1, 4}
+
+
+def test_missing_language_labels_are_filled(spark):
+    # Made-up texts of two languages; the last two have no label.
+    rows = [(1, "the cat and the dog", "en"), (2, "der Hund und die Katze", "de"), (3, "the dog", None), (4, "die Katze", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id: r.lang for r in corpus_pipeline.identify_languages(spark, docs, "").collect()}
+    assert kept == {1: "en", 2: "de", 3: "en", 4: "de"}
+
+
+def test_short_benchmark_items_keep_ordinary_documents(spark):
+    # Items and documents are made up.
+    folder = corpus_pipeline.work_path(spark, "benchmark", unique=True)
+    passage = " ".join(f"w{i}" for i in range(12))
+    spark.createDataFrame([(1, "yes"), (2, passage)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "they said yes to all of it"), (2, "yes"), (3, "so many other words " * 9 + passage),
+                                  (4, None), (5, "clean")], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, folder).collect()} == {1, 4, 5}
