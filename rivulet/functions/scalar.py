@@ -40,8 +40,16 @@ def epoch_micros(c: str | Column, ntz: bool = False) -> Column:
     return F.unix_micros(c)
 
 
+def utc_clock(instant: str | Column) -> Column:
+    """The UTC wall-clock time (no zone) of an instant, whatever zone the session is in."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col_(instant)), epoch)
 
 
+def utc_trunc(unit: str, instant: str | Column) -> Column:
+    """The instant at which the UTC month or year of ``instant`` began, whatever zone the session is in."""
+    return F.timestamp_seconds(86400 * F.unix_date(F.trunc(utc_clock(instant).cast("date"), unit)).cast("long"))
+
 
 def wall_clock_literal(value) -> Column:
     """A wall-clock (NTZ) literal from a naive ``datetime``, built from its text
@@ -71,12 +79,11 @@ def cosine_similarity(a: str | Column, b: str | Column) -> Column:
     return F.when(valid, dot / F.sqrt(na * nb))
 
 
-
 def wall_clock(instant: str | Column, zone: str | Column) -> Column:
     """The local wall-clock time (no zone) of an instant in a named time zone,
     for comparing local times such as a sensor's clock with ``now``."""
     z = F.lit(zone) if isinstance(zone, str) else zone
-    return F.convert_timezone(F.lit("UTC"), z, col_(instant).cast("timestamp_ntz"))
+    return F.convert_timezone(F.lit("UTC"), z, utc_clock(instant))
 
 
 # JSON text options that keep timestamps to the microsecond and NULL fields.

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.scalar import days_in_month
+from rivulet.functions.scalar import days_in_month, utc_clock, utc_trunc
 from rivulet.operators.time import tumble
 from rivulet.sources.tables import read_table
 
@@ -36,7 +36,7 @@ def tiered_bill(energy: Column) -> Column:
 
 
 def tou_cost(energy: Column, window_end: Column) -> Column:
-    peak = F.hour(window_end).between(*PEAK_HOURS)
+    peak = F.hour(utc_clock(window_end)).between(*PEAK_HOURS)
     return energy * F.when(peak, PEAK_RATE).otherwise(OFF_PEAK_RATE)
 
 
@@ -56,8 +56,8 @@ def energy_per_house(consumed: DataFrame, produced: DataFrame) -> DataFrame:
 
 
 def _month_year(df: DataFrame) -> DataFrame:
-    return (df.withColumn("month", F.date_trunc("month", "window_end"))
-              .withColumn("year", F.date_trunc("year", "window_end")))
+    return (df.withColumn("month", utc_trunc("month", "window_end"))
+              .withColumn("year", utc_trunc("year", "window_end")))
 
 
 def energy_per_month(per_house: DataFrame) -> DataFrame:
@@ -94,15 +94,15 @@ def _complete_days(rows: DataFrame, per_house: DataFrame) -> DataFrame:
 
     The latest day is a scalar subquery: one partially aggregated value, not a join.
     """
-    latest = per_house.agg(F.max(F.to_date("window_end"))).scalar()
-    return rows.where(F.to_date("window_end") < latest)
+    latest = per_house.agg(F.max(F.to_date(utc_clock("window_end")))).scalar()
+    return rows.where(F.to_date(utc_clock("window_end")) < latest)
 
 
 def _projection(rows: DataFrame, *values: tuple[str, Column]) -> DataFrame:
-    m = rows.withColumn("month", F.date_trunc("month", "window_end"))
+    m = rows.withColumn("month", utc_trunc("month", "window_end"))
     aggs = [F.sum(expr).alias(name) for name, expr in values]
-    g = m.groupBy("meter_id", "month").agg(*aggs, F.max(F.dayofmonth("window_end")).alias("__last"))
-    scale = days_in_month(F.col("month")) / F.col("__last")
+    g = m.groupBy("meter_id", "month").agg(*aggs, F.max(F.dayofmonth(utc_clock("window_end"))).alias("__last"))
+    scale = days_in_month(utc_clock("month")) / F.col("__last")
     for name, _ in values:
         g = g.withColumn(name, F.col(name) * scale)
     return g

@@ -87,6 +87,11 @@ def valid_changes(feed: DataFrame, table: str | None = None) -> DataFrame:
     return src.where(reject_reason().isNull())
 
 
+def _utc_time(text: Column) -> Column:
+    """An instant from ISO text; a time or date without a zone is in UTC, not in the session's zone."""
+    return F.coalesce(*(F.concat(text, F.lit(zone)).try_cast("timestamp") for zone in ("Z", "T00:00:00Z", "")))
+
+
 def typed_image(table: str) -> list[Column]:
     """Typed columns of ``table`` read from the payload.
 
@@ -100,7 +105,9 @@ def typed_image(table: str) -> list[Column]:
         if name == KEY_FIELDS[table]:
             cols.append(F.col("row_key").alias(name))
         else:
-            cols.append(_field_text(v, name).try_cast(typ).alias(name))
+            text = _field_text(v, name)
+            value = _utc_time(text) if typ == "timestamp" else text.try_cast(typ)
+            cols.append(value.alias(name))
     return cols
 
 
