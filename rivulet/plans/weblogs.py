@@ -33,8 +33,16 @@ def _minutes(logs: DataFrame) -> DataFrame:
 
 def website_user_metrics(logs: DataFrame) -> DataFrame:
     """Per username and minute: requests, response-time min/max/mean/exact
-    median, errors (status >= 400), logins, logouts and distinct IPs."""
-    return (_minutes(logs).groupBy("username", "window_start", "window_end")
+    median, errors (status >= 400), logins, logouts and distinct IPs.
+
+    IPs are counted in an aggregate of their own. In one with the median, each
+    IP of a user would carry response times of its own through two shuffles.
+    """
+    keys = ["username", "window_start", "window_end"]
+    minutes = _minutes(logs)
+    ips = (minutes.select(*keys, "ip_address").distinct().groupBy(*keys)
+           .agg(F.count("ip_address").alias("unique_ips")).alias("ips"))
+    rest = (minutes.groupBy(*keys)
             .agg(F.count("username").alias("total_requests"),
                  F.min("response_time").alias("min_response_time"),
                  F.max("response_time").alias("max_response_time"),
@@ -42,11 +50,13 @@ def website_user_metrics(logs: DataFrame) -> DataFrame:
                  F.percentile("response_time", 0.5).alias("median_response_time"),
                  F.count_if(F.col("status_code") >= 400).alias("total_errors"),
                  F.count_if(F.col("user_action") == "login").alias("login_count"),
-                 F.count_if(F.col("user_action") == "logout").alias("logout_count"),
-                 F.count_distinct("ip_address").alias("unique_ips"))
-            .select("username", "total_requests", "min_response_time", "max_response_time",
-                    "avg_response_time", "median_response_time", "total_errors", "login_count",
-                    "logout_count", "unique_ips", "window_start", "window_end"))
+                 F.count_if(F.col("user_action") == "logout").alias("logout_count")).alias("rest"))
+    same = F.col("rest.username").eqNullSafe(F.col("ips.username")) & (
+        F.col("rest.window_start") == F.col("ips.window_start"))
+    return rest.join(ips, same).select(
+        "rest.username", "total_requests", "min_response_time", "max_response_time", "avg_response_time",
+        "median_response_time", "total_errors", "login_count", "logout_count", "unique_ips",
+        "rest.window_start", "rest.window_end")
 
 
 def top_user_actions(logs: DataFrame, k: int = 5) -> DataFrame:
