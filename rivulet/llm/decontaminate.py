@@ -2,12 +2,15 @@
 
 The benchmark's windows of consecutive words go into Aho-Corasick automata,
 and every document is scanned once per automaton. Texts are normalised to
-lower-case words with one space between them; matches are mapped back to
+lower-case words, and the automaton reads two letters for each word: the digits
+of the word's number in the benchmark's vocabulary. Matches are mapped back to
 character offsets of the original text.
 """
 
 from __future__ import annotations
 
+import math
+import uuid
 from collections.abc import Iterable, Iterator
 
 import ahocorasick
@@ -18,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from rivulet.session import work_path
+
 #: ASCII letters (lowered) and digits stay, other ASCII becomes a space; bytes of other characters stay.
 NORMALISE = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -28,25 +33,63 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(NORMALISE).split()
 
 
-def item_windows(words: list[bytes], width: int) -> set[str]:
-    """All runs of ``width`` words, or the whole item if it is shorter, as padded search strings."""
-    if not words:
-        return set()
-    return {(b" " + b" ".join(words[i:i + width]) + b" ").decode("latin-1")
-            for i in range(max(1, len(words) - width + 1))}
+class Passages:
+    """One automaton over all runs of ``width`` words of (item id, text) rows; a shorter item is one run.
 
+    It takes about 100 bytes for each character of the items.
+    """
 
-def build_automaton(items: Iterable[tuple[str, str | None]], width: int) -> ahocorasick.Automaton:
-    """One automaton over the windows of (item id, text) rows; each window leads to (its word count, item ids)."""
-    owners: dict[str, set[str]] = {}
-    for item, text in items:
-        for window in item_windows(words_of(text), width):
-            owners.setdefault(window, set()).add(item)
-    automaton = ahocorasick.Automaton()
-    for window, ids in owners.items():
-        automaton.add_word(window, (window.count(" ") - 1, tuple(ids)))
-    automaton.make_automaton()
-    return automaton
+    def __init__(self, items: Iterable[tuple[str, str | None]], width: int) -> None:
+        rows = [(item, words_of(text)) for item, text in items]
+        vocabulary = {w for _, words in rows for w in words}
+        base = math.isqrt(len(vocabulary)) + 1
+        self.codes = {w: chr(1 + i // base) + chr(1 + base + i % base) for i, w in enumerate(vocabulary)}
+        self.width = width
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        self.owners: list[tuple[int, str | None]] = [(0, None)]  # an item, and the place of the others with the same run
+        places: dict[tuple[int, str | None], int] = {}
+        for item, words in rows:
+            coded = "".join([self.codes[w] for w in words])
+            for i in range(0, 2 * max(1, len(words) - width + 1) if words else 0, 2):
+                run = coded[i:i + 2 * width]
+                others = self.automaton.get(run, 0) // (width + 1)
+                if not others or self.owners[others][1] != item:
+                    place = places.setdefault((others, item), len(self.owners))
+                    if place == len(self.owners):
+                        self.owners.append((others, item))
+                    self.automaton.add_word(run, place * (width + 1) + len(run) // 2)
+        self.automaton.make_automaton()
+        self.found: dict[int, frozenset[str]] = {}
+
+    def items_at(self, place: int) -> frozenset[str]:
+        """Ids of all items with the same run."""
+        if place not in self.found:
+            ids, at = set(), place
+            while at:
+                at, item = self.owners[at]
+                ids.add(item)
+            self.found[place] = frozenset(ids - {None})
+        return self.found[place]
+
+    def matches(self, words: list[bytes]) -> tuple[list[tuple[int, int]], list[str]]:
+        """Ranges of words inside any run, and the ids of the items it comes from."""
+        if not words or not len(self.automaton):
+            return [], []
+        found = list(self.automaton.iter("".join([self.codes.get(w, "\0\0") for w in words])))
+        ranges = merge_ranges((end // 2 - value % (self.width + 1) + 1, end // 2) for end, value in found)
+        places = {value // (self.width + 1) for _, value in found}
+        return ranges, sorted(frozenset().union(*map(self.items_at, places)))
+
+
+_passages: dict[str, Passages] = {}  # of this Python worker, by the scan it belongs to
+
+
+def passages_of(scan: str, items: list[tuple[str, str | None]], width: int) -> Passages:
+    """This worker's automaton for one scan, kept from task to task."""
+    if scan not in _passages:
+        _passages.clear()
+        _passages[scan] = Passages(items, width)
+    return _passages[scan]
 
 
 def merge_ranges(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -60,25 +103,19 @@ def merge_ranges(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def scan_text(text: str | None, automaton: ahocorasick.Automaton) -> tuple[int, list, list, list]:
+def scan_text(text: str | None, passages: Passages) -> tuple[int, list, list, list]:
     """Word count, hit word ranges, character spans and item ids of one text."""
     raw = (text or "").encode("utf-8", "surrogatepass")
     flat = raw.translate(NORMALISE)
     words = flat.split()
-    if not words or not len(automaton):
-        return len(words), [], [], []
-    line = b" " + b" ".join(words) + b" "
-    found = list(automaton.iter(line.decode("latin-1")))
-    if not found:
+    ranges, ids = passages.matches(words)
+    if not ranges:
         return len(words), [], [], []
-    spaces = np.flatnonzero(np.frombuffer(line, np.uint8) == 32)
-    ends = np.searchsorted(spaces, [end for end, _ in found]) - 1  # the word before the closing space
-    ranges = merge_ranges((int(last) - n + 1, int(last)) for last, (_, (n, _)) in zip(ends, found))
     solid = np.frombuffer(b" " + flat + b" ", np.uint8) != 32
     edges = np.flatnonzero(solid[1:] != solid[:-1])  # byte offsets where words begin and end, in turn
     chars = np.concatenate([[0], np.cumsum((np.frombuffer(raw, np.uint8) & 0xC0) != 0x80)])
     spans = [(int(chars[edges[2 * first]]), int(chars[edges[2 * last + 1]])) for first, last in ranges]
-    return len(words), ranges, spans, sorted({item for _, (_, ids) in found for item in ids if item is not None})
+    return len(words), ranges, spans, ids
 
 
 def benchmark_blocks(items: DataFrame, id_col: str, text_col: str, max_block_chars: int) -> list[DataFrame]:
@@ -93,7 +130,7 @@ def benchmark_blocks(items: DataFrame, id_col: str, text_col: str, max_block_cha
 
 def find_contamination(docs: DataFrame, items: DataFrame, text_col: str = "text", item_id_col: str = "item_id",
                        item_text_col: str = "text", window_words: int = 10,
-                       max_block_chars: int = 32_000_000) -> DataFrame:
+                       max_block_chars: int = 8_000_000) -> DataFrame:
     """Mark the words of each document that lie inside an occurrence of a benchmark window.
 
     A window is ``window_words`` consecutive words of an item; a shorter item
@@ -104,14 +141,19 @@ def find_contamination(docs: DataFrame, items: DataFrame, text_col: str = "text"
     no words; repeated documents are marked alike; an item without an id marks
     words but adds no id; with no items nothing is marked.
 
-    Each automaton holds at most about ``max_block_chars`` characters of items.
-    A larger benchmark is scanned for in blocks and the findings are united.
+    Each automaton holds at most about ``max_block_chars`` characters of items,
+    which take under 1 GB in a Python worker. A larger benchmark is scanned for
+    in blocks and the findings are united; the documents are first written to
+    the shared folder, so that their row numbers hold if an executor is lost.
     """
     spark = docs.sparkSession
     keyed = docs.drop("contamination").withColumn("__row", F.monotonically_increasing_id())
     blocks = benchmark_blocks(items, item_id_col, item_text_col, max_block_chars)
     if len(blocks) == 1:
         return _scan(spark, keyed, text_col, blocks[0], window_words).drop("__row")
+    folder = work_path(spark, "contamination", unique=True)
+    keyed.write.parquet(folder)
+    keyed = spark.read.schema(keyed.schema).parquet(folder)
     narrow = keyed.select("__row", F.col(text_col).alias("text"))
     parts = [_scan(spark, narrow, "text", b, window_words).select("__row", "contamination") for b in blocks]
     every = parts[0]
@@ -145,17 +187,18 @@ def _covered(ranges):
 
 def _scan(spark: SparkSession, keyed: DataFrame, text_col: str, items: DataFrame, width: int) -> DataFrame:
     patterns = spark.sparkContext.broadcast([(r.item, r.text) for r in items.collect()])
+    name = uuid.uuid4().hex
     pair = "array<struct<start:long,stop:long>>"
     added = StructType.fromDDL(
         f"contamination struct<n_words:long,n_hit:long,items:array<string>,spans:{pair},hit_words:{pair}>")
     kind = to_arrow_type(added[0].dataType)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = build_automaton(patterns.value, width)
+        passages = passages_of(name, patterns.value, width)
         for batch in batches:
             column = []
             for text in batch.column(text_col).to_pylist():
-                n, ranges, spans, ids = scan_text(text, automaton)
+                n, ranges, spans, ids = scan_text(text, passages)
                 column.append({"n_words": n, "n_hit": sum(b - a + 1 for a, b in ranges),
                                "items": ids,
                                "spans": [{"start": a, "stop": b} for a, b in spans],

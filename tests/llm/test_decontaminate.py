@@ -1,8 +1,9 @@
 """Contamination marks against a search for every window in every document."""
 
+import random
 import re
 
-from rivulet.llm.decontaminate import find_contamination
+from rivulet.llm.decontaminate import Passages, find_contamination
 from rivulet.llm.queries import benchmark_contamination
 from rivulet.sources.tables import read_table
 from support import sf_dir
@@ -55,3 +56,13 @@ def test_job_equals_brute_force_on_a_table(spark):
     expected = brute([d.text for d in docs], items, 10)
     assert [(r.n_words, r.n_hit, r.n_items) for r in rows] == [(a, b, len(c)) for a, b, c in expected]
     assert any(r.contaminated for r in rows)
+
+
+def test_automaton_needs_a_known_share_of_memory():
+    # Made-up items of 50 words each, some words far more common than others.
+    rng = random.Random(2)
+    items = [(str(i), " ".join(f"word{int(rng.paretovariate(0.6)) % 50_000}" for _ in range(50))) for i in range(2000)]
+    passages = Passages(items, 10)
+    assert passages.automaton.get_stats()["total_size"] < 110 * sum(len(t) for _, t in items)
+    assert passages.matches(words_as_bytes := [w.encode() for w in items[7][1].split()]) == ([(0, 49)], ["7"])
+    assert passages.matches(words_as_bytes[:9]) == ([], [])
