@@ -126,9 +126,11 @@ def pack_documents(encoded: DataFrame, dtype: str, folder: str, size: int = 1024
     it), ``length``, ``doc_tokens``, ``ids``, ``sequence_id`` and ``offset``
     there. Every id lies in one piece, and the pieces of a sequence leave no
     gap. Repeated documents are packed as often as they occur; one without ids
-    has no piece. The pieces are written to a new folder under ``folder``,
-    which all executors must share.
+    has no piece. Ids and pieces are written to a new folder under ``folder``,
+    which all executors must share. Ids come first, so that no task needs one
+    Python worker for encoding and another for cutting at the same time.
     """
-    path = f"{folder}/{uuid.uuid4().hex}"
-    cut_documents(encoded, dtype, size).write.parquet(path)
-    return place_pieces(encoded.sparkSession.read.parquet(path), size)
+    spark, path = encoded.sparkSession, f"{folder}/{uuid.uuid4().hex}"
+    encoded.write.option("compression", "zstd").parquet(f"{path}/ids")
+    cut_documents(spark.read.schema(encoded.schema).parquet(f"{path}/ids"), dtype, size).write.parquet(f"{path}/pieces")
+    return place_pieces(spark.read.parquet(f"{path}/pieces"), size)
