@@ -1,10 +1,15 @@
-"""Score texts with n-gram counts held in a log-frequency Bloom filter.
-
-N-grams are words, and the bytes of a word with the space before it, up to
-``ORDER`` long. The filter holds, for an n-gram seen c times, the pairs
-(n-gram, 1) to (n-gram, 1 + 2 log2 c). A count is read back by asking for one
-pair after the other until one is missing. Probabilities are smoothed from
-long n-grams to short ones, and from words to their bytes.
+"""Score texts with n-gram counts held in log-frequency Bloom filters.
+
+N-grams are pairs of neighbouring words, words, and the bytes of a word with
+the space before it, up to ``ORDER`` long. A filter holds, for an n-gram seen c
+times, the entries (n-gram, 1) to (n-gram, 1 + 2 log2 c). A count is read back
+by asking for one entry after the other until one is missing. Probabilities are
+smoothed from pairs to words, from unseen words to their bytes, and from long
+n-grams of bytes to short ones.
+
+Words and bytes share one filter that every worker holds. Pairs of words are
+too many for that: they are dealt into parts, each with a filter of its own,
+and the texts' pairs are sent there.
 """
 
 from __future__ import annotations
@@ -18,13 +23,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.llm.words import END, Words, mix, slices, split_words
+from rivulet.llm.words import Words, mix, slices, small_batches, split_words
 
 ORDER = 6  # bytes
 BLOCK = 1 << 15  # bits; all bits of an n-gram lie in one block of the filter
 PROBES = 3
 PRIOR = 4.0  # how many sightings the shorter n-gram's probability counts for
-WORD, GRAM = 0, 1
+SPREAD = 0.7  # the more often a word was seen, the more different words may follow: about this power
+WORD, GRAM, PAIR = 0, 1, 2
+FREQUENT = 2000  # a pair that makes up one in so many is frequent
+PART = 4_000_000  # pairs of words in one part
 
 
 class Distinct(NamedTuple):
@@ -44,6 +52,16 @@ def distinct_words(words: Words) -> Distinct:
     return Distinct(hashes, index, words.data[places], starts)
 
 
+def pairs_of(words: Words) -> np.ndarray:
+    """Each word together with the one before it, as one number; a text's first word follows an end."""
+    return mix(np.roll(words.hashes, 1) * np.uint64(0x9E3779B97F4A7C15) + words.hashes)
+
+
+def weight(seen: np.ndarray) -> np.ndarray:
+    """For how many sightings a word's own probability counts after a word seen so often."""
+    return PRIOR * np.maximum(seen, 1) ** SPREAD
+
+
 def histories(letters: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """At each byte, it and up to ``ORDER`` - 1 bytes before it in its word, the space before included, as one number."""
     sizes = np.diff(np.concatenate([starts, [len(letters)]]))
@@ -64,9 +82,13 @@ def gram(packed: np.ndarray, n: int) -> np.ndarray:
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:
-    """``kind``, ``key`` and ``n``: sightings of every word, by hash, and of every n-gram in ``text``."""
+    """``kind``, ``key`` and ``n``: sightings of every word, by hash, of every n-gram of bytes, and of frequent pairs of words.
+
+    Of a pair, slices of texts where it is rarer than a twentieth of
+    ``FREQUENT`` asks for don't count; that is less than a level of the filter.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[list[tuple[np.ndarray, np.ndarray]]] = [[], []]
+        held: list[list[tuple[np.ndarray, np.ndarray]]] = [[], [], []]
         size = 0
 
         def flush() -> pa.RecordBatch:
@@ -83,13 +105,17 @@ def count_tokens(docs: DataFrame) -> DataFrame:
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for a, b in slices([len(t or "") for t in texts]):
-                found = distinct_words(split_words(texts[a:b]))
+                words = split_words(texts[a:b])
+                found = distinct_words(words)
                 times = np.bincount(found.index)
                 held[WORD].append((found.hashes, times))
                 sizes = np.diff(np.concatenate([found.starts, [len(found.letters)]]))
                 packed, weights = add_up([histories(found.letters, found.starts)], [np.repeat(times, sizes)])
                 held[GRAM].append(add_up([gram(packed, n) for n in range(1, ORDER + 1)], [weights] * ORDER))
-                size += len(found.hashes) + len(held[GRAM][-1][0])
+                pairs, sightings = np.unique(pairs_of(words), return_counts=True)
+                often = sightings * (20 * FREQUENT) >= len(words.hashes)
+                held[PAIR].append((pairs[often], sightings[often]))
+                size += len(found.hashes) + len(held[GRAM][-1][0]) + len(held[PAIR][-1][0])
                 if size > 5_000_000:
                     yield flush()
                     size = 0
@@ -108,11 +134,38 @@ def add_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray
     return found, np.bincount(index, np.concatenate(counts), len(found)).astype(np.int64)
 
 
-def bits_of(keys: np.ndarray, level: int | np.ndarray, blocks: int) -> list[np.ndarray]:
-    """The filter's bits for (key, level)."""
-    home = (mix(keys) % np.uint64(blocks)).astype(np.int64) * BLOCK
-    h = mix(keys + np.asarray(level, np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    return [home + ((h >> np.uint64(20 * i)) & np.uint64(BLOCK - 1)).astype(np.int64) for i in range(PROBES)]
+def homes_of(keys: np.ndarray, blocks: int) -> np.ndarray:
+    """The filter's block that holds all bits of an n-gram."""
+    return (mix(keys) % np.uint64(blocks)).astype(np.int64)
+
+
+def bits_of(keys: np.ndarray, level: int, starts: np.ndarray) -> list[np.ndarray]:
+    """The filter's bits for (key, level), in blocks that begin at ``starts``."""
+    h = mix(keys + np.uint64(level * 0x9E3779B97F4A7C15 % (1 << 64)))
+    return [starts + bit_of(h, i) for i in range(PROBES)]
+
+
+def bit_of(h: np.ndarray, probe: int) -> np.ndarray:
+    return ((h >> np.uint64(20 * probe)) & np.uint64(BLOCK - 1)).astype(np.int64)
+
+
+def fill(keys: np.ndarray, counts: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """The blocks that hold these n-grams, and the bytes of each."""
+    levels = levels_of(counts)
+    homes = homes_of(keys, blocks)
+    there = np.zeros(blocks, bool)
+    there[homes] = True
+    own, starts = np.flatnonzero(there), ((np.cumsum(there) - 1) * BLOCK)[homes]
+    bits = np.zeros(len(own) * BLOCK, bool)
+    for level in range(1, int(levels.max(initial=0)) + 1):
+        at = levels >= level
+        for bit in bits_of(keys[at], level, starts[at]):
+            bits[bit] = True
+    return own, np.packbits(bits.reshape(-1, BLOCK), axis=1)
+
+
+def levels_of(counts: np.ndarray) -> np.ndarray:
+    return np.floor(2 * np.log2(counts)).astype(np.int64) + 1
 
 
 def build_filter(counts: DataFrame, max_bytes: int) -> np.ndarray:
@@ -131,16 +184,8 @@ def build_filter(counts: DataFrame, max_bytes: int) -> np.ndarray:
             yield batch.append_column("part", pa.array((mix(keys) % np.uint64(blocks)).astype(np.int64) % groups))
 
     def build(table: pa.Table) -> pa.Table:
-        keys = table.column("key").to_numpy().view(np.uint64)
-        levels = np.floor(2 * np.log2(table.column("n").to_numpy())).astype(np.int64) + 1
-        home = (mix(keys) % np.uint64(blocks)).astype(np.int64)
-        own, index = np.unique(home, return_inverse=True)
-        bits = np.zeros(len(own) * BLOCK, bool)
-        for level in range(1, int(levels.max()) + 1):
-            at = levels >= level
-            for bit in bits_of(keys[at], level, blocks):
-                bits[index[at] * BLOCK + bit % BLOCK] = True
-        return pa.table({"block": own, "bits": [x.tobytes() for x in np.packbits(bits.reshape(-1, BLOCK), axis=1)]})
+        own, rows = fill(table.column("key").to_numpy().view(np.uint64), table.column("n").to_numpy(), blocks)
+        return pa.table({"block": own, "bits": [x.tobytes() for x in rows]})
 
     rows = counts.select("key", "n").mapInArrow(place, "key long, n long, part long").groupBy("part").applyInArrow(
         build, "block long, bits binary")
@@ -152,17 +197,19 @@ def build_filter(counts: DataFrame, max_bytes: int) -> np.ndarray:
 
 def read_counts(bloom: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Approximate sightings of n-grams: the middle of their level, 0 for unseen ones."""
-    blocks, level = len(bloom) * 8 // BLOCK, np.zeros(len(keys), np.int64)
-    asked = np.arange(len(keys))
-    while len(asked):
-        there = np.ones(len(asked), bool)
-        for bit in bits_of(keys[asked], level[asked] + 1, blocks):
-            there &= (bloom[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1
-        asked = asked[there]
-        level[asked] += 1
-        asked = asked[level[asked] < 120]
-    least, most = np.ceil(2.0 ** ((level - 1) / 2)), np.ceil(2.0 ** (level / 2)) - 1
-    return np.where(level > 0, np.maximum(least, (least + most) / 2), 0)
+    level = np.zeros(len(keys), np.int64)
+    asked, starts = np.arange(len(keys)), homes_of(keys, len(bloom) * 8 // BLOCK) * BLOCK
+    for next_level in range(1, 121):
+        if not len(asked):
+            break
+        h = mix(keys + np.uint64(next_level * 0x9E3779B97F4A7C15 % (1 << 64)))
+        for i in range(PROBES):  # most missing entries are out after the first
+            bit = starts + bit_of(h, i)
+            there = (bloom[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1
+            asked, keys, starts, h = asked[there], keys[there], starts[there], h[there]
+        level[asked] = next_level
+    least, most = np.ceil(2.0 ** (np.arange(120) / 2)), np.ceil(2.0 ** (np.arange(1, 121) / 2)) - 1
+    return np.append(0, np.maximum(least, (least + most) / 2))[level]
 
 
 def log_probabilities(bloom: np.ndarray, packed: np.ndarray, total: float) -> np.ndarray:
@@ -175,6 +222,97 @@ def log_probabilities(bloom: np.ndarray, packed: np.ndarray, total: float) -> np
     return np.log10(p)
 
 
+def look_up(keys: np.ndarray, counts: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """Counts of the asked keys, 0 for those not among the sorted ``keys``."""
+    if not len(keys):
+        return np.zeros(len(asked), np.int64)
+    at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
+    return np.where(keys[at] == asked, counts[at], 0)
+
+
+def packed(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The bytes of the values between each two ``edges``."""
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(
+        (edges * values.itemsize).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def unpacked(values: pa.ChunkedArray, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(values.to_pylist()), kind)
+
+
+def deal(pairs: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that puts pairs of one part together, the parts, and the edges between them.
+
+    Within a part, the lower 32 bits tell pairs apart.
+    """
+    part = ((pairs >> np.uint64(32)) % np.uint64(parts)).astype(np.uint16 if parts < 1 << 16 else np.int64)
+    order = np.argsort(part, kind="stable")
+    found, starts = np.unique(part[order], return_index=True)
+    return order, found.astype(np.int64), np.append(starts, len(part))
+
+
+def learned_pairs(learned: DataFrame, parts: int) -> DataFrame:
+    """Pairs of words in ``text`` and their sightings, packed by part."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+
+        def flush() -> pa.RecordBatch:
+            pairs, n = np.unique(np.concatenate(held), return_counts=True)
+            held.clear()
+            order, part, edges = deal(pairs, parts)
+            return pa.RecordBatch.from_arrays([pa.array(part), packed(pairs[order].astype("<u4"), edges), packed(
+                n[order].astype("<u4"), edges)], names=["part", "pairs", "n"])
+
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            for a, b in slices([len(t or "") for t in texts]):
+                held.append(pairs_of(split_words(texts[a:b])))
+                if sum(map(len, held)) > PART:
+                    yield flush()
+        if held:
+            yield flush()
+
+    return learned.select("text").mapInArrow(count, "part long, pairs binary, n binary")
+
+
+def pair_gains(asked: DataFrame, learned: DataFrame) -> DataFrame:
+    """``text_key`` and ``gain``: what known pairs of words add to the score of each different text.
+
+    ``asked`` has, for a slice of texts and a part, the pairs, the places of
+    their texts in the slice, and log10 of the sightings expected without
+    knowing pairs. One row a slice also has the texts' keys.
+    """
+    def answer(asked: pa.Table, learned: pa.Table) -> pa.Table:
+        both = np.sort(unpacked(learned["pairs"], "<u4").astype(np.uint64) << np.uint64(32) | unpacked(learned["n"], "<u4"))
+        keys = both >> np.uint64(32)
+        first = np.flatnonzero(np.diff(keys, prepend=np.uint64(1 << 32)))
+        keys, n = keys[first], np.add.reduceat((both & np.uint64((1 << 32) - 1)).astype(np.int64), first) if len(first) else first
+        blocks = 1 + 12 * int(levels_of(n).sum()) // BLOCK
+        bloom = np.zeros((blocks, BLOCK // 8), np.uint8)
+        own, rows = fill(keys, n, blocks)
+        bloom[own] = rows
+        texts, gains = [], []
+        for pairs, places, expected in zip(asked["pairs"], asked["texts"], asked["expected"]):
+            seen = read_counts(bloom.reshape(-1), np.frombuffer(pairs.as_py(), "<u4").astype(np.uint64))
+            known = np.flatnonzero(seen)
+            gain = np.log10(1 + seen[known] / 10 ** np.frombuffer(expected.as_py(), "<f2")[known].astype(float))
+            own, index = np.unique(np.frombuffer(places.as_py(), "<u2")[known], return_inverse=True)
+            texts.append(own.tobytes())
+            gains.append(np.bincount(index, gain, len(own)).astype("<f4").tobytes())
+        return pa.table({"slice": asked["slice"], "texts": pa.array(texts, pa.binary()), "gains": pa.array(gains, pa.binary()),
+                         "text_keys": asked["text_keys"]})
+
+    def add(table: pa.Table) -> pa.Table:
+        keys = unpacked(table["text_keys"].drop_null(), "<i8")
+        return pa.table({"text_key": keys, "gain": np.bincount(
+            unpacked(table["texts"], "<u2"), unpacked(table["gains"], "<f4"), len(keys)).astype(float)})
+
+    answers = asked.groupBy("part").cogroup(learned.groupBy("part")).applyInArrow(
+        answer, "slice long, texts binary, gains binary, text_keys binary")
+    return answers.groupBy("slice").applyInArrow(add, "text_key long, gain double").groupBy("text_key").agg(
+        F.max("gain").alias("gain"))  # equal texts gain the same
+
+
 class Spelling:
     """Log probabilities of histories, remembered in sorted arrays because most occur again and again."""
 
@@ -207,24 +345,26 @@ def spelling_of(run: str, bloom: np.ndarray, total: float) -> Spelling:
 
 
 def score_texts(docs: DataFrame, learned: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text",
-                max_filter_bytes: int = 64_000_000, max_words: int = 1_000_000) -> DataFrame:
+                max_filter_bytes: int = 64_000_000, max_words: int = 1_000_000, frequent: int = FREQUENT) -> DataFrame:
     """Score whole texts by counts from the texts of ``learned``.
 
     Returns ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (tokens
     that occur in ``learned``), ``train_tokens``, ``base_score`` (log10
     probability by add-one word frequencies) and ``score`` (that of the n-gram
-    model). Null texts are empty; repeated rows stay; with nothing learned all
-    bytes are equally likely.
+    model, each word after the one before it). Null texts are empty; repeated
+    rows stay; with nothing learned all bytes are equally likely.
 
-    Two things are sent to all workers: the filter, of at most
-    ``max_filter_bytes``, and the counts of the ``max_words`` commonest words.
-    Other words are counted by a join. Tables go to new folders in ``folder``.
+    Sent to all workers are the filter of words and bytes, of at most
+    ``max_filter_bytes``, the counts of the ``max_words`` commonest words, and
+    those of pairs of words that make up one in ``frequent`` or more. Other
+    words and pairs are counted by joins. Tables go to new folders in ``folder``.
     """
     spark = docs.sparkSession
-    count_tokens(learned.select(F.col(text_col).alias("text"))).write.parquet(f"{folder}/counts")
+    learned = learned.select(F.col(text_col).alias("text"))
+    count_tokens(learned).write.parquet(f"{folder}/counts")
     counts = spark.read.schema("kind byte, key long, n long").parquet(f"{folder}/counts")
-    words, grams = counts.where(F.col("kind") == WORD), counts.where(F.col("kind") == GRAM)
-    bloom = build_filter(counts, max_filter_bytes)
+    words, grams, pairs = (counts.where(F.col("kind") == kind) for kind in (WORD, GRAM, PAIR))
+    bloom = build_filter(counts.where(F.col("kind") != PAIR), max_filter_bytes)
     total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     letters = grams.where(F.shiftright("key", 56) == 1).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     new = kinds / (total + kinds) if total else 1.0  # share of tokens that are new words
@@ -235,49 +375,87 @@ def score_texts(docs: DataFrame, learned: DataFrame, folder: str, id_col: str =
         if held > max_words:
             break
         least = r["step"]
-    common = words.where(step >= F.lit(least)).select("key", "n").toArrow().sort_by("key")
-    shared = spark.sparkContext.broadcast((bloom, common["key"].to_numpy(), common["n"].to_numpy()))
+    tables = [bloom]
+    for rows in (words.where(step >= F.lit(least)), pairs.where(F.col("n") * frequent >= total)):
+        rows = rows.select("key", "n").toArrow().sort_by("key")
+        tables += [rows["key"].to_numpy(), rows["n"].to_numpy()]
+    shared = spark.sparkContext.broadcast(tables)
+    parts = 1 + total // PART
+
+    def known_score(seen: np.ndarray) -> np.ndarray:
+        """log10 probability of words seen so often, whatever stands before them."""
+        return np.log10((1 - new) * np.clip(seen, 1, max(1, total)) / max(1, total)) if total else np.zeros(len(seen))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, keys, sightings = shared.value
+        bits, keys, sightings, pair_keys, pair_sightings = shared.value
         spelling = spelling_of(folder, bits, letters)
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for a, b in slices([len(t or "") for t in texts]):
                 words = split_words(texts[a:b])
                 found = distinct_words(words)
-                packed, place = np.unique(histories(found.letters, found.starts), return_inverse=True)
-                spelled = np.add.reduceat(spelling(packed)[place], found.starts)
-                by_word = np.log10((1 - new) * read_counts(bits, found.hashes) / max(1, total) + new * 10 ** np.maximum(
-                    spelled, -300)) if new < 1 else spelled
-                by_word = np.maximum(by_word, spelled + math.log10(new))
-                hashes = found.hashes.view(np.int64)
-                at = np.minimum(np.searchsorted(keys, hashes), max(0, len(keys) - 1))
-                hit = keys[at] == hashes if len(keys) else np.zeros(len(hashes), bool)
-                seen = np.where(hit, sightings[at], 0) if len(keys) else np.zeros(len(hashes), np.int64)
+                seen = read_counts(bits, found.hashes)
+                by_word = known_score(seen)
+                unseen = seen == 0
+                if unseen.any():
+                    sizes = np.diff(np.append(found.starts, len(found.letters)))
+                    starts = np.cumsum(sizes[unseen]) - sizes[unseen]
+                    packed, place = np.unique(histories(found.letters[np.repeat(unseen, sizes)], starts), return_inverse=True)
+                    by_word[unseen] = math.log10(new) + np.add.reduceat(spelling(packed)[place], starts)
+                before = np.roll(found.index, 1)
+                expected = by_word[found.index] + np.log10(weight(seen))[before]
+                by_place = np.where(seen[before] > 0, expected - np.log10(seen + weight(seen))[before], by_word[found.index])
+                often = np.minimum(look_up(pair_keys, pair_sightings, pairs_of(words).view(np.int64)), seen[before])
+                by_place += np.log10(1 + often / 10 ** np.maximum(expected, -300))
+                common = look_up(keys, sightings, found.hashes.view(np.int64))
                 n = b - a
                 tokens = np.bincount(words.texts, minlength=n)
-                known = np.bincount(words.texts, hit[found.index], n).astype(np.int64)
-                base = np.bincount(words.texts, np.log10(seen + 1.0)[found.index], n)
-                scores = np.bincount(words.texts, by_word[found.index], n)
-                rare = np.flatnonzero(~hit[found.index])
+                known = np.bincount(words.texts, (common > 0)[found.index], n).astype(np.int64)
+                base = np.bincount(words.texts, np.log10(common + 1.0)[found.index], n)
+                scores = np.bincount(words.texts, by_place, n)
+                rare = np.flatnonzero(common[found.index] == 0)
                 ends = np.cumsum(np.bincount(words.texts[rare], minlength=n))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("row").slice(a, n), batch.column("doc_id").slice(a, n), pa.array(tokens), pa.array(known),
+                    [*(batch.column(c).slice(a, n) for c in ("row", "doc_id", "text_key")), pa.array(tokens), pa.array(known),
                      pa.array(base), pa.array(scores), pa.ListArray.from_arrays(pa.array(
                          np.concatenate([[0], ends]), pa.int32()), pa.array(words.hashes[rare].view(np.int64)))],
-                    names=["row", "doc_id", "n_tokens", "known", "base", "score", "rare"])
+                    names=["row", "doc_id", "text_key", "n_tokens", "known", "base", "score", "rare"])
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pairs of known words that aren't frequent, for ``pair_gains``."""
+        bits, _, _, pair_keys, pair_sightings = shared.value
+        for batch in small_batches(batches, 1 << 16):  # places fit into 16 bits
+            texts = batch.column("text").to_pylist()
+            for a, b in slices([len(t or "") for t in texts]):
+                words = split_words(texts[a:b])
+                hashes, index = np.unique(words.hashes, return_inverse=True)
+                seen, pairs, before = read_counts(bits, hashes), pairs_of(words), np.roll(index, 1)
+                open_ = np.flatnonzero((seen[index] > 0) & (seen[before] > 0) & (
+                    look_up(pair_keys, pair_sightings, pairs.view(np.int64)) == 0))
+                if not len(open_):
+                    continue
+                order, part, edges = deal(pairs[open_], parts)
+                at = open_[order]
+                expected = known_score(seen)[index[at]] + np.log10(weight(seen))[before[at]]
+                text_keys = batch.column("text_key").slice(a, b - a).to_numpy()
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(part), batch.column("row")[a].as_py())), pa.array(part), packed(pairs[at].astype("<u4"), edges),
+                     packed(words.texts[at].astype("<u2"), edges), packed(expected.astype("<f2"), edges),
+                     pa.array([text_keys.tobytes()] + [None] * (len(part) - 1), pa.binary())],
+                    names=["slice", "part", "pairs", "texts", "expected", "text_keys"])
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("doc_id"),
-                       F.col(text_col).alias("text"))
-    rows.mapInArrow(score, "row long, doc_id long, n_tokens long, known long, base double, score double, "
+                       F.xxhash64(F.coalesce(text_col, F.lit(""))).alias("text_key"), F.col(text_col).alias("text"))
+    rows.mapInArrow(score, "row long, doc_id long, text_key long, n_tokens long, known long, base double, score double, "
                            "rare array<long>").write.parquet(f"{folder}/scored")
     scored = spark.read.parquet(f"{folder}/scored")
     others = words.where(step < F.lit(least)).select("key", "n")
     found = scored.select("row", F.explode("rare").alias("key")).join(others, "key").groupBy("row").agg(
-        F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("gain"))
-    return scored.drop("rare").join(found, "row", "left").select(
+        F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("gained"))
+    gains = pair_gains(rows.select("row", "text_key", "text").mapInArrow(
+        ask, "slice long, part long, pairs binary, texts binary, expected binary, text_keys binary"), learned_pairs(learned, parts))
+    return scored.drop("rare").join(found, "row", "left").join(gains, "text_key", "left").select(
         "doc_id", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("gain", F.lit(0.0)) - F.col("n_tokens") * math.log10(total + kinds + 1)).alias("base_score"),
-        "score")
+        (F.col("base") + F.coalesce("gained", F.lit(0.0)) - F.col("n_tokens") * math.log10(total + kinds + 1)).alias("base_score"),
+        F.least(F.lit(0.0), F.col("score") + F.coalesce("gain", F.lit(0.0))).alias("score"))  # a filter may err upwards

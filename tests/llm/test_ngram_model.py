@@ -49,6 +49,39 @@ def test_held_out_texts_score_above_scrambled_ones(spark):
     assert np.mean([a > b for a, b in zip(scores, scores[len(texts):])]) > 0.95
 
 
+@pytest.mark.parametrize("frequent", [1, 1000, 1_000_000_000])
+def test_the_order_of_words_counts(spark, frequent):
+    docs = read_table(spark, sf_dir("0.01"), "documents").select("doc_id", "text").collect()
+    texts = [d.text for d in docs if d.doc_id % 5 == 0 and len(d.text) > 200]
+    shuffled = [" ".join(random.Random(1).sample(words := t.split(), len(words))) for t in texts]
+    learned = spark.createDataFrame([d for d in docs if d.doc_id % 5], "doc_id long, text string")
+    rows = spark.createDataFrame(list(enumerate(texts + shuffled)), "doc_id long, text string")
+    found = score_texts(rows, learned, work_path(spark, "scores", unique=True), frequent=frequent).orderBy("doc_id").collect()
+    scores = [r.score for r in found]
+    assert np.mean([a > b for a, b in zip(scores, scores[len(texts):])]) > 0.95
+
+
+def test_pairs_of_words_against_exact_counts(spark):
+    rng = random.Random(3)
+    texts = [" ".join(rng.choice("abcdefgh") for _ in range(40)) for _ in range(50)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    counts, pairs = Counter(), Counter()
+    for t in texts:
+        words = tokens(t)
+        counts.update(words)
+        pairs.update(zip([None, *words], words))
+    total = counts.total()
+    share = total / (total + len(counts))  # of words that aren't new
+    for frequent in (1, 1_000_000_000):
+        rows = score_texts(df, df, work_path(spark, "scores", unique=True), frequent=frequent).orderBy("doc_id").collect()
+        for r, t in zip(rows, texts, strict=True):
+            words, exact = tokens(t), 0.0
+            for a, b in zip([None, *words], words):
+                room = 4 * counts[a] ** 0.7
+                exact += math.log10((pairs[a, b] + room * share * counts[b] / total) / (counts[a] + room))
+            assert abs(r.score - exact) < 0.08 * len(words)  # counts are kept in steps of a factor of 1.4
+
+
 def test_rare_words_are_joined_and_odd_texts_scored(spark, odd_texts):
     texts = [*odd_texts, "a a a b b c", "c d"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
