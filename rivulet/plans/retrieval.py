@@ -21,6 +21,7 @@ from rivulet.functions.scalar import cosine_similarity
 from rivulet.operators.ranking import top_k
 
 EMBEDDING_DIM = 64
+PLAIN = (".txt", ".md", ".html", ".json")  # endings of text files that aren't compressed
 _TOKEN = re.compile(r"\w+", re.UNICODE)
 
 
@@ -141,8 +142,24 @@ def build_context(hits: DataFrame, documents: DataFrame, separator: str = "\n\n"
 def load_documents(spark: SparkSession, path: str, glob: str = "*.txt") -> DataFrame:
     """A tree of text files as ``(file_name, content)`` rows, one per file.
 
-    One distributed read; each file's whole text is one row.
+    One distributed read; each file's whole text is one row. Spark's text reader
+    unpacks compressed files, but takes about four times as long for a small one.
+    Files that ``glob`` shows to be plain are therefore read as bytes.
     """
-    raw = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
-           .text(path, wholetext=True))
-    return raw.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("content"))
+    files = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
+    if glob.endswith(PLAIN):
+        raw = files.format("binaryFile").load(path).withColumnRenamed("content", "value")
+    else:
+        raw = files.text(path, wholetext=True)
+    return raw.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").cast("string").alias("content")).coalesce(
+        tasks_for(raw))
+
+
+def tasks_for(files: DataFrame, task_bytes: int = 32 << 20, most: int = 256) -> int:
+    """In how many tasks to read files, as Spark plans one for every few files, however small they are.
+
+    A task gets about ``task_bytes``, and the files of at most ``most`` planned
+    tasks, so that its list of files stays short.
+    """
+    size, planned = files._jdf.queryExecution().optimizedPlan().stats().sizeInBytes(), files.rdd.getNumPartitions()
+    return max(1, 3 * files.sparkSession.sparkContext.defaultParallelism, int(size) // task_bytes, planned // most)

@@ -1,6 +1,7 @@
 """Forecasting, embedding and retrieval helpers on inputs built by the test."""
 
 import datetime as dt
+import gzip
 import math
 
 import numpy as np
@@ -121,3 +122,29 @@ def test_one_failing_text_does_not_cost_its_batch(spark):
     df = spark.range(1000).select("id", F.when(F.col("id") == 500, "bad").otherwise("good").alias("text")).coalesce(1)
     failed = retrieval.embed(df, "text", picky).where("embedding is null").collect()
     assert [r.id for r in failed] == [500]
+
+
+def test_plain_files_are_loaded_as_bytes_and_compressed_ones_unpacked(spark, tmp_path):
+    # Made up for this test, the invalid bytes too.
+    texts = {"a/one.txt": "café\r\nsecond line\n\n".encode(), "a/b/two.txt": b"\xff not UTF-8 \xed\xa0\x80", "three.txt": b"\n"}
+    for name, data in texts.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(data)
+    (tmp_path / "four.txt.gz").write_bytes(gzip.compress(b"packed\n"))
+
+    def found(loaded):
+        return {r.file_name.removeprefix(f"file:{tmp_path}/"): bytes(r.data) for r in loaded.selectExpr(
+            "file_name", "cast(content AS binary) AS data").collect()}
+
+    loaded = retrieval.load_documents(spark, str(tmp_path))
+    assert found(loaded) == texts
+    assert "binaryFile" in loaded._jdf.queryExecution().toString()  # the faster reader for small files
+    assert found(retrieval.load_documents(spark, str(tmp_path), "*.gz")) == {"four.txt.gz": b"packed\n"}
+
+
+def test_small_files_share_tasks(spark, tmp_path):
+    for i in range(1000):
+        (tmp_path / f"{i}.txt").write_text(f"text {i}")
+    loaded = retrieval.load_documents(spark, str(tmp_path))
+    assert loaded.rdd.getNumPartitions() <= 12  # Spark alone plans 32
+    assert {r.content for r in loaded.collect()} == {f"text {i}" for i in range(1000)}
