@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -76,20 +77,20 @@ def shift_of(a: str, b: str) -> int | None:
 
 def fingerprint(text: Column | str, anchors: int = 64) -> Column:
     """Fingerprint of a whole text. Null and empty texts have an empty one; equal texts have equal ones."""
-    @F.pandas_udf("string")
-    def fingerprints(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: fingerprint_of(t, anchors))
+    @F.arrow_udf("string")
+    def fingerprints(texts: pa.Array) -> pa.Array:  # one text at a time becomes a Python string
+        return pa.array([fingerprint_of(t.as_py(), anchors) for t in texts], pa.string())
 
     return fingerprints(F.coalesce(text, F.lit("")))
 
 
 def likeness(a: Column | str, b: Column | str, anchors: int = 64) -> Column:
-    """Likeness of two fingerprints, 0 to 1; a null one counts as that of an empty text."""
-    @F.pandas_udf("double")
-    def likenesses(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series([likeness_of(x, y, anchors) for x, y in zip(left, right)], dtype="float64")
-
-    return likenesses(F.coalesce(a, F.lit("")), F.coalesce(b, F.lit("")))
+    """``likeness_of`` two fingerprints, 0 to 1; a null one counts as that of an empty text."""
+    a, b = F.coalesce(a, F.lit("")), F.coalesce(b, F.lit(""))
+    left, right = (F.transform(F.split(f, " "), lambda x: x.substr(1, 8)) for f in (a, b))
+    smallest = F.slice(F.sort_array(F.array_union(left, right)), 1, anchors)
+    common = F.array_intersect(smallest, F.array_intersect(left, right))
+    return F.when(a == b, 1.0).otherwise(F.size(common) / F.size(smallest))
 
 
 def shift(a: Column | str, b: Column | str) -> Column:

@@ -33,3 +33,11 @@ def test_columns_on_odd_texts(spark, odd_texts):
     found = rows.select("text", "f", likeness("f", "f").alias("same"), likeness("f", fingerprint("text")).alias("again")).collect()
     assert all(r.same == r.again == 1.0 and (r.f == "") == (not r.text) for r in found)
     assert likeness_of("", fingerprint_of("word")) == 0.0
+
+
+def test_likeness_column_needs_no_python_worker(spark):
+    marks = [None, "", fingerprint_of("word"), *(fingerprint_of(text(n, 5) + text(900 - n, n)) for n in (0, 200, 450, 900))]
+    rows = spark.createDataFrame([(a, b) for a in marks for b in marks], "a string, b string")
+    found = rows.select("a", "b", likeness("a", "b").alias("same"))
+    assert [r.same for r in found.collect()] == [likeness_of(r.a or "", r.b or "") for r in found.collect()]
+    assert "EvalPython" not in found._jdf.queryExecution().toString()
