@@ -32,7 +32,8 @@ PRIOR = 4.0  # how many sightings the shorter n-gram's probability counts for
 SPREAD = 0.7  # the more often a word was seen, the more different words may follow: about this power
 WORD, GRAM, PAIR = 0, 1, 2
 FREQUENT = 2000  # a pair that makes up one in so many is frequent
-PART = 4_000_000  # pairs of words in one part
+HELD = 4_000_000  # pairs of words that a task gathers before it sends them on
+PART = 1_000_000  # pairs of words in one part; a task holds one part, and the questions for it, at a time
 
 
 class Distinct(NamedTuple):
@@ -267,7 +268,7 @@ def learned_pairs(learned: DataFrame, parts: int) -> DataFrame:
             texts = batch.column("text").to_pylist()
             for a, b in slices([len(t or "") for t in texts]):
                 held.append(pairs_of(split_words(texts[a:b])))
-                if sum(map(len, held)) > PART:
+                if sum(map(len, held)) > HELD:
                     yield flush()
         if held:
             yield flush()
@@ -275,6 +276,32 @@ def learned_pairs(learned: DataFrame, parts: int) -> DataFrame:
     return learned.select("text").mapInArrow(count, "part long, pairs binary, n binary")
 
 
+def answer(asked: pa.Table, learned: pa.Table) -> pa.Table:
+    """What the known pairs of one part add to the texts that ask for them."""
+    both = np.sort(unpacked(learned["pairs"], "<u4").astype(np.uint64) << np.uint64(32) | unpacked(learned["n"], "<u4"))
+    keys = both >> np.uint64(32)
+    first = np.flatnonzero(np.diff(keys, prepend=np.uint64(1 << 32)))
+    keys, n = keys[first], np.add.reduceat((both & np.uint64((1 << 32) - 1)).astype(np.int64), first) if len(first) else first
+    blocks = 1 + 12 * int(levels_of(n).sum()) // BLOCK
+    bloom = np.zeros((blocks, BLOCK // 8), np.uint8)
+    own, rows = fill(keys, n, blocks)
+    bloom[own] = rows
+    counts = np.array([len(x) // 4 for x in asked["pairs"].to_pylist()], np.int64)
+    texts, gains = [], []
+    for a, b in slices(counts.tolist(), 500_000):
+        some = asked.slice(a, b - a)
+        seen = read_counts(bloom.reshape(-1), unpacked(some["pairs"], "<u4").astype(np.uint64))
+        known = np.flatnonzero(seen)
+        gain = np.log10(1 + seen[known] / 10 ** unpacked(some["expected"], "<f2")[known].astype(float))
+        row = np.repeat(np.arange(b - a), counts[a:b])[known]
+        own, index = np.unique(row << 16 | unpacked(some["texts"], "<u2")[known], return_inverse=True)
+        edges = np.searchsorted(own, np.arange(b - a + 1) << 16)
+        texts.append(packed((own & 0xFFFF).astype("<u2"), edges))
+        gains.append(packed(np.bincount(index, gain, len(own)).astype("<f4"), edges))
+    return pa.table({"slice": asked["slice"], "texts": pa.chunked_array(texts, pa.binary()),
+                     "gains": pa.chunked_array(gains, pa.binary()), "text_keys": asked["text_keys"]})
+
+
 def pair_gains(asked: DataFrame, learned: DataFrame) -> DataFrame:
     """``text_key`` and ``gain``: what known pairs of words add to the score of each different text.
 
@@ -282,26 +309,6 @@ def pair_gains(asked: DataFrame, learned: DataFrame) -> DataFrame:
     their texts in the slice, and log10 of the sightings expected without
     knowing pairs. One row a slice also has the texts' keys.
     """
-    def answer(asked: pa.Table, learned: pa.Table) -> pa.Table:
-        both = np.sort(unpacked(learned["pairs"], "<u4").astype(np.uint64) << np.uint64(32) | unpacked(learned["n"], "<u4"))
-        keys = both >> np.uint64(32)
-        first = np.flatnonzero(np.diff(keys, prepend=np.uint64(1 << 32)))
-        keys, n = keys[first], np.add.reduceat((both & np.uint64((1 << 32) - 1)).astype(np.int64), first) if len(first) else first
-        blocks = 1 + 12 * int(levels_of(n).sum()) // BLOCK
-        bloom = np.zeros((blocks, BLOCK // 8), np.uint8)
-        own, rows = fill(keys, n, blocks)
-        bloom[own] = rows
-        texts, gains = [], []
-        for pairs, places, expected in zip(asked["pairs"], asked["texts"], asked["expected"]):
-            seen = read_counts(bloom.reshape(-1), np.frombuffer(pairs.as_py(), "<u4").astype(np.uint64))
-            known = np.flatnonzero(seen)
-            gain = np.log10(1 + seen[known] / 10 ** np.frombuffer(expected.as_py(), "<f2")[known].astype(float))
-            own, index = np.unique(np.frombuffer(places.as_py(), "<u2")[known], return_inverse=True)
-            texts.append(own.tobytes())
-            gains.append(np.bincount(index, gain, len(own)).astype("<f4").tobytes())
-        return pa.table({"slice": asked["slice"], "texts": pa.array(texts, pa.binary()), "gains": pa.array(gains, pa.binary()),
-                         "text_keys": asked["text_keys"]})
-
     def add(table: pa.Table) -> pa.Table:
         keys = unpacked(table["text_keys"].drop_null(), "<i8")
         return pa.table({"text_key": keys, "gain": np.bincount(
@@ -424,6 +431,7 @@ def score_texts(docs: DataFrame, learned: DataFrame, folder: str, id_col: str =
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pairs of known words that aren't frequent, for ``pair_gains``."""
         bits, _, _, pair_keys, pair_sightings = shared.value
+        _spellings.clear()  # all texts are scored by now
         for batch in small_batches(batches, 1 << 16):  # places fit into 16 bits
             texts = batch.column("text").to_pylist()
             for a, b in slices([len(t or "") for t in texts]):

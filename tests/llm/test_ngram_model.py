@@ -3,13 +3,15 @@
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from rivulet.llm.ngram_model import score_texts
+from rivulet.llm.ngram_model import PART, answer, score_texts
 from rivulet.llm.queries import text_scores
 from rivulet.session import work_path
 from rivulet.sources.tables import read_table
@@ -82,6 +84,23 @@ def test_pairs_of_words_against_exact_counts(spark):
             assert abs(r.score - exact) < 0.08 * len(words)  # counts are kept in steps of a factor of 1.4
 
 
+def test_a_full_part_of_pairs_takes_little_memory():
+    pairs = np.random.default_rng(5).permutation(PART).astype("<u4")
+    learned = pa.table({"pairs": [pairs.tobytes()], "n": [np.full(PART, 2, "<u4").tobytes()]})
+    slices = np.split(pairs, range(10_000, PART, 10_000))
+    asked = pa.table({
+        "slice": range(len(slices)), "pairs": [x.tobytes() for x in slices],
+        "texts": [(np.arange(len(x)) // 1000).astype("<u2").tobytes() for x in slices],
+        "expected": [np.zeros(len(x), "<f2").tobytes() for x in slices], "text_keys": pa.nulls(len(slices), pa.binary())})
+    tracemalloc.start()
+    found = answer(asked, learned)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    gains = np.frombuffer(b"".join(found["gains"].to_pylist()), "<f4") / (1000 * math.log10(3))
+    assert len(gains) == PART // 1000 and gains.min() > 0.999 and gains.max() < 1.05  # a filter may err upwards
+    assert peak < 200_000_000, peak
+
+
 def test_rare_words_are_joined_and_odd_texts_scored(spark, odd_texts):
     texts = [*odd_texts, "a a a b b c", "c d"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
