@@ -45,6 +45,13 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][:n], _powers[1][:n]
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Hash of the bytes from each start to before its stop."""
+    forward, back = powers(len(data))
+    sums = np.cumsum(_BYTES[data] * forward, dtype=np.uint64)
+    return mix((sums[stops - 1] - np.where(starts > 0, sums[starts - 1], np.uint64(0))) * back[starts])
+
+
 def split_words(texts: list[str | None]) -> Words:
     """Words of all texts, parted by white space, ASCII letters lowered; None counts as empty."""
     data = np.frombuffer(b"".join(
@@ -52,9 +59,7 @@ def split_words(texts: list[str | None]) -> Words:
     solid = data != 32
     edges = np.flatnonzero(solid[1:] != solid[:-1]) + 1
     starts, stops = edges[::2], edges[1::2]
-    forward, back = powers(len(data))
-    sums = np.cumsum(_BYTES[data] * forward, dtype=np.uint64)
-    hashes = mix((sums[stops - 1] - sums[starts - 1]) * back[starts])
+    hashes = hash_spans(data, starts, stops)
     ends = data[starts] == END[0]
     return Words(hashes, starts, stops, np.cumsum(ends) - ends, data)
 

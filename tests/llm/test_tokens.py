@@ -41,6 +41,28 @@ def test_long_pieces_are_not_remembered(library):
     assert max(map(len, coder.known), default=0) <= tokens.LONG
 
 
+def test_words_with_equal_hashes_keep_their_own_ids(library, monkeypatch):
+    monkeypatch.setattr(tokens, "hash_spans", lambda data, starts, stops: (stops - starts).astype(np.uint64))
+    texts = ["one two six", "ten\n\n\nsix, two!", "two"] * 3
+    with open(queries.default_tokenizer()) as f:
+        coder = tokens.Encoder(f.read())
+    expected = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    for _ in range(2):
+        assert [np.frombuffer(x, coder.dtype).tolist() for x in coder.encode(texts)] == expected
+
+
+def test_a_word_is_encoded_once(monkeypatch):
+    with open(queries.default_tokenizer()) as f:
+        coder = tokens.Encoder(f.read())
+    sent = []
+    monkeypatch.setattr(coder, "_encode", lambda texts, own=coder._encode: sent.extend(texts) or own(texts))
+    texts = [f"first word{i % 50}, (last).\n\nThen more" for i in range(1000)]
+    first = coder.encode(texts)
+    assert sum(map(len, sent)) < 1000
+    sent.clear()
+    assert coder.encode(texts) == first and not any(sent)
+
+
 def test_huffman_codes_are_optimal_and_limited():
     counts = np.array([0, 5, 1, 1, 2, 9, 30])
     lengths = token_store.code_lengths(counts)
